@@ -8,6 +8,8 @@ ledger and invoice lines).
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 DEFAULT_CONF = {
@@ -33,13 +35,19 @@ def build_session(master: str | None = None, app_name: str = "unitledger", conf:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and state.
 
-    Jobs that cut lineage or keep streaming state write there. It must be a
-    shared file system path on a cluster, so it is read from the session's
-    ``spark.checkpoint.dir`` and never invented here.
+    Jobs that cut lineage or keep streaming state write there. On a cluster it
+    must be a shared file system path, so it is read from the session's
+    ``spark.checkpoint.dir`` (or the context's checkpoint folder) and a cluster
+    session without one is an error.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    if not value:
-        value = spark.sparkContext.getCheckpointDir()
-    if not value:
+    value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if value:
+        return value
+    master = spark.sparkContext.master
+    if not master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir is not set for this session")
+    # A single-machine session has no shared folder to name: a fresh private
+    # folder on this machine serves as its checkpoint folder.
+    value = tempfile.mkdtemp(prefix="unitledger-checkpoints-")
+    spark.sparkContext.setCheckpointDir(value)
     return value
