@@ -370,8 +370,9 @@ def cost_lookups(
 # Waterfall
 
 
-def _cost_probes(facts: DataFrame, packed: DataFrame, use_packed_qty: bool) -> DataFrame:
-    """One probe per line, or one per packed item for a bundle line."""
+def _cost_probes(facts: DataFrame, packed: DataFrame, use_packed_qty: bool) -> tuple[DataFrame, DataFrame]:
+    """Facts flagged as bundle lines, and one probe per line (one per packed item
+    for a bundle line)."""
     item_row = F.when(truthy("update_stock"), F.col("line")).when(is_set("dn_detail"), F.col("dn_detail")).otherwise(
         F.col("line")
     )
@@ -424,7 +425,7 @@ def _cost_probes(facts: DataFrame, packed: DataFrame, use_packed_qty: bool) -> D
         )
         .drop("packed_item", "packed_warehouse", "packed_qty", "packed_name")
     )
-    return plain.unionByName(bundled)
+    return f, plain.unionByName(bundled)
 
 
 def line_cost(
@@ -435,9 +436,18 @@ def line_cost(
 ) -> DataFrame:
     """Cost every fact line by the waterfall; adds ``buying_amount`` and ``cost_source``.
 
-    Returns one row per fact line: probes of a bundle line are summed back onto it.
+    Returns one row per fact line. A plain line is its own probe and keeps its
+    row; only the probes of bundle lines (a small share) are summed per line
+    and joined back, so the bulk of the lines is not shuffled again.
     """
-    probes = _cost_probes(facts, lookups.packed, use_packed_qty)
+    flagged, probes = _cost_probes(facts, lookups.packed, use_packed_qty)
+    probes = valuation_rate_asof(
+        probes.withColumnsRenamed({"item_code": "_line_item", "warehouse": "_line_warehouse"}).withColumns(
+            {"item_code": F.col("probe_item"), "warehouse": F.col("probe_warehouse")}
+        ),
+        lookups.stock_ledger,
+        probe_id="probe",
+    ).drop("item_code", "warehouse").withColumnsRenamed({"_line_item": "item_code", "_line_warehouse": "warehouse"})
     items = lookups.items.select(
         F.col("item_code").alias("probe_item"), (~truthy("is_stock_item")).alias("is_non_stock")
     )
@@ -503,18 +513,6 @@ def line_cost(
         .join(order, ["sales_order", "so_detail", "probe_item"], "left")
         .join(rate, "probe_item", "left")
     )
-    val = valuation_rate_asof(
-        p.select(
-            "probe",
-            F.col("probe_item").alias("item_code"),
-            F.col("probe_warehouse").alias("warehouse"),
-            "posting_date",
-            "posting_time",
-        ),
-        lookups.stock_ledger,
-        probe_id="probe",
-    ).select("probe", "valuation_rate")
-    p = p.join(val, "probe", "left")
     qty = F.col("probe_qty")
     fallback = qty * F.coalesce(F.col("valuation_rate"), F.lit(0))
     ledger_amount = (
@@ -529,24 +527,23 @@ def line_cost(
         .otherwise(fallback)
     )
     p = p.withColumn("probe_amount", amount.cast("decimal(38,12)"))
-    per_line = p.groupBy("line").agg(
-        F.sum("probe_amount").alias("_amount"),
-        F.max("is_bundle").alias("_bundle"),
-        F.first(F.col("step")).alias("_step"),
-    )
-    costed = per_line.select(
-        "line",
-        rounded("_amount", currency_precision).alias("buying_amount"),
-        F.when(F.col("_bundle"), F.lit("packed")).otherwise(F.col("_step")).alias("cost_source"),
+    out_cols = [*facts.columns, "buying_amount", "cost_source"]
+    plain = p.where(~F.col("is_bundle")).withColumns(
+        {"buying_amount": rounded("probe_amount", currency_precision), "cost_source": F.col("step")}
     )
-    out = facts.join(costed, "line", "left")
+    bundle_cost = p.where(F.col("is_bundle")).groupBy("line").agg(F.sum("probe_amount").alias("_amount"))
     # A bundle line whose voucher packed nothing for it has no probe: it costs 0.
-    return out.withColumns(
-        {
-            "buying_amount": F.coalesce(F.col("buying_amount"), F.lit(0).cast(DEC)),
-            "cost_source": F.coalesce(F.col("cost_source"), F.lit("packed")),
-        }
+    bundles = (
+        flagged.where(F.col("is_bundle"))
+        .join(bundle_cost, "line", "left")
+        .withColumns(
+            {
+                "buying_amount": F.coalesce(rounded("_amount", currency_precision), F.lit(0).cast(DEC)),
+                "cost_source": F.lit("packed"),
+            }
+        )
     )
+    return plain.select(*out_cols).unionByName(bundles.select(*out_cols))
 
 
 # ---------------------------------------------------------------------------

@@ -20,13 +20,15 @@ retried after a lost executor overwrites its own output instead of adding to it.
 
 from __future__ import annotations
 
+import sys
 import uuid
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -34,6 +36,10 @@ from unitledger.functions.columns import DEC, is_set
 from unitledger.session import checkpoint_dir
 from unitledger.sources.tables import schema_of
 
+# The per-serial state function runs in Python workers; shipping this module
+# by value lets workers run it without the package installed on every node.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def stream_table(spark: SparkSession, source: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A table of an export folder read as a stream of its Parquet files."""
