@@ -85,8 +85,11 @@ def account_rollup(balances: DataFrame, tree_nodes: DataFrame, start: dt.date, e
     total of itself and all its descendants; nodes that are zero in every month
     are dropped. ``indent`` is the depth below the root.
     """
-    acc = accounts(tree_nodes).where(F.col("root_type").isin(INCOME, EXPENSE))
-    closure = tree_descendants(acc)
+    tree = accounts(tree_nodes)
+    acc = tree.where(F.col("root_type").isin(INCOME, EXPENSE))
+    # The closure walks the whole account tree, so a node with a missing root
+    # type still links its children to their ancestors.
+    closure = tree_descendants(tree)
     depth = closure.groupBy("node").agg(F.max("depth").cast("int").alias("indent"))
     rolled = (
         closure.join(balances.withColumnRenamed("account", "node"), "node")
