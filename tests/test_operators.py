@@ -54,7 +54,7 @@ def test_asof_equals_brute_force(spark):
           f"{rnd.randint(0, 23):02d}:00") for i in range(150)],
         "probe string, k string, d date, t string",
     )
-    got = asof_last_value(probes, events, ["k"], "d", ["d", "t"], ["name"], "v", "last_v", "probe")
+    got = asof_last_value(probes, events, ["k"], "d", ["d", "t"], ["name"], "v", "last_v")
     got = {r["probe"]: r["last_v"] for r in got.collect()}
     ev = events.collect()
     for p in probes.collect():

@@ -121,7 +121,7 @@ def valuation_rate_asof(spark: SparkSession, source: str) -> DataFrame:
             t.sales_invoice.select(F.col("name").alias("invoice"), "posting_date", "posting_time"), "invoice"
         )
     )
-    return gp.valuation_rate_asof(probes, t.stock_ledger_entry, "line").select(
+    return gp.valuation_rate_asof(probes, t.stock_ledger_entry).select(
         "line", F.col("valuation_rate").cast("decimal(18,6)").alias("valuation_rate")
     )
 

@@ -101,53 +101,70 @@ def asof_last_value(
     event_tiebreak: Sequence[str],
     value: str,
     out: str,
-    probe_id: str,
+    probe_keys: Sequence[str] | None = None,
 ) -> DataFrame:
-    """As-of join: for each probe row, ``value`` of the last event of its key at
-    or before the probe's time.
+    """As-of join: every probe row with ``out``, the ``value`` of the last event
+    of its key at or before the probe's time.
 
     Events are ordered by ``time_order`` then ``event_tiebreak``; an event with
-    the same time as a probe counts as before it. Probes and events are stacked
-    into one ordered stream instead of joined pairwise, so a key with many events
-    never multiplies rows. Returns ``probes`` (one row per ``probe_id``) with
-    ``out`` added; NULL when no event precedes.
+    the same time as a probe counts as before it. ``probe_keys`` names the key
+    columns on the probe side when they differ from the events' ``keys``; the
+    ``bucket`` and ``time_order`` columns carry the same names on both sides.
+
+    Probes and events are stacked into one ordered stream instead of joined
+    pairwise, so a key with many events never multiplies rows. Each probe row
+    travels through the stream whole (as one struct column), so the result needs
+    no join back to the probes: the probe side is read once for the stream and
+    once, pruned to its keys, for the per-bucket summary. Returns every probe
+    row, with ``out`` NULL when no event precedes or a probe key is NULL.
     """
     keys = list(keys)
+    probe_keys = list(probe_keys) if probe_keys is not None else keys
     time_order = list(time_order)
     tiebreak = list(event_tiebreak)
-    ev = events.select(
-        *_distinct([*keys, bucket, *time_order]),
+    k = [f"_asof_k{i}" for i in range(len(keys))]
+    t = [f"_asof_t{i}" for i in range(len(time_order))]
+    row_type = probes.schema
+    keyed = F.lit(True)
+    for c in keys:
+        keyed = keyed & F.col(c).isNotNull()
+    ev = events.where(keyed).select(
+        *[F.col(c).alias(n) for c, n in zip(keys, k)],
+        F.col(bucket).alias("_asof_b"),
+        *[F.col(c).alias(n) for c, n in zip(time_order, t)],
         F.lit(0).alias("_asof_kind"),
         F.struct(*[F.col(c) for c in tiebreak]).alias("_asof_tie"),
-        F.lit(None).cast("string").alias("_asof_probe"),
         F.col(value).alias("_asof_value"),
+        F.lit(None).cast(row_type).alias("_asof_row"),
     )
-    tie_type = ev.schema["_asof_tie"].dataType
     pr = probes.select(
-        *_distinct([*keys, bucket, *time_order]),
+        *[F.col(c).alias(n) for c, n in zip(probe_keys, k)],
+        F.col(bucket).alias("_asof_b"),
+        *[F.col(c).alias(n) for c, n in zip(time_order, t)],
         F.lit(1).alias("_asof_kind"),
-        F.lit(None).cast(tie_type).alias("_asof_tie"),
-        F.col(probe_id).cast("string").alias("_asof_probe"),
+        F.lit(None).cast(ev.schema["_asof_tie"].dataType).alias("_asof_tie"),
         F.lit(None).cast(ev.schema["_asof_value"].dataType).alias("_asof_value"),
+        F.struct(*[F.col(c) for c in probes.columns]).alias("_asof_row"),
     )
     stream = ev.unionByName(pr)
-    order = [*time_order, "_asof_kind", "_asof_tie"]
-    w_in = Window.partitionBy(*keys, bucket).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    part = [*k, "_asof_b"]
+    w_in = (
+        Window.partitionBy(*part)
+        .orderBy(*t, "_asof_kind", "_asof_tie")
+        .rowsBetween(Window.unboundedPreceding, 0)
+    )
     local = stream.withColumn("_asof_in", F.last("_asof_value", ignorenulls=True).over(w_in)).where(
         F.col("_asof_kind") == 1
     )
     # One summary row per (key, bucket) of the stream, so buckets holding only
     # probes also receive the carry from earlier buckets.
     newest_event = F.max(
-        F.when(
-            F.col("_asof_kind") == 0,
-            F.struct(*[F.col(c) for c in time_order], F.col("_asof_tie"), F.col("_asof_value")),
-        )
+        F.when(F.col("_asof_kind") == 0, F.struct(*[F.col(c) for c in t], F.col("_asof_tie"), F.col("_asof_value")))
     )
-    last = stream.groupBy(*keys, bucket).agg(newest_event.getField("_asof_value").alias("_asof_last"))
-    w_b = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-    carry = last.select(*keys, bucket, F.last("_asof_last", ignorenulls=True).over(w_b).alias("_asof_carry"))
-    found = local.join(carry, [*keys, bucket], "left").select(
-        F.col("_asof_probe").alias(probe_id), F.coalesce("_asof_in", "_asof_carry").alias(out)
+    last = stream.groupBy(*part).agg(newest_event.getField("_asof_value").alias("_asof_last"))
+    w_b = Window.partitionBy(*k).orderBy("_asof_b").rowsBetween(Window.unboundedPreceding, -1)
+    carry = last.select(*part, F.last("_asof_last", ignorenulls=True).over(w_b).alias("_asof_carry"))
+    return local.join(carry, part, "left").select(
+        *[F.col("_asof_row").getField(c).alias(c) for c in probes.columns],
+        F.coalesce("_asof_in", "_asof_carry").alias(out),
     )
-    return probes.join(found, probe_id, "left")

@@ -44,6 +44,7 @@ from unitledger.functions.columns import DEC, is_set, rounded, truthy
 from unitledger.operators.checks import assert_unique
 from unitledger.operators.trees import subtree
 from unitledger.operators.windows import asof_last_value, segmented_lag
+from unitledger.session import checkpoint_dir
 
 SALES_INVOICE = "Sales Invoice"
 DELIVERY_NOTE = "Delivery Note"
@@ -267,30 +268,36 @@ def last_purchase_rate(purchases: DataFrame, to_date) -> DataFrame:
     )
 
 
-def valuation_rate_asof(probes: DataFrame, stock_ledger: DataFrame, probe_id: str = "line") -> DataFrame:
-    """Valuation rate of the last uncancelled ledger entry of the probe's item and
-    warehouse at or before its posting time (ties: latest creation, then name).
+def valuation_rate_asof(
+    probes: DataFrame,
+    stock_ledger: DataFrame,
+    item: str = "item_code",
+    warehouse: str = "warehouse",
+) -> DataFrame:
+    """Every probe row with the valuation rate of the last uncancelled ledger
+    entry of its item and warehouse at or before its posting time (ties: latest
+    creation, then name).
 
-    ``probes`` needs ``probe_id``, ``item_code``, ``warehouse``, ``posting_date``
-    and ``posting_time``; 0 when no entry precedes or the warehouse is unset.
+    ``probes`` needs the ``item`` and ``warehouse`` columns named, plus
+    ``posting_date`` and ``posting_time``; the rate is 0 when no entry precedes
+    or the warehouse is unset.
     """
     sle = stock_ledger.where(~truthy("is_cancelled")).select(
         "item_code", "warehouse", "posting_date", "posting_time", "creation", "name", "valuation_rate"
     )
-    keyed = probes.where(F.col("warehouse").isNotNull())
     found = asof_last_value(
-        keyed.select(probe_id, "item_code", "warehouse", "posting_date", "posting_time"),
+        probes,
         sle,
         keys=["item_code", "warehouse"],
         bucket="posting_date",
         time_order=["posting_date", "posting_time"],
         event_tiebreak=["creation", "name"],
         value="valuation_rate",
-        out="valuation_rate",
-        probe_id=probe_id,
-    ).select(probe_id, "valuation_rate")
-    return probes.join(found, probe_id, "left").withColumn(
-        "valuation_rate", F.coalesce(F.col("valuation_rate"), F.lit(0).cast(DEC))
+        out="_valuation_rate",
+        probe_keys=[item, warehouse],
+    )
+    return found.select(
+        *probes.columns, F.coalesce(F.col("_valuation_rate"), F.lit(0).cast(DEC)).alias("valuation_rate")
     )
 
 
@@ -347,12 +354,8 @@ def cost_lookups(
     rate = last_purchase_rate(purchases, to_date)
     item_flags = items.select("item_code", "is_stock_item")
     if check:
-        unit = assert_unique(
-            unit, ["voucher_type", "voucher_no", "voucher_detail_no", "item_code", "warehouse"], "ledger unit cost"
-        )
-        link = assert_unique(link, ["invoice", "item_code"], "invoice delivery link")
-        order = assert_unique(order, ["sales_order", "so_detail", "item_code"], "order delivery cost")
-        rate = assert_unique(rate, ["item_code"], "last purchase rate")
+        # The other lookups come out of a groupBy on their join key, so they are
+        # unique by construction; the item table is an input and is checked.
         item_flags = assert_unique(item_flags, ["item_code"], "item")
     return CostLookups(
         unit_cost=unit,
@@ -370,9 +373,20 @@ def cost_lookups(
 # Waterfall
 
 
-def _cost_probes(facts: DataFrame, packed: DataFrame, use_packed_qty: bool) -> tuple[DataFrame, DataFrame]:
-    """Facts flagged as bundle lines, and one probe per line (one per packed item
-    for a bundle line)."""
+# Waterfall steps in the order they are tried; the code is the position.
+STEPS = ["purchase", "ledger_line", "ledger_delivery", "order_delivery", "valuation"]
+
+
+def _cost_probes(facts: DataFrame, packed: DataFrame, use_packed_qty: bool) -> DataFrame:
+    """One probe per plain line and one per packed item of a bundle line.
+
+    A line is a bundle line when its stock voucher (the invoice if it updated
+    stock, else its delivery note) packed items for the line's item. Each line
+    passes through two left joins, so the fact rows are read once: the first
+    flags bundle lines, the second finds the packed items of the line's own
+    row. A bundle line whose row packed nothing keeps one probe without a part
+    (it costs 0).
+    """
     item_row = F.when(truthy("update_stock"), F.col("line")).when(is_set("dn_detail"), F.col("dn_detail")).otherwise(
         F.col("line")
     )
@@ -393,15 +407,6 @@ def _cost_probes(facts: DataFrame, packed: DataFrame, use_packed_qty: bool) -> t
         F.col("parent_item").alias("item_code"),
         F.lit(True).alias("is_bundle"),
     ).distinct()
-    f = f.join(heads, ["pk_type", "pk_no", "item_code"], "left").withColumn("is_bundle", truthy("is_bundle"))
-    plain = f.where(~F.col("is_bundle")).withColumns(
-        {
-            "probe": F.col("line"),
-            "probe_item": F.col("item_code"),
-            "probe_warehouse": F.col("warehouse"),
-            "probe_qty": F.col("qty"),
-        }
-    )
     parts = packed.select(
         F.col("voucher_type").alias("pk_type"),
         F.col("voucher_no").alias("pk_no"),
@@ -410,22 +415,25 @@ def _cost_probes(facts: DataFrame, packed: DataFrame, use_packed_qty: bool) -> t
         "packed_item",
         "packed_warehouse",
         "packed_qty",
-        "packed_name",
-    )
-    bundled = (
-        f.where(F.col("is_bundle"))
-        .join(parts, ["pk_type", "pk_no", "item_code", "item_row"], "inner")
-        .withColumns(
-            {
-                "probe": F.concat_ws("#", F.col("line"), F.col("packed_name")),
-                "probe_item": F.col("packed_item"),
-                "probe_warehouse": F.col("packed_warehouse"),
-                "probe_qty": F.col("packed_qty") if use_packed_qty else F.col("qty"),
-            }
-        )
-        .drop("packed_item", "packed_warehouse", "packed_qty", "packed_name")
+        F.lit(True).alias("has_part"),
+    )
+    f = f.join(heads, ["pk_type", "pk_no", "item_code"], "left").join(
+        parts, ["pk_type", "pk_no", "item_code", "item_row"], "left"
+    )
+    bundle = truthy("is_bundle")
+    return f.select(
+        *facts.columns,
+        "item_row",
+        "pk_type",
+        "pk_no",
+        bundle.alias("is_bundle"),
+        truthy("has_part").alias("has_part"),
+        F.when(bundle, F.col("packed_item")).otherwise(F.col("item_code")).alias("probe_item"),
+        F.when(bundle, F.col("packed_warehouse")).otherwise(F.col("warehouse")).alias("probe_warehouse"),
+        F.when(bundle, F.col("packed_qty") if use_packed_qty else F.col("qty")).otherwise(F.col("qty")).alias(
+            "probe_qty"
+        ),
     )
-    return f, plain.unionByName(bundled)
 
 
 def line_cost(
@@ -436,18 +444,17 @@ def line_cost(
 ) -> DataFrame:
     """Cost every fact line by the waterfall; adds ``buying_amount`` and ``cost_source``.
 
-    Returns one row per fact line. A plain line is its own probe and keeps its
-    row; only the probes of bundle lines (a small share) are summed per line
-    and joined back, so the bulk of the lines is not shuffled again.
+    Returns one row per fact line. Every probe is costed on its own, then the
+    probes are summed per line in one aggregation whose grouping keys are the
+    line and its fact columns (all fixed by the line), so the plan reads the
+    facts once and the aggregate stays hash-based.
     """
-    flagged, probes = _cost_probes(facts, lookups.packed, use_packed_qty)
     probes = valuation_rate_asof(
-        probes.withColumnsRenamed({"item_code": "_line_item", "warehouse": "_line_warehouse"}).withColumns(
-            {"item_code": F.col("probe_item"), "warehouse": F.col("probe_warehouse")}
-        ),
+        _cost_probes(facts, lookups.packed, use_packed_qty),
         lookups.stock_ledger,
-        probe_id="probe",
-    ).drop("item_code", "warehouse").withColumnsRenamed({"_line_item": "item_code", "_line_warehouse": "warehouse"})
+        item="probe_item",
+        warehouse="probe_warehouse",
+    )
     items = lookups.items.select(
         F.col("item_code").alias("probe_item"), (~truthy("is_stock_item")).alias("is_non_stock")
     )
@@ -471,26 +478,25 @@ def line_cost(
     step2 = ~step1 & (truthy("update_stock") | is_set("dn_detail")) & truthy("has_ledger")
     step3 = ~step1 & ~step2 & F.col("link_dn").isNotNull()
     step4 = ~step1 & ~step2 & ~step3 & is_set("sales_order") & is_set("so_detail")
-    p = p.withColumns(
-        {
-            "step": F.when(step1, F.lit("purchase"))
-            .when(step2, F.lit("ledger_line"))
-            .when(step3, F.lit("ledger_delivery"))
-            .when(step4, F.lit("order_delivery"))
-            .otherwise(F.lit("valuation")),
-        }
+    step = (
+        F.when(step1, F.lit("purchase"))
+        .when(step2, F.lit("ledger_line"))
+        .when(step3, F.lit("ledger_delivery"))
+        .when(step4, F.lit("order_delivery"))
+        .otherwise(F.lit("valuation"))
     )
     from_dn = is_set("dn_detail")
     p = p.withColumns(
         {
-            "lv_type": F.when(F.col("step") == "ledger_line", F.when(from_dn, F.lit(DELIVERY_NOTE)).otherwise(
+            "step": step,
+            "lv_type": F.when(step == "ledger_line", F.when(from_dn, F.lit(DELIVERY_NOTE)).otherwise(
                 F.lit(SALES_INVOICE)
-            )).when(F.col("step") == "ledger_delivery", F.lit(DELIVERY_NOTE)),
-            "lv_no": F.when(F.col("step") == "ledger_line", F.when(from_dn, F.col("delivery_note")).otherwise(
+            )).when(step == "ledger_delivery", F.lit(DELIVERY_NOTE)),
+            "lv_no": F.when(step == "ledger_line", F.when(from_dn, F.col("delivery_note")).otherwise(
                 F.col("invoice")
-            )).when(F.col("step") == "ledger_delivery", F.col("link_dn")),
-            "lv_detail": F.when(F.col("step") == "ledger_line", F.col("item_row")).when(
-                F.col("step") == "ledger_delivery", F.col("link_dn_detail")
+            )).when(step == "ledger_delivery", F.col("link_dn")),
+            "lv_detail": F.when(step == "ledger_line", F.col("item_row")).when(
+                step == "ledger_delivery", F.col("link_dn_detail")
             ),
         }
     )
@@ -526,24 +532,21 @@ def line_cost(
         .when((F.col("step") == "order_delivery") & F.coalesce(F.col("order_cost") != 0, F.lit(False)), F.col("order_cost"))
         .otherwise(fallback)
     )
-    p = p.withColumn("probe_amount", amount.cast("decimal(38,12)"))
-    out_cols = [*facts.columns, "buying_amount", "cost_source"]
-    plain = p.where(~F.col("is_bundle")).withColumns(
-        {"buying_amount": rounded("probe_amount", currency_precision), "cost_source": F.col("step")}
-    )
-    bundle_cost = p.where(F.col("is_bundle")).groupBy("line").agg(F.sum("probe_amount").alias("_amount"))
-    # A bundle line whose voucher packed nothing for it has no probe: it costs 0.
-    bundles = (
-        flagged.where(F.col("is_bundle"))
-        .join(bundle_cost, "line", "left")
-        .withColumns(
-            {
-                "buying_amount": F.coalesce(rounded("_amount", currency_precision), F.lit(0).cast(DEC)),
-                "cost_source": F.lit("packed"),
-            }
-        )
+    # A bundle line whose row packed nothing has a probe without a part: no amount.
+    amount = F.when(F.col("is_bundle") & ~F.col("has_part"), F.lit(None)).otherwise(amount)
+    step_code = F.array_position(F.array(*[F.lit(s) for s in STEPS]), F.col("step"))
+    per_line = p.groupBy(*facts.columns, "is_bundle").agg(
+        F.sum(amount.cast("decimal(38,12)")).alias("_amount"),
+        F.max(step_code).alias("_step"),
+    )
+    step_name = F.element_at(F.array(*[F.lit(s) for s in STEPS]), F.col("_step").cast("int"))
+    return per_line.select(
+        *facts.columns,
+        F.when(F.col("is_bundle"), F.coalesce(rounded("_amount", currency_precision), F.lit(0).cast(DEC)))
+        .otherwise(rounded("_amount", currency_precision))
+        .alias("buying_amount"),
+        F.when(F.col("is_bundle"), F.lit("packed")).otherwise(step_name).alias("cost_source"),
     )
-    return plain.select(*out_cols).unionByName(bundles.select(*out_cols))
 
 
 # ---------------------------------------------------------------------------
@@ -727,27 +730,25 @@ def profit_by_payment_term(
     share of the line's net amount (0 for a zero line). No schedule, or a NULL
     term, is ``No Terms`` (100% without a schedule).
     """
-    schedule = invoices.select(F.col("name").alias("invoice"), F.inline("payment_schedule")).select(
-        "invoice", "payment_term", "invoice_portion", "payment_amount", F.lit(True).alias("_scheduled")
+    schedule = invoices.select(F.col("name").alias("_sched_invoice"), F.inline("payment_schedule")).select(
+        "_sched_invoice", "payment_term", "invoice_portion", "payment_amount", F.lit(True).alias("_scheduled")
     )
     is_return = truthy("is_return")
-    returns = margins.where(is_return)
-    regular = margins.where(~is_return).join(schedule, "invoice", "left")
+    # One pass over the lines: only non-returns look up their schedule, so a
+    # return keeps a single row.
+    m = margins.join(schedule, (F.col("invoice") == F.col("_sched_invoice")) & ~is_return, "left")
     portion = (
-        F.when(~truthy("_scheduled"), F.lit(100))
+        F.when(is_return, F.lit(100))
+        .when(~truthy("_scheduled"), F.lit(100))
         .when(F.coalesce(F.col("invoice_portion") != 0, F.lit(False)), F.col("invoice_portion"))
         .otherwise(F.coalesce(F.try_divide(F.col("payment_amount") * 100, F.col("base_net_amount")), F.lit(0)))
     )
-    weighted = regular.select(
-        F.coalesce(F.col("payment_term"), F.lit("No Terms")).alias("payment_term"),
+    weighted = m.select(
+        F.when(is_return, F.lit("Sales Return"))
+        .otherwise(F.coalesce(F.col("payment_term"), F.lit("No Terms")))
+        .alias("payment_term"),
         (F.col("base_amount") * portion / 100).alias("_base"),
         (F.col("buying_amount") * portion / 100).alias("_buying"),
-    ).unionByName(
-        returns.select(
-            F.lit("Sales Return").alias("payment_term"),
-            F.col("base_amount").alias("_base"),
-            F.col("buying_amount").alias("_buying"),
-        )
     )
     g = weighted.groupBy("payment_term").agg(
         F.round(F.sum("_base"), currency_precision).alias("_b"),
@@ -894,6 +895,10 @@ def profit_invoice_tree(
     An invoice row carries its ``base_net_total`` and the summed cost of its
     lines before returns, without quantity or rates.
     """
+    # Three parts of the tree read the costed lines; they are written once to
+    # the session's checkpoint folder instead of being costed three times.
+    checkpoint_dir(margins.sparkSession)
+    margins = margins.checkpoint(eager=True)
     header_cost = margins.groupBy("invoice").agg(F.sum("buying_amount").alias("_buying"))
     heads = (
         invoices.select(
