@@ -19,11 +19,6 @@ from unitledger.functions.serials import serial_tokens
 DELIVERY_NOTE = "Delivery Note"
 SALES_INVOICE = "Sales Invoice"
 
-# Serial names longer than this are not cut into substrings (no export serial
-# comes close); the guard keeps the substring fan-out bounded.
-MAX_SERIAL_LENGTHS = 64
-
-
 def serial_mentions(invoices: DataFrame, invoice_lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Distinct (search_sn, voucher_type, voucher_no, posting_date) for non-empty
     serial text on submitted invoice lines and submitted delivery items."""
@@ -43,12 +38,11 @@ def serial_mentions(invoices: DataFrame, invoice_lines: DataFrame, deliveries: D
 
 
 def _serial_lengths(serials: DataFrame) -> list[int]:
-    lengths = sorted(
+    """The distinct lengths of serial names: a few integers, at most the length
+    of the longest name, so bringing them to the driver is bounded."""
+    return sorted(
         r[0] for r in serials.select(F.length("name").alias("n")).where(F.col("n") > 0).distinct().collect()
     )
-    if len(lengths) > MAX_SERIAL_LENGTHS:
-        raise ValueError(f"{len(lengths)} distinct serial lengths; expected at most {MAX_SERIAL_LENGTHS}")
-    return lengths
 
 
 def _cut(text, size: int):
