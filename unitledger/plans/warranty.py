@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from unitledger.functions.columns import is_set
 from unitledger.functions.serials import serial_tokens
 from unitledger.operators.documents import violations
+from unitledger.operators.windows import segmented_running_sum
+from unitledger.session import checkpoint_dir
 
 UNDER = "Under Warranty"
 EXPIRED = "Warranty Expired"
@@ -241,83 +243,182 @@ def serial_events(notes: DataFrame, deliveries: DataFrame, items: DataFrame) ->
     return binds.unionByName(unbinds).unionByName(dn).unionByName(regrants).distinct()
 
 
-def _term_end(ev: Column, years: str) -> Column:
-    return F.when(ev[years] > 0, F.add_months(ev["posting_date"], ev[years] * 12))
+# Replay order of a serial's events: time first, then every other field, so the
+# order is total over distinct events.
+EVENT_ORDER = [
+    "event_time", "voucher_no", "kind", "heater", "end_customer", "posting_date",
+    "parts_years", "labor_years", "total_hours", "total_warranty_hours",
+]
 
+# Fields a grant can fill: (state field, the grant's term, its bit in a field mask).
+GRANT_TERMS = [
+    ("parts_expiry", "parts_years", 1),
+    ("labor_expiry", "labor_years", 2),
+    ("heater_hours", "total_hours", 4),
+    ("warranty_hours", "total_warranty_hours", 8),
+]
 
-def _term_hours(ev: Column, hours: str) -> Column:
-    return F.when(ev[hours] > 0, ev[hours])
+# A grant that fills a field occupies it for good (until a revoke), and every
+# filling grant takes at least one free field, so a revoke-free stretch of one
+# serial has at most this many filling grants.
+MAX_FILLING_GRANTS = len(GRANT_TERMS)
 
 
-def _fold(s: Column, ev: Column) -> Column:
-    """One replay step: the serial's state after event ``ev``."""
-    bind_ok = s["heater"].isNull() & s["note"].isNull()
-    grant_busy = (
-        ((ev["parts_years"] > 0) & s["parts_expiry"].isNotNull())
-        | ((ev["labor_years"] > 0) & s["labor_expiry"].isNotNull())
-        | ((ev["total_hours"] > 0) & F.coalesce(s["heater_hours"] != 0, F.lit(False)))
-        | ((ev["total_warranty_hours"] > 0) & F.coalesce(s["warranty_hours"] != 0, F.lit(False)))
-    )
-    is_bind, is_unbind = ev["kind"] == "bind", ev["kind"] == "unbind"
-    is_grant, is_revoke = ev["kind"] == "grant", ev["kind"] == "revoke"
-    do_bind = is_bind & bind_ok
-    do_grant = is_grant & ~F.coalesce(grant_busy, F.lit(False))
-    refused = (is_bind & ~bind_ok) | (is_grant & ~do_grant)
-
-    def binding(field: str, value: Column) -> Column:
-        return F.when(do_bind, value).when(is_unbind, F.lit(None)).otherwise(s[field]).alias(field)
-
-    def granted(field: str, value: Column) -> Column:
-        return F.when(do_grant, F.coalesce(value, s[field])).when(is_revoke, F.lit(None)).otherwise(s[field]).alias(field)
-
-    return F.struct(
-        binding("heater", ev["heater"]),
-        binding("end_customer", ev["end_customer"]),
-        binding("note", ev["voucher_no"]),
-        granted("parts_expiry", _term_end(ev, "parts_years")),
-        granted("labor_expiry", _term_end(ev, "labor_years")),
-        granted("heater_hours", _term_hours(ev, "total_hours")),
-        granted("warranty_hours", _term_hours(ev, "total_warranty_hours")),
-        (s["rejected"] + F.when(refused, 1).otherwise(0)).alias("rejected"),
-        (s["applied"] + F.when(refused, 0).otherwise(1)).alias("applied"),
-    )
+def _grant_value(state_field: str, term: str) -> Column:
+    if state_field.endswith("expiry"):
+        return F.when(F.col(term) > 0, F.add_months(F.col("posting_date"), F.col(term) * 12))
+    return F.when(F.col(term) > 0, F.col(term))
 
 
-def serial_state_asof(events: DataFrame, as_of) -> DataFrame:
-    """Replay each serial's events up to ``as_of`` in (time, voucher, kind) order.
+def _mask(bits: list[tuple[Column, int]]) -> Column:
+    total = F.lit(0)
+    for flag, bit in bits:
+        total = total + F.when(F.coalesce(flag, F.lit(False)), F.lit(bit)).otherwise(F.lit(0))
+    return total
+
 
-    Bind needs a serial with neither heater nor note; grant needs every target
-    field of a positive term to be empty (0 hours count as empty); a refused
-    event adds to ``rejected``. Unbind and revoke always clear. The fold runs on
-    the sorted events of one serial, a handful of documents per unit.
+def serial_state_asof(events: DataFrame, as_of) -> DataFrame:
+    """Replay each serial's events up to ``as_of`` in :data:`EVENT_ORDER`.
+
+    Bind needs a serial with neither heater nor note; grant needs every field of
+    a positive term to be empty (0 hours count as empty) and fills the fields it
+    has values for; a refused event adds to ``rejected``, any other to
+    ``applied``. Unbind and revoke always clear.
+
+    The replay is exact without folding a serial's events in one place, so a
+    serial with a very large history still spreads over many tasks:
+
+    * running counts of unbinds and revokes (bucketed by day) cut each serial
+      into stretches; within an unbind stretch the first bind succeeds and the
+      others are refused;
+    * within a revoke stretch the grants that fill fields form a chain of at
+      most four, found in four rounds of "first compatible grant after the last
+      link" (a partial aggregate each); every grant is then judged against the
+      links before it.
+
+    Each round's chain is checkpointed so the next round reads it instead of
+    recomputing earlier rounds.
     """
-    e = events.where(F.col("event_time") <= F.lit(as_of).cast("timestamp_ntz"))
-    ordered = e.groupBy("serial_no").agg(
-        F.sort_array(
-            F.collect_list(
-                F.struct(
-                    "event_time", "voucher_no", "kind", "heater", "end_customer", "posting_date",
-                    "parts_years", "labor_years", "total_hours", "total_warranty_hours",
-                )
+    e = events.where(F.col("event_time") <= F.lit(as_of).cast("timestamp_ntz")).withColumns(
+        {
+            "_day": F.to_date("event_time"),
+            "_unbind": (F.col("kind") == "unbind").cast("int"),
+            "_revoke": (F.col("kind") == "revoke").cast("int"),
+        }
+    )
+    # The numbered events feed four aggregations; they are written once.
+    checkpoint_dir(events.sparkSession)
+    e = segmented_running_sum(
+        e, ["serial_no"], "_day", EVENT_ORDER, {"_useg": "_unbind", "_rseg": "_revoke"}
+    ).checkpoint(eager=True)
+    order = F.struct(*[F.col(c) for c in EVENT_ORDER])
+
+    totals = e.groupBy("serial_no").agg(
+        F.count(F.lit(1)).alias("_events"),
+        F.max("_useg").alias("_last_useg"),
+        F.max("_rseg").alias("_last_rseg"),
+    )
+
+    # Bindings: the first bind of each unbind stretch succeeds.
+    first_binds = (
+        e.where(F.col("kind") == "bind")
+        .groupBy("serial_no", "_useg")
+        .agg(
+            F.min_by(
+                F.struct(F.col("heater"), F.col("end_customer"), F.col("voucher_no").alias("note")), order
+            ).alias("_bind"),
+            F.count(F.lit(1)).alias("_binds"),
+        )
+    )
+    binds = first_binds.groupBy("serial_no").agg(
+        F.sum(F.col("_binds") - 1).alias("_bind_refused"),
+        F.max_by(F.struct(F.col("_useg").alias("seg"), F.col("_bind").alias("b")), "_useg").alias("_last_bind"),
+    )
+
+    # Grants: busy mask (positive terms) and fill mask (values written).
+    values = {field: _grant_value(field, term) for field, term, _ in GRANT_TERMS}
+    grants = e.where(F.col("kind") == "grant").select(
+        "serial_no",
+        "_rseg",
+        order.alias("_o"),
+        _mask([(F.col(term) > 0, bit) for _, term, bit in GRANT_TERMS]).alias("_busy"),
+        _mask([(values[field].isNotNull(), bit) for field, _, bit in GRANT_TERMS]).alias("_fill"),
+        *[values[field].alias(field) for field, _, _ in GRANT_TERMS],
+    )
+    filling = grants.where(F.col("_fill") != 0)
+    link = F.struct("_o", "_fill", *[field for field, _, _ in GRANT_TERMS])
+    seg = ["serial_no", "_rseg"]
+
+    chain = (
+        filling.groupBy(*seg)
+        .agg(F.min_by(link, "_o").alias("_l"))
+        .select(*seg, F.col("_l._fill").alias("_occ"), F.col("_l._o").alias("_pos"), F.array("_l").alias("_links"))
+        .checkpoint(eager=True)
+    )
+    for length in range(1, MAX_FILLING_GRANTS):
+        # A round that extended no chain means no later round can.
+        if chain.where(F.size("_links") == length).isEmpty():
+            break
+        nxt = (
+            filling.join(chain.select(*seg, "_occ", "_pos"), seg)
+            .where((F.col("_o") > F.col("_pos")) & (F.col("_busy").bitwiseAND(F.col("_occ")) == 0))
+            .groupBy(*seg)
+            .agg(F.min_by(link, "_o").alias("_l"))
+        )
+        chain = (
+            chain.join(nxt, seg, "left")
+            .select(
+                *seg,
+                F.when(F.col("_l").isNull(), F.col("_occ")).otherwise(F.col("_occ").bitwiseOR(F.col("_l._fill"))).alias(
+                    "_occ"
+                ),
+                F.coalesce(F.col("_l._o"), F.col("_pos")).alias("_pos"),
+                F.when(F.col("_l").isNull(), F.col("_links"))
+                .otherwise(F.concat(F.col("_links"), F.array("_l")))
+                .alias("_links"),
             )
-        ).alias("events")
+            .checkpoint(eager=True)
+        )
+
+    # Every grant against the fields its stretch had filled before it.
+    links = chain.select(*seg, "_links")
+    judged = grants.join(links, seg, "left").select(
+        "serial_no",
+        F.aggregate(
+            F.filter(F.coalesce(F.col("_links"), F.array().cast(links.schema["_links"].dataType)), lambda l: l["_o"] < F.col("_o")),
+            F.lit(0),
+            lambda acc, l: acc.bitwiseOR(l["_fill"]),
+        ).alias("_occ_before"),
+        "_busy",
     )
-    init = F.struct(
-        F.lit(None).cast("string").alias("heater"), F.lit(None).cast("string").alias("end_customer"),
-        F.lit(None).cast("string").alias("note"), F.lit(None).cast("date").alias("parts_expiry"),
-        F.lit(None).cast("date").alias("labor_expiry"), F.lit(None).cast("int").alias("heater_hours"),
-        F.lit(None).cast("int").alias("warranty_hours"), F.lit(0).alias("rejected"), F.lit(0).alias("applied"),
+    grant_refused = judged.groupBy("serial_no").agg(
+        F.sum(F.when(F.col("_busy").bitwiseAND(F.col("_occ_before")) != 0, 1).otherwise(0)).alias("_grant_refused")
+    )
+
+    def filled(field: str, bit: int) -> Column:
+        hit = F.filter(F.col("_links"), lambda l: l["_fill"].bitwiseAND(F.lit(bit)) != 0)
+        return F.try_element_at(hit, F.lit(1)).getField(field)
+
+    final_links = chain.join(totals.select("serial_no", F.col("_last_rseg").alias("_rseg")), seg).select(
+        "serial_no", *[filled(field, bit).alias(field) for field, _, bit in GRANT_TERMS]
+    )
+
+    out = (
+        totals.join(binds, "serial_no", "left")
+        .join(grant_refused, "serial_no", "left")
+        .join(final_links, "serial_no", "left")
     )
-    state = ordered.select("serial_no", F.aggregate("events", init, _fold).alias("s"))
-    return state.select(
+    bound = F.col("_last_bind.seg") == F.col("_last_useg")
+    rejected = F.coalesce(F.col("_bind_refused"), F.lit(0)) + F.coalesce(F.col("_grant_refused"), F.lit(0))
+    return out.select(
         "serial_no",
-        F.col("s.heater").alias("heater_serial_no_cf"),
-        F.col("s.end_customer").alias("end_customer_cf"),
-        F.col("s.note").alias("installation__note_cf"),
-        F.col("s.parts_expiry").alias("parts_warranty_expiry_date_cf"),
-        F.col("s.labor_expiry").alias("labor_warranty_expiry_date_cf"),
-        F.col("s.heater_hours").alias("total_heater_hours_cf"),
-        F.col("s.warranty_hours").alias("total_warranty_hours_cf"),
-        F.col("s.applied").alias("applied"),
-        F.col("s.rejected").alias("rejected"),
+        F.when(bound, F.col("_last_bind.b.heater")).alias("heater_serial_no_cf"),
+        F.when(bound, F.col("_last_bind.b.end_customer")).alias("end_customer_cf"),
+        F.when(bound, F.col("_last_bind.b.note")).alias("installation__note_cf"),
+        F.col("parts_expiry").alias("parts_warranty_expiry_date_cf"),
+        F.col("labor_expiry").alias("labor_warranty_expiry_date_cf"),
+        F.col("heater_hours").cast("int").alias("total_heater_hours_cf"),
+        F.col("warranty_hours").cast("int").alias("total_warranty_hours_cf"),
+        (F.col("_events") - rejected).cast("int").alias("applied"),
+        rejected.cast("int").alias("rejected"),
     )
