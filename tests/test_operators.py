@@ -14,7 +14,12 @@ from unitledger.jobs.export import PROFIT_FILTERS, tables
 from unitledger.plans import profit as gp
 from unitledger.operators import documents as doc
 from unitledger.operators.trees import tree_descendants
-from unitledger.operators.windows import asof_last_value, segmented_lag, segmented_running_sum
+from unitledger.operators.windows import (
+    asof_last_value,
+    day_hour_bucket,
+    segmented_lag,
+    segmented_running_sum,
+)
 
 
 def _events(spark, n=600, seed=7):
@@ -46,6 +51,27 @@ def test_segmented_running_sum_equals_plain_window(spark):
     assert sorted(got.collect()) == sorted(want.collect())
 
 
+def test_hour_buckets_equal_plain_window(spark):
+    """Made-up rows whose time texts include NULL, unpadded hours and hours that
+    share a day, so buckets and text order must agree."""
+    rnd = random.Random(11)
+    times = [None, "9:05:00", "10:00:00", "00:00:01", "23:59:59", "07:30:00", "07:45:00", "7:00:00", ""]
+    rows = [
+        (rnd.choice(["HOT", "HOT", "K1"]), rnd.choice([None, dt.date(2024, 1, 1), dt.date(2024, 1, 2)]),
+         rnd.choice(times), f"E{i:04d}", dec(rnd.randint(-5, 9)))
+        for i in range(300)
+    ]
+    df = spark.createDataFrame(rows, "k string, d date, t string, name string, v decimal(18,6)")
+    order = ["d", "t", "name"]
+    bucketed = df.withColumn("b", day_hour_bucket("d", "t"))
+    w = Window.partitionBy("k").orderBy(*order)
+    lag = segmented_lag(bucketed, ["k"], "b", order, "v", "prev").select("name", "prev")
+    assert sorted(lag.collect()) == sorted(df.select("name", F.lag("v").over(w).alias("prev")).collect())
+    run = segmented_running_sum(bucketed, ["k"], "b", order, {"run": "v"}).select("name", "run")
+    want = df.select("name", F.sum("v").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("run"))
+    assert sorted(run.collect()) == sorted(want.collect())
+
+
 def test_asof_equals_brute_force(spark):
     events = _events(spark)
     rnd = random.Random(3)

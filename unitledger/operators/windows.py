@@ -33,6 +33,21 @@ def _order_struct(order: Sequence[str]) -> Column:
     return F.struct(*[F.col(c) for c in order])
 
 
+def day_hour_bucket(date: str = "posting_date", time: str = "posting_time") -> Column:
+    """A bucket per date and hour for rows ordered by (date, time of day as text).
+
+    The bucket is the date as ``yyyy-MM-dd`` followed by the first two
+    characters of the time text, so it sorts exactly like a prefix of the
+    (date, time) order, NULLs first: it is non-decreasing along that order, as
+    the segmented operators require, whatever the time text holds. Hour buckets
+    spread one key's busy day over up to 24 tasks.
+    """
+    return F.concat(
+        F.coalesce(F.date_format(F.col(date), "yyyy-MM-dd"), F.lit("0000-00-00")),
+        F.coalesce(F.substring(F.col(time), 1, 2), F.lit("")),
+    )
+
+
 def segmented_lag(
     df: DataFrame,
     keys: Sequence[str],

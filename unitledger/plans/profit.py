@@ -43,7 +43,7 @@ from pyspark.sql import functions as F
 from unitledger.functions.columns import DEC, is_set, rounded, truthy
 from unitledger.operators.checks import assert_unique
 from unitledger.operators.trees import subtree
-from unitledger.operators.windows import asof_last_value, segmented_lag
+from unitledger.operators.windows import asof_last_value, day_hour_bucket, segmented_lag
 from unitledger.session import checkpoint_dir
 
 SALES_INVOICE = "Sales Invoice"
@@ -186,7 +186,10 @@ def ledger_unit_cost(stock_ledger: DataFrame, company: str) -> DataFrame:
         "actual_qty",
         "stock_value",
     )
-    with_prev = segmented_lag(sle, ["item_code", "warehouse"], "posting_date", order, "stock_value", "prev_value")
+    with_prev = segmented_lag(
+        sle.withColumn("_bucket", day_hour_bucket()), ["item_code", "warehouse"], "_bucket", order, "stock_value",
+        "prev_value",
+    ).drop("_bucket")
     usable = (
         F.col("prev_value").isNotNull() & (F.col("prev_value") != 0) & (F.col("actual_qty") != 0)
     )
@@ -283,13 +286,14 @@ def valuation_rate_asof(
     or the warehouse is unset.
     """
     sle = stock_ledger.where(~truthy("is_cancelled")).select(
-        "item_code", "warehouse", "posting_date", "posting_time", "creation", "name", "valuation_rate"
+        "item_code", "warehouse", "posting_date", "posting_time", "creation", "name", "valuation_rate",
+        day_hour_bucket().alias("_bucket"),
     )
     found = asof_last_value(
-        probes,
+        probes.withColumn("_bucket", day_hour_bucket()),
         sle,
         keys=["item_code", "warehouse"],
-        bucket="posting_date",
+        bucket="_bucket",
         time_order=["posting_date", "posting_time"],
         event_tiebreak=["creation", "name"],
         value="valuation_rate",

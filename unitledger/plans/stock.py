@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from unitledger.functions.columns import DEC, truthy
-from unitledger.operators.windows import segmented_running_sum
+from unitledger.operators.windows import day_hour_bucket, segmented_running_sum
 
 LEDGER_ORDER = ["posting_date", "posting_time", "creation", "name"]
 
@@ -244,8 +244,9 @@ def stock_ageing(stock_ledger: DataFrame, as_of) -> DataFrame:
     issues = sle.where(F.col("actual_qty") < 0).groupBy(*keys).agg(F.sum(-F.col("actual_qty")).alias("issued"))
     receipts = sle.where(F.col("actual_qty") > 0).select(*keys, "posting_date", "posting_time", "name", "actual_qty")
     run = segmented_running_sum(
-        receipts, keys, "posting_date", ["posting_date", "posting_time", "name"], {"cum_in": "actual_qty"}
-    )
+        receipts.withColumn("_bucket", day_hour_bucket()), keys, "_bucket", ["posting_date", "posting_time", "name"],
+        {"cum_in": "actual_qty"},
+    ).drop("_bucket")
     issued = F.coalesce(F.col("issued"), F.lit(0))
     remaining = F.least(F.col("actual_qty"), F.greatest(F.lit(0), F.col("cum_in") - issued))
     r = run.join(issues, keys, "left").withColumns(
@@ -301,9 +302,12 @@ def stock_timeline(stock_ledger: DataFrame, item_code: str) -> DataFrame:
     """Running quantity and value after every uncancelled entry of one item, per warehouse."""
     sle = live_entries(stock_ledger).where(F.col("item_code") == item_code)
     run = segmented_running_sum(
-        sle.select("name", "item_code", "warehouse", *LEDGER_ORDER[:3], "actual_qty", "stock_value_difference"),
+        sle.select(
+            "name", "item_code", "warehouse", *LEDGER_ORDER[:3], "actual_qty", "stock_value_difference",
+            day_hour_bucket().alias("_bucket"),
+        ),
         ["item_code", "warehouse"],
-        "posting_date",
+        "_bucket",
         LEDGER_ORDER,
         {"run_qty": "actual_qty", "run_value": "stock_value_difference"},
     )
