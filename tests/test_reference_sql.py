@@ -75,6 +75,7 @@ CASES = [
     (campaign.campaign_violations, documents_sql.CAMPAIGN_VIOLATIONS),
     (campaign.campaign_hours, documents_sql.CAMPAIGN_HOURS),
     (campaign.form_status, documents_sql.FORM_STATUS),
+    (campaign.campaign_progress, documents_sql.CAMPAIGN_PROGRESS),
     (documents.fetch_linked_fields, documents_sql.FETCH_LINKED_FIELDS),
     (documents.tree_descendants, documents_sql.TREE_DESCENDANTS),
     (documents.explode_serials, documents_sql.EXPLODE_SERIALS),

@@ -65,3 +65,9 @@ def remove_campaign_members(spark: SparkSession, source: str) -> DataFrame:
     removals = repeated.select(F.col("name").alias("campaign"), "idx")
     members, _, _ = cp.remove_campaign_members(t.service_doc, removals)
     return members
+
+
+def campaign_progress(spark: SparkSession, source: str) -> DataFrame:
+    """Members, forms by state, settled forms and finished share of every recall campaign."""
+    t = tables(spark, source)
+    return cp.campaign_progress(t.service_doc, t.purchase_invoice)

@@ -268,6 +268,40 @@ SELECT name,
 FROM service_doc WHERE doctype = 'DC Campaign Completion Form' AND docstatus IN (0, 1)
 """
 
+CAMPAIGN_PROGRESS = """
+WITH f AS (
+  SELECT d.dc_campaign AS campaign, d.docstatus,
+    CASE WHEN d.docstatus = 0 THEN 'Open'
+         WHEN coalesce(d.purchase_invoice <> '', false) OR coalesce(d.material_issue <> '', false) THEN 'Finished'
+         ELSE 'In Progress' END AS status,
+    (coalesce(d.purchase_invoice <> '', false) OR coalesce(d.material_issue <> '', false))
+      AND (NOT coalesce(d.purchase_invoice <> '', false) OR coalesce(p.docstatus = 1, false))
+      AND NOT coalesce(d.material_issue <> '', false) AS settled
+  FROM service_doc d LEFT JOIN purchase_invoice p ON p.name = d.purchase_invoice
+  WHERE d.doctype = 'DC Campaign Completion Form'
+), g AS (
+  SELECT campaign,
+    count(*) FILTER (WHERE docstatus = 0) AS forms_open,
+    count(*) FILTER (WHERE docstatus = 1 AND status = 'In Progress') AS forms_in_progress,
+    count(*) FILTER (WHERE docstatus = 1 AND status = 'Finished') AS forms_finished,
+    count(*) FILTER (WHERE docstatus = 2) AS forms_cancelled,
+    count(*) FILTER (WHERE docstatus IN (0, 1) AND settled) AS forms_settled
+  FROM f GROUP BY campaign
+)
+SELECT c.name AS campaign, c.status AS campaign_status,
+  coalesce(len(c.members), 0) AS members,
+  coalesce(len(list_filter(c.members, lambda m: coalesce(m.dc_campaign_completion_form <> '', false))), 0)
+    AS members_with_form,
+  coalesce(g.forms_open, 0) AS forms_open, coalesce(g.forms_in_progress, 0) AS forms_in_progress,
+  coalesce(g.forms_finished, 0) AS forms_finished, coalesce(g.forms_cancelled, 0) AS forms_cancelled,
+  coalesce(g.forms_settled, 0) AS forms_settled,
+  CAST(CASE WHEN coalesce(len(c.members), 0) = 0 THEN 0
+       ELSE round(coalesce(g.forms_finished, 0) * 100.0 / len(c.members), 2) END AS DECIMAL(18,6))
+    AS finished_percent
+FROM service_doc c LEFT JOIN g ON g.campaign = c.name
+WHERE c.doctype = 'DC Campaign'
+"""
+
 FETCH_LINKED_FIELDS = """
 SELECT n.name,
   CASE WHEN coalesce(n.end_customer_name_cf <> '', false) THEN n.end_customer_name_cf ELSE p.party_name END

@@ -9,7 +9,7 @@ rows, so per-campaign checks run on exploded members keyed by
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from unitledger.config import Settings
@@ -187,15 +187,18 @@ def campaign_material_issues(docs: DataFrame, items: DataFrame, cfg: Settings) -
     )
 
 
+def _form_status() -> Column:
+    return F.when(F.col("docstatus") == 0, F.lit("Open")).when(
+        is_set("purchase_invoice") | is_set("material_issue"), F.lit(FINISHED)
+    ).otherwise(F.lit("In Progress"))
+
+
 def form_status(docs: DataFrame) -> DataFrame:
     """Status of each draft or submitted form: ``Open`` for a draft; for a
     submitted form ``Finished`` once it names an invoice or material issue
     (even a draft one), else ``In Progress``."""
     forms = of_type(docs, CAMPAIGN_FORM).where(F.col("docstatus").isin(0, 1))
-    status = F.when(F.col("docstatus") == 0, F.lit("Open")).when(
-        is_set("purchase_invoice") | is_set("material_issue"), F.lit(FINISHED)
-    ).otherwise(F.lit("In Progress"))
-    return forms.select("name", status.alias("status"))
+    return forms.select("name", _form_status().alias("status"))
 
 
 def form_settlement(docs: DataFrame, purchases: DataFrame, stock_entries: DataFrame | None = None) -> DataFrame:
@@ -250,3 +253,50 @@ def remove_campaign_members(docs: DataFrame, removals: DataFrame) -> tuple[DataF
         CAMPAIGN,
     )
     return kept, deleted, bad
+
+
+def campaign_progress(docs: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Progress of every recall campaign.
+
+    Per campaign: its members and those linked to a form (sizes of the
+    campaign's member rows, so no shuffle), its forms by state (open, in
+    progress, finished, cancelled) and the live forms whose linked vouchers are
+    all submitted (``forms_settled``), counted with a partial aggregate per
+    campaign. ``finished_percent`` is finished forms over members, 0 without
+    members.
+    """
+    campaigns = of_type(docs, CAMPAIGN).select(
+        F.col("name").alias("campaign"),
+        F.col("status").alias("campaign_status"),
+        F.coalesce(F.size("members"), F.lit(0)).alias("members"),
+        F.coalesce(
+            F.size(F.filter("members", lambda m: F.coalesce(m["dc_campaign_completion_form"] != "", F.lit(False)))),
+            F.lit(0),
+        ).alias("members_with_form"),
+    )
+    settled = form_settlement(docs, purchases).select("name", "settled")
+    forms = (
+        of_type(docs, CAMPAIGN_FORM)
+        .select("name", F.col("dc_campaign").alias("campaign"), "docstatus", _form_status().alias("status"))
+        .join(settled, "name", "left")
+    )
+    live = F.col("docstatus").isin(0, 1)
+    counts = forms.groupBy("campaign").agg(
+        F.count(F.when(F.col("docstatus") == 0, 1)).alias("forms_open"),
+        F.count(F.when((F.col("docstatus") == 1) & (F.col("status") == "In Progress"), 1)).alias("forms_in_progress"),
+        F.count(F.when((F.col("docstatus") == 1) & (F.col("status") == FINISHED), 1)).alias("forms_finished"),
+        F.count(F.when(F.col("docstatus") == 2, 1)).alias("forms_cancelled"),
+        F.count(F.when(live & F.coalesce(F.col("settled"), F.lit(False)), 1)).alias("forms_settled"),
+    )
+    out = campaigns.join(counts, "campaign", "left")
+    form_counts = ["forms_open", "forms_in_progress", "forms_finished", "forms_cancelled", "forms_settled"]
+    return out.select(
+        "campaign",
+        "campaign_status",
+        "members",
+        "members_with_form",
+        *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in form_counts],
+        F.round(
+            F.coalesce(F.try_divide(F.coalesce(F.col("forms_finished"), F.lit(0)) * 100, F.col("members")), F.lit(0)), 2
+        ).cast(DEC).alias("finished_percent"),
+    )
