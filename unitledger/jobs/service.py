@@ -66,3 +66,10 @@ def claim_supplier_mismatches(spark: SparkSession, source: str) -> DataFrame:
     """Claims whose supplier differs from their service record, or whose record is missing."""
     t = tables(spark, source)
     return sv.claim_supplier_mismatches(t.purchase_invoice, t.service_doc)
+
+
+def warranty_cost_by_item(spark: SparkSession, source: str) -> DataFrame:
+    """Warranty labour and part repayments per repaired item, brand and month."""
+    t = tables(spark, source)
+    claims = sv.claim_invoices(t.service_doc, t.party, t.item, SETTINGS)
+    return sv.warranty_cost_by_item(claims, t.service_doc, t.serial_no, t.item, SETTINGS)

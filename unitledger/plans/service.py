@@ -320,3 +320,40 @@ def claim_supplier_mismatches(purchases: DataFrame, docs: DataFrame) -> DataFram
     )
     rows = j.select("name", F.lit(0).alias("idx"), rule.alias("rule"), F.col("dc_service_record_cf").alias("detail"))
     return violations(rows.where(F.col("rule").isNotNull()), "Purchase Invoice")
+
+
+def warranty_cost_by_item(
+    claims: DataFrame, docs: DataFrame, serials: DataFrame, items: DataFrame, cfg: Settings
+) -> DataFrame:
+    """Warranty repayments per repaired item, brand and month.
+
+    Claim lines (from :func:`claim_invoices`) are summed per service record and
+    month first, then tied to the record's serial, the serial's item and the
+    item's brand, and summed again; both sums are partial aggregates. Per
+    (item, brand, month start): the service records claimed, repaid labour (job
+    lines), repaid parts (the parts-claim line) and their total. A record whose
+    serial is unknown counts under a NULL item.
+    """
+    is_parts = F.coalesce(F.col("item_code") == F.lit(cfg.parts_claim_item), F.lit(False))
+    per_record = claims.groupBy("source", F.trunc("posting_date", "month").alias("month")).agg(
+        F.sum(F.when(~is_parts, F.col("amount"))).alias("_labour"),
+        F.sum(F.when(is_parts, F.col("amount"))).alias("_parts"),
+    )
+    records = of_type(docs, SERVICE_RECORD).select(F.col("name").alias("source"), "serial_no")
+    item_of = serials.select(F.col("name").alias("serial_no"), F.col("item_code").alias("item_code"))
+    brands = items.select("item_code", "brand")
+    tied = per_record.join(records, "source", "left").join(item_of, "serial_no", "left").join(brands, "item_code", "left")
+    g = tied.groupBy("item_code", "brand", "month").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.coalesce(F.sum("_labour"), F.lit(0)).alias("_l"),
+        F.coalesce(F.sum("_parts"), F.lit(0)).alias("_p"),
+    )
+    return g.select(
+        "item_code",
+        "brand",
+        "month",
+        "records",
+        F.col("_l").cast(DEC).alias("labour_amount"),
+        F.col("_p").cast(DEC).alias("parts_amount"),
+        (F.col("_l") + F.col("_p")).cast(DEC).alias("total_amount"),
+    )
