@@ -78,3 +78,32 @@ def test_warranty_cost_groups_records(spark):
         ("HTR", dt.date(2024, 3, 1)): (2, Decimal("35"), Decimal("40"), Decimal("75")),
         (None, dt.date(2024, 4, 1)): (1, Decimal("7"), Decimal("0"), Decimal("7")),
     }
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_supplier_claim_summary_matches_brute_force(spark, data_dir, folder):
+    source = str(data_dir / folder)
+    t = tables(spark, source)
+    claims = sv.claim_invoices(t.service_doc, t.party, t.item, SETTINGS).collect()
+    records = defaultdict(set)
+    want = defaultdict(lambda: [Decimal(0), Decimal(0), Decimal(0)])
+    for c in claims:
+        month = dt.date(c["posting_date"].year, c["posting_date"].month, 1) if c["posting_date"] else None
+        key = (c["supplier"], month)
+        records[key].add(c["source"])
+        if c["item_code"] == SETTINGS.parts_claim_item:
+            want[key][2] += c["amount"] or 0
+        else:
+            want[key][0] += c["qty"] or 0
+            want[key][1] += c["amount"] or 0
+    got = {
+        (r["supplier"], r["month"]): r for r in service.supplier_claim_summary(spark, source).collect()
+    }
+    assert set(got) == set(want)
+    for key, (hours, labour, parts) in want.items():
+        r = got[key]
+        assert r["records"] == len(records[key])
+        assert abs(r["labour_hours"] - hours) < Decimal("0.0001")
+        assert abs(r["labour_amount"] - labour) < Decimal("0.0001")
+        assert abs(r["parts_amount"] - parts) < Decimal("0.0001")
+        assert abs(r["total_amount"] - labour - parts) < Decimal("0.0001")

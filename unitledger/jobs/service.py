@@ -73,3 +73,10 @@ def warranty_cost_by_item(spark: SparkSession, source: str) -> DataFrame:
     t = tables(spark, source)
     claims = sv.claim_invoices(t.service_doc, t.party, t.item, SETTINGS)
     return sv.warranty_cost_by_item(claims, t.service_doc, t.serial_no, t.item, SETTINGS)
+
+
+def supplier_claim_summary(spark: SparkSession, source: str) -> DataFrame:
+    """Warranty claims, repaid hours and amounts per repairing supplier and month."""
+    t = tables(spark, source)
+    claims = sv.claim_invoices(t.service_doc, t.party, t.item, SETTINGS)
+    return sv.supplier_claim_summary(claims, SETTINGS)

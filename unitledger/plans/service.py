@@ -357,3 +357,34 @@ def warranty_cost_by_item(
         F.col("_p").cast(DEC).alias("parts_amount"),
         (F.col("_l") + F.col("_p")).cast(DEC).alias("total_amount"),
     )
+
+
+def supplier_claim_summary(claims: DataFrame, cfg: Settings) -> DataFrame:
+    """Warranty claims per repairing supplier and month.
+
+    Claim lines (from :func:`claim_invoices`) are summed per service record and
+    month first, then per (supplier, month start): the service records claimed,
+    the repaid labour hours (job-line quantities), repaid labour, repaid parts
+    (the parts-claim line) and their total. Both sums are partial aggregates.
+    """
+    is_parts = F.coalesce(F.col("item_code") == F.lit(cfg.parts_claim_item), F.lit(False))
+    per_record = claims.groupBy("supplier", "source", F.trunc("posting_date", "month").alias("month")).agg(
+        F.sum(F.when(~is_parts, F.col("qty"))).alias("_hours"),
+        F.sum(F.when(~is_parts, F.col("amount"))).alias("_labour"),
+        F.sum(F.when(is_parts, F.col("amount"))).alias("_parts"),
+    )
+    g = per_record.groupBy("supplier", "month").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.coalesce(F.sum("_hours"), F.lit(0)).alias("_h"),
+        F.coalesce(F.sum("_labour"), F.lit(0)).alias("_l"),
+        F.coalesce(F.sum("_parts"), F.lit(0)).alias("_p"),
+    )
+    return g.select(
+        "supplier",
+        "month",
+        "records",
+        F.col("_h").cast(DEC).alias("labour_hours"),
+        F.col("_l").cast(DEC).alias("labour_amount"),
+        F.col("_p").cast(DEC).alias("parts_amount"),
+        (F.col("_l") + F.col("_p")).cast(DEC).alias("total_amount"),
+    )
