@@ -1,4 +1,4 @@
-"""Warranty cost per item equals a plain recomputation from the claim lines."""
+"""Service reports built on the claim lines and document totals, checked against plain recomputations."""
 
 from __future__ import annotations
 
@@ -107,3 +107,31 @@ def test_supplier_claim_summary_matches_brute_force(spark, data_dir, folder):
         assert abs(r["labour_amount"] - labour) < Decimal("0.0001")
         assert abs(r["parts_amount"] - parts) < Decimal("0.0001")
         assert abs(r["total_amount"] - labour - parts) < Decimal("0.0001")
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_serial_service_history_rows_and_totals(spark, data_dir, folder):
+    source = str(data_dir / folder)
+    t = tables(spark, source)
+    types = ("DC Service Record", "DC Service Out Of Warranty", "DC Campaign Completion Form")
+    want_names = {
+        r["name"]
+        for r in t.service_doc.collect()
+        if r["doctype"] in types and r["docstatus"] == 1 and r["serial_no"]
+    }
+    totals = {r["name"]: (r["total_hours"], r["total_cost"]) for r in sv.labour_totals(t.service_doc, t.party).collect()}
+    totals.update(
+        {r["name"]: (r["total_hours"], r["total_cost"])
+         for r in sv.paid_service_totals(t.service_doc, t.party, t.item, SETTINGS).collect()}
+    )
+    rows = service.serial_service_history(spark, source).collect()
+    assert sorted(r["name"] for r in rows) == sorted(want_names)
+    for r in rows:
+        hours, cost = totals[r["name"]]
+        assert r["total_cost"] == cost
+        assert (r["total_hours"] is None and hours is None) or abs(r["total_hours"] - hours) < Decimal("0.0001")
+
+    def key(r):
+        return tuple((r[c] is not None, r[c]) for c in ("serial_no", "completion_date_time", "received_date", "name"))
+
+    assert [key(r) for r in rows] == sorted(key(r) for r in rows)

@@ -80,3 +80,9 @@ def supplier_claim_summary(spark: SparkSession, source: str) -> DataFrame:
     t = tables(spark, source)
     claims = sv.claim_invoices(t.service_doc, t.party, t.item, SETTINGS)
     return sv.supplier_claim_summary(claims, SETTINGS)
+
+
+def serial_service_history(spark: SparkSession, source: str) -> DataFrame:
+    """Submitted service documents of every serial, oldest first, with hours and labour cost."""
+    t = tables(spark, source)
+    return sv.serial_service_history(t.service_doc, t.party, t.item, SETTINGS)

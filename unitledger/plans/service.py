@@ -388,3 +388,32 @@ def supplier_claim_summary(claims: DataFrame, cfg: Settings) -> DataFrame:
         F.col("_p").cast(DEC).alias("parts_amount"),
         (F.col("_l") + F.col("_p")).cast(DEC).alias("total_amount"),
     )
+
+
+def serial_service_history(docs: DataFrame, parties: DataFrame, items: DataFrame, cfg: Settings) -> DataFrame:
+    """Every submitted service record, paid service and campaign form of each
+    serial with its hours and labour cost, oldest first per serial.
+
+    Hours and cost are those of :func:`labour_totals` (warranty records and
+    campaign forms, at the repairer's rate) and :func:`paid_service_totals`
+    (paid services, at the billed rate). One row per document, sorted by
+    serial, completion time, received time and name; the sort is a range
+    partitioned one on all four, so one serial's long history still spreads
+    over several tasks.
+    """
+    totals = labour_totals(docs, parties).unionByName(paid_service_totals(docs, parties, items, cfg))
+    history = of_type(docs, SERVICE_RECORD, PAID_SERVICE, CAMPAIGN_FORM).where(
+        (F.col("docstatus") == 1) & is_set("serial_no")
+    )
+    return (
+        history.select(
+            "serial_no", "doctype", "name", "received_date", "completion_date_time",
+            F.col("service_by_supplier").alias("supplier"),
+        )
+        .join(totals, "name", "left")
+        .select(
+            "serial_no", "doctype", "name", "received_date", "completion_date_time", "supplier",
+            F.col("total_hours").cast(DEC).alias("total_hours"), "total_cost",
+        )
+        .orderBy("serial_no", "completion_date_time", "received_date", "name")
+    )
