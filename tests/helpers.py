@@ -65,5 +65,5 @@ def assert_same_rows(actual: Counter, expected: Counter) -> None:
     only_expected = expected - actual
     assert not only_actual and not only_expected, (
         f"only in result: {sorted(only_actual.elements(), key=str)[:5]}; "
-        f"only in reference: {sorted(only_expected.elements(), key=str)[:5]}"
+        f"only in expected: {sorted(only_expected.elements(), key=str)[:5]}"
     )

@@ -202,7 +202,7 @@ def serial_state_stream(events: DataFrame, delay: str = "1 day") -> DataFrame:
     time order on top of the serial's stored state and the new state is
     emitted (update mode). The watermark bounds how late an event may arrive
     and still be ordered with its neighbours; a later arrival is applied when it
-    comes, and the batch replay over the full log remains the reference.
+    comes, and the batch replay over the full log remains the authoritative result.
     """
     state_schema = (
         "heater string, end_customer string, note string, parts_expiry date, labor_expiry date, "
