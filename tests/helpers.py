@@ -34,7 +34,7 @@ def day(text: str) -> dt.date:
 
 
 def _norm(v, places: int):
-    if v is None or v is pd.NaT or (isinstance(v, float) and v != v):
+    if v is None or v is pd.NaT or v is pd.NA or (isinstance(v, float) and v != v):
         return None
     if isinstance(v, pd.Timestamp):
         v = v.to_pydatetime()

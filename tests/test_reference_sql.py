@@ -62,6 +62,7 @@ CASES = [
     (installation.checklist_gaps, documents_sql.CHECKLIST_GAPS),
     (installation.delivery_installation_remarks, documents_sql.DELIVERY_INSTALLATION_REMARKS),
     (installation.delivery_installation_audit, documents_sql.DELIVERY_INSTALLATION_AUDIT),
+    (installation.installation_lead_time, documents_sql.INSTALLATION_LEAD_TIME),
     (warranty.warranty_status, documents_sql.WARRANTY_STATUS),
     (warranty.serials_in_warranty, documents_sql.SERIALS_IN_WARRANTY),
     (warranty.serials_out_of_warranty, documents_sql.SERIALS_OUT_OF_WARRANTY),

@@ -425,3 +425,24 @@ FROM sales_invoice_item l JOIN sales_invoice s ON s.name = l.parent
 WHERE s.docstatus = 1 AND s.is_opening = 'No'
 GROUP BY 1
 """
+
+INSTALLATION_LEAD_TIME = f"""
+WITH inst AS (
+  SELECT n.installed_by_supplier_cf AS supplier, n.inst_date AS d, unnest({_tokens("u.i.serial_no")}) AS serial
+  FROM installation_note n, unnest(n.items) AS u(i)
+  WHERE n.docstatus = 1
+), dlv AS (
+  SELECT dn.name AS delivery_note, dn.posting_date AS d, unnest({_tokens("u.i.serial_no")}) AS serial
+  FROM delivery_note dn, unnest(dn.items) AS u(i)
+  WHERE dn.docstatus = 1 AND NOT coalesce(dn.is_return, false)
+), matched AS (
+  SELECT i.supplier, i.d,
+    (SELECT max(v.d) FROM dlv v WHERE v.serial = i.serial AND v.d <= i.d) AS delivered_on
+  FROM inst i
+)
+SELECT supplier, CAST(date_trunc('month', d) AS DATE) AS month, count(*) AS installed,
+  count(delivered_on) AS with_delivery,
+  CAST(round(avg(d - delivered_on), 2) AS DECIMAL(18,6)) AS avg_days,
+  max(d - delivered_on) AS max_days
+FROM matched GROUP BY ALL
+"""

@@ -80,3 +80,9 @@ def prune_invoice_installations(spark: SparkSession, source: str) -> DataFrame:
         F.col("parent").alias("invoice"), "idx", F.posexplode(serial_tokens("serial_no")).alias("pos", "ac_serial_no")
     ).select("invoice", (F.col("idx") * 1000 + F.col("pos")).alias("idx"), "ac_serial_no")
     return ins.prune_invoice_installations(lines, details, t.sales_invoice, _EXEMPT)
+
+
+def installation_lead_time(spark: SparkSession, source: str) -> DataFrame:
+    """Days from delivery to installation of serials per installing supplier and month."""
+    t = tables(spark, source)
+    return ins.installation_lead_time(t.installation_note, t.delivery_note)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from unitledger.functions.columns import is_set
 from unitledger.functions.serials import serial_tokens
 from unitledger.operators.documents import violations
+from unitledger.operators.windows import asof_last_value
 
 NOTE = "Installation Note"
 DELIVERY = "Delivery Note"
@@ -320,3 +321,37 @@ def prune_invoice_installations(
     w = Window.partitionBy("invoice").orderBy("idx")
     kept = kept.withColumn("idx", F.row_number().over(w).cast("int"))
     return kept.unionByName(d.where(is_exempt)).drop("customer")
+
+
+def installation_lead_time(notes: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Days from delivery to installation per installing supplier and month.
+
+    Every serial on a submitted installation note is matched, by an as-of join
+    keyed by serial, to the latest submitted non-return delivery listing it on
+    or before the installation date (ties: greater delivery name). Per
+    (installing supplier, installation month start): installed serials, those
+    with such a delivery, and the average and longest days between the two.
+    """
+    installed = notes.where(F.col("docstatus") == 1).select(
+        F.col("installed_by_supplier_cf").alias("supplier"), F.col("inst_date").alias("_d"), F.inline("items")
+    ).select("supplier", "_d", F.explode(serial_tokens("serial_no")).alias("serial"))
+    delivered = (
+        deliveries.where((F.col("docstatus") == 1) & ~F.coalesce(F.col("is_return"), F.lit(False)))
+        .select(F.col("name").alias("delivery_note"), F.col("posting_date").alias("_d"), F.inline("items"))
+        .select("delivery_note", "_d", F.explode(serial_tokens("serial_no")).alias("serial"))
+    )
+    matched = asof_last_value(
+        installed, delivered, keys=["serial"], bucket="_d", time_order=["_d"], event_tiebreak=["delivery_note"],
+        value="_d", out="delivered_on",
+    )
+    days = F.datediff(F.col("_d"), F.col("delivered_on"))
+    g = matched.groupBy("supplier", F.trunc("_d", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("installed"),
+        F.count("delivered_on").alias("with_delivery"),
+        F.avg(days).alias("_avg"),
+        F.max(days).alias("max_days"),
+    )
+    return g.select(
+        "supplier", "month", "installed", "with_delivery",
+        F.round("_avg", 2).cast("decimal(18,6)").alias("avg_days"), "max_days",
+    )
