@@ -11,6 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from unitledger.llm import language, mixing, near_duplicates, packing, pseudonyms
+from unitledger.llm.batches import small, written
 from unitledger.llm.corpora import documents, pseudonym_key, tokenizer_path
 from unitledger.session import checkpoint_dir
 
@@ -23,7 +24,8 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the first document of each group of near duplicates."""
     groups = near_duplicates.near_duplicates(docs, width=5, percent=80)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    copies = written(groups.where("doc_id != component_id").select("doc_id"))
+    return docs.join(small(copies), "doc_id", "left_anti").select(docs.columns)
 
 
 def with_pseudonyms(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql.functions import broadcast
 
 from unitledger.session import checkpoint_dir
 
@@ -29,3 +30,8 @@ def written(frame: DataFrame) -> DataFrame:
     """Compute a result once and keep it in the session's shared checkpoint folder."""
     checkpoint_dir(frame.sparkSession)
     return frame.checkpoint()
+
+
+def small(frame: DataFrame, most_rows: int = 1_000_000) -> DataFrame:
+    """A narrow table, marked for broadcast if it is counted to have at most `most_rows` rows."""
+    return broadcast(frame) if frame.count() <= most_rows else frame

@@ -17,16 +17,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from unitledger.llm.batches import slices, written
+from unitledger.llm.batches import slices, small, written
 from unitledger.llm.components import components
 
 TREES = 8
 LEVELS = 4
-SIGNATURE = 128
+SIGNATURE = 64
 NODE_ROWS = 4_000
-BUCKET_ROWS = 20_000
-SURE = 0.16  # four standard errors of a similarity of 0.8 estimated from SIGNATURE tokens
-SETS = "doc_id long, n_shingles long, digest binary, signature binary"
+BUCKET_ROWS = 40_000
+SURE = 0.2  # four standard errors of a similarity of 0.8 estimated from SIGNATURE tokens
+TOKEN_BYTES = 5  # of each shingle's hash when full sets are compared
+SETS = "doc_id long, n_shingles long, digest binary, signature binary, paths array<long>"
 
 _RANDOM = np.random.default_rng(7)
 _FACTORS = _RANDOM.integers(1, 2**32, SIGNATURE, dtype=np.uint64).astype(np.uint32) | np.uint32(1)
@@ -58,63 +59,66 @@ def shingle_set(text: str | None, width: int) -> np.ndarray:
     return joined[np.append(True, joined[1:] != joined[:-1])]
 
 
-def _signature(shingles: np.ndarray) -> np.ndarray:
+def _minwise(shingles: np.ndarray) -> np.ndarray:
     """The least value of the set under each of SIGNATURE permutations."""
-    small = (shingles >> np.uint64(32)).astype(np.uint32)
-    return np.array([(small * f + s).min() for f, s in zip(_FACTORS, _SHIFTS)], dtype=np.uint32)
+    small_hashes = (shingles >> np.uint64(32)).astype(np.uint32)[:, None]
+    parts = (small_hashes[at : at + 4_096] * _FACTORS + _SHIFTS for at in range(0, len(shingles), 4_096))
+    return np.min([part.min(axis=0) for part in parts], axis=0)
+
+
+def _paths(tokens: np.ndarray) -> np.ndarray:
+    """The node that each tree (row) sends a set to at each level (column)."""
+    chosen = tokens[: TREES * LEVELS].reshape(TREES, LEVELS).astype(np.uint64)
+    nodes = np.arange(TREES, dtype=np.uint64)
+    path = np.empty((TREES, LEVELS), dtype=np.uint64)
+    for level in range(LEVELS):
+        nodes = _mixed(nodes * np.uint64(0x9E3779B97F4A7C15) + chosen[:, level] + np.uint64(1))
+        path[:, level] = nodes
+    return path.view(np.int64)
 
 
 def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
-    """Per document the size, a digest and the minwise signature of its shingle set."""
+    """Per document the size and digest of its shingle set, a signature and its paths in all trees."""
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole)):
-            sizes, digests, signatures = [], [], []
+            rows = []
             for text in batch["text"].to_pylist():
                 shingles = shingle_set(text, width)
-                sizes.append(len(shingles))
-                digests.append(np.array([shingles.sum(), _mixed(shingles + np.uint64(1)).sum()]).tobytes())
-                signatures.append(_signature(shingles).tobytes() if len(shingles) else None)
-            columns = [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary())]
-            columns.append(pa.array(signatures, pa.binary()))
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "digest", "signature"])
+                digest = np.array([shingles.sum(), _mixed(shingles + np.uint64(1)).sum()]).tobytes()
+                if len(shingles):
+                    tokens = _minwise(shingles)
+                    rows.append((len(shingles), digest, tokens.astype(np.uint8).tobytes(), _paths(tokens).ravel()))
+                else:
+                    rows.append((0, digest, None, None))
+            kinds = (pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.int64()))
+            columns = [pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)]
+            names = ["doc_id", "n_shingles", "digest", "signature", "paths"]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], *columns], names=names)
 
     return docs.select("doc_id", "text").mapInArrow(described, SETS)
 
 
-def _tokens(tree: int, level: int) -> str:
-    """SQL for the token that a tree chooses at a level: four bytes of the signature."""
-    return f"substring(signature, {4 * (tree * LEVELS + level) + 1}, 4)"
-
-
 def tree_nodes(sets: DataFrame) -> DataFrame:
-    """Every set in one node of each tree: (node, n_rows, doc_id, signature), shared nodes only.
+    """Every set in one node of each tree: (node, doc_id, signature).
 
     A node of more than NODE_ROWS sets branches by the next token. What is still as large
-    after LEVELS tokens is cut by further tokens into nodes of about that size.
+    after LEVELS tokens is cut at random into nodes of about that size.
     """
-    trees = F.array([F.struct(F.lit(t).alias("tree"), *[
-        F.expr(_tokens(t, level)).alias(f"t{level}") for level in range(LEVELS)
-    ]) for t in range(TREES)])
-    rows = sets.select("doc_id", "signature", F.explode(trees).alias("path")).select("doc_id", "signature", "path.*")
-    open_rows, nodes = rows.withColumn("node", F.xxhash64("tree", "t0")), []
+    trees = F.explode(F.expr(f"transform(sequence(0, {TREES - 1}), t -> slice(paths, t * {LEVELS} + 1, {LEVELS}))"))
+    rows = sets.select("doc_id", "signature", trees.alias("path")).withColumn("node", F.col("path")[0])
     for level in range(1, LEVELS + 1):
-        sizes = open_rows.groupBy("node").agg(F.count("*").alias("n_rows")).where("n_rows > 1")
-        sized = open_rows.join(sizes, "node")
-        if level == LEVELS:
-            last = F.expr(f"pmod(xxhash64(substring(signature, {4 * TREES * LEVELS + 1})), ceil(n_rows / {NODE_ROWS}))")
-            nodes.append(sized.withColumn("node", F.when(F.col("n_rows") > NODE_ROWS, F.xxhash64("node", last)).otherwise(F.col("node"))))
+        sizes = written(rows.groupBy("node").agg(F.count("*").alias("n_rows")).where(f"n_rows > {NODE_ROWS}"))
+        if sizes.isEmpty():
             break
-        nodes.append(sized.where(F.col("n_rows") <= NODE_ROWS))
-        open_rows = (
-            sized.where(F.col("n_rows") > NODE_ROWS)
-            .withColumn("node", F.xxhash64("node", f"t{level}"))
+        part = F.pmod(F.xxhash64("doc_id", "node"), F.ceil(F.col("n_rows") / NODE_ROWS))
+        deeper = F.col("path")[level] if level < LEVELS else F.xxhash64("node", part)
+        rows = (
+            rows.join(small(sizes), "node", "left")
+            .withColumn("node", F.when(F.col("n_rows").isNull(), F.col("node")).otherwise(deeper))
             .drop("n_rows")
         )
-    found = nodes[0]
-    for more in nodes[1:]:
-        found = found.unionByName(more)
-    return found.select("node", "doc_id", "signature")
+    return rows.select("node", "doc_id", "signature")
 
 
 def _by_node(rows: DataFrame, compare: Callable[[pd.DataFrame], list], schema: str, buckets: int) -> DataFrame:
@@ -145,37 +149,42 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     """
     sets = written(shingle_sets(docs, width))
     worded = sets.where("n_shingles > 0")
-    classes = worded.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature"))
+    classes = worded.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
+    distinct_sets = worded.join(classes.select("doc_id"), "doc_id", "left_semi")
     buckets = max(1, worded.count() * TREES // BUCKET_ROWS)
-    least = percent / 100 - SURE
+    least = (percent / 100 - SURE) * SIGNATURE
 
     def likely(node: pd.DataFrame) -> list:
-        """Members that have a partner with a similar signature."""
-        tokens = np.frombuffer(b"".join(node["signature"]), dtype=np.uint32).reshape(len(node), -1)
-        tokens = tokens.astype(np.uint8)
-        partnered = np.zeros(len(node), dtype=bool)
+        """Clusters of members joined by similar signatures, each named by its members."""
+        tokens = np.frombuffer(b"".join(node["signature"]), dtype=np.uint8).reshape(len(node), -1)
+        group = np.arange(len(node))
         for at in range(len(node) - 1):
-            same = np.count_nonzero(tokens[at + 1 :] == tokens[at], axis=1) >= least * SIGNATURE
-            partnered[at] |= same.any()
-            partnered[at + 1 :] |= same
-        ids, key = node["doc_id"].to_numpy(), int(node["node"].iloc[0])
-        return [(key, int(i)) for i in ids[partnered]]
+            similar = np.count_nonzero(tokens[at + 1 :] == tokens[at], axis=1) >= least
+            if similar.any():
+                joined = np.append(group[at + 1 :][similar], group[at])
+                group[np.isin(group, joined)] = joined.min()
+        ids, found = node["doc_id"].to_numpy(), []
+        for name in np.flatnonzero(np.bincount(group) > 1):
+            members = ids[group == name]
+            cluster = int(_mixed(members.astype(np.uint64)).sum().astype(np.int64))
+            found += [(cluster, int(i)) for i in members]
+        return found
 
-    members = written(_by_node(tree_nodes(classes), likely, "node long, doc_id long", buckets))
-    wanted = docs.select("doc_id", "text").join(members.select("doc_id").distinct(), "doc_id", "left_semi")
+    members = written(_by_node(tree_nodes(distinct_sets), likely, "node long, doc_id long", buckets).distinct())
+    wanted = docs.select("doc_id", "text").join(small(members.select("doc_id").distinct()), "doc_id", "left_semi")
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole)):
-            sets = [(shingle_set(t, width) >> np.uint64(16)).astype("<u8") for t in batch["text"].to_pylist()]
-            packed = [s.view(np.uint8).reshape(-1, 8)[:, :6].tobytes() for s in sets]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(packed, pa.binary())], names=["doc_id", "shingles"])
+            sets = [shingle_set(t, width).view(np.uint8).reshape(-1, 8) for t in batch["text"].to_pylist()]
+            packed = pa.array([s[:, -TOKEN_BYTES:].tobytes() for s in sets], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], packed], names=["doc_id", "shingles"])
 
     def confirmed(node: pd.DataFrame) -> list:
         """Links that join members of a node which no earlier link has joined."""
-        sizes = (node["shingles"].str.len() // 6).to_numpy()
-        raw = np.frombuffer(b"".join(node["shingles"]), dtype=np.uint8).reshape(-1, 6)
+        sizes = (node["shingles"].str.len() // TOKEN_BYTES).to_numpy()
+        raw = np.frombuffer(b"".join(node["shingles"]), dtype=np.uint8).reshape(-1, TOKEN_BYTES)
         values = np.zeros((len(raw), 8), dtype=np.uint8)
-        values[:, :6] = raw
+        values[:, :TOKEN_BYTES] = raw
         names, tokens = np.unique(values.view("<u8").ravel(), return_inverse=True)
         starts = np.append(0, np.cumsum(sizes)[:-1])
         common = np.bincount(tokens)[tokens]
