@@ -11,6 +11,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from unitledger.llm.batches import written
+
 DIMENSIONS = ("source", "lang", "topic")
 STRATA = 200
 REST = "*"
@@ -88,7 +90,7 @@ def mix(docs: DataFrame, keep: float = 0.7, exponents: dict[str, float] | None =
         word_count(F.col("text")).cast("long").alias("n_words"),
     )
     named = [F.coalesce(F.col(d), F.lit("")).alias(d) for d in DIMENSIONS]
-    cells = parts.select(*named, "n_words").groupBy(*DIMENSIONS).agg(F.sum("n_words").alias("n_words"))
+    cells = written(parts.select(*named, "n_words").groupBy(*DIMENSIONS).agg(F.sum("n_words").alias("n_words")))
     largest = {
         d: {r[d] for r in cells.groupBy(d).agg(F.sum("n_words").alias("n")).orderBy(F.desc("n"), d).limit(STRATA).collect()}
         for d in DIMENSIONS

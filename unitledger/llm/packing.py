@@ -10,9 +10,11 @@ then look up their place by their number within their length.
 
 from __future__ import annotations
 
+import unicodedata
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
+from struct import pack as pack_ids
 
 import numpy as np
 import pyarrow as pa
@@ -29,42 +31,59 @@ PLACES = f"{PIECES}, sequence_id long, offset long"
 
 
 class WordCache:
-    """Token ids of space-separated words, as bytes of little-endian unsigned 32-bit ids."""
+    """Token ids of space-separated words, as bytes of little-endian unsigned 32-bit ids.
+
+    Works for byte-level tokenizers that ignore case and white space and part letters from
+    punctuation. Plain words go straight to the merges; all else goes through the tokenizer.
+    """
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        special = {t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items()}
-        self.mark, self.mark_id = next(iter(special.items()), ("", -1))
+        printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        others = [byte for byte in range(256) if byte not in printable]
+        self.letters = {byte: 256 + n for n, byte in enumerate(others)}
+        self.marks = {mark: self.encode(mark) for mark in ("", ".", ",")}
         self.ids: dict[str, bytes] = {"": b""}
 
     def encode(self, text: str) -> bytes:
+        """Ids of any text."""
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         return np.array(ids, dtype="<u4").tobytes()
 
+    def encode_word(self, word: str) -> bytes:
+        """Ids of a lower-case word of letters only."""
+        if not word.isascii():
+            word = unicodedata.normalize("NFC", word).encode().decode("latin-1").translate(self.letters)
+        ids = [token.id for token in self.tokenizer.model.tokenize(word)]
+        return pack_ids(f"<{len(ids)}I", *ids)
+
+    def split(self, text: str | None) -> list[str]:
+        """Words of a text, in lower case where that doesn't depend on their neighbours."""
+        text = (text or "").replace("\n", " ")
+        return (text if "\u03a3" in text or "\u0130" in text else text.lower()).split(" ")
+
     def learn(self, documents: list[list[str]]) -> None:
-        """Encode the words that are not known yet, many in one call, cut at a special token."""
+        """Encode the words that are not known yet."""
         if len(self.ids) > CACHED_WORDS:
             self.ids = {"": b""}
-        new = [w for w in set().union(*documents).difference(self.ids)]
-        plain = [w for w in new if self.mark and "<" not in w]
-        for at in range(0, len(plain), 10_000):
-            some = plain[at : at + 10_000]
-            ids = np.frombuffer(self.encode(self.mark.join(some)), dtype="<u4")
-            cuts = np.flatnonzero(ids == self.mark_id)
-            ends = np.append(cuts, len(ids)) * 4
-            starts = np.append(0, cuts + 1) * 4
-            data = ids.tobytes()
-            self.ids.update(zip(some, (data[a:b] for a, b in zip(starts.tolist(), ends.tolist()))))
-        for word in set(new).difference(plain):
-            self.ids[word] = self.encode(word)
+        ids = self.ids
+        for word in set().union(*documents).difference(ids):
+            mark = word[-1] if word[-1] in ".," else ""
+            stem = word[:-1] if mark else word
+            if stem.isalpha() and stem.islower():
+                if stem not in ids:
+                    ids[stem] = self.encode_word(stem)
+                ids[word] = ids[stem] + self.marks[mark]
+            else:
+                ids[word] = self.encode(word)
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end_id: int = 1) -> DataFrame:
     """Tokenise whole texts, end each with `end_id` and cut those longer than `capacity`.
 
-    The tokenizer must never join characters across white space. Null and empty texts give
+    The tokenizer must suit WordCache. Null and empty texts give
     one piece that holds only the end token. Repeated rows give repeated pieces.
     """
     spark = docs.sparkSession
@@ -75,7 +94,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = WordCache(tokenizer.value)
         for batch in (part for whole in batches for part in slices(whole)):
-            texts = [(t or "").replace("\n", " ").split(" ") for t in batch["text"].to_pylist()]
+            texts = [words.split(t) for t in batch["text"].to_pylist()]
             words.learn(texts)
             rows = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), texts):
