@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from unitledger.llm import language, mixing, near_duplicates, packing, pseudonyms
+from unitledger.llm import fingerprints, language, mixing, near_duplicates, neighbours, packing, pseudonyms, repeats, secrets, sharding
 
 KEY_SETTING = "spark.unitledger.pseudonym.key"
 TOKENIZER = "word_bpe_49k.json"
@@ -58,3 +58,82 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's tokens packed into sequences of 4,096 tokens."""
     return packing.pack(packing.token_pieces(documents(spark, folder), tokenizer_path()))
+
+
+def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: counts by kind, their places and a digest of the plain ones."""
+    found = secrets.find_secrets(documents(spark, folder))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def counted(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    plain = F.filter("spans", lambda s: s["kind"] != "novel")
+    return found.select(
+        "doc_id",
+        counted("assign"),
+        counted("access"),
+        counted("hex"),
+        F.sha2(listed(plain).cast("binary"), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document in one of eight shards of nearly equal bytes."""
+    text = F.coalesce(F.col("text"), F.lit(""))
+    dimensions = {
+        "size": F.log2(F.octet_length(text) + 1),
+        "bytes_per_character": F.octet_length(text) / F.greatest(F.length(text), F.lit(1)),
+    }
+    placed = sharding.kd_shards(documents(spark, folder), dimensions, shards=8)
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and of the same text with its last quarter replaced.
+
+    The replacement is the start of the next document, which shows how far a fingerprint
+    moves with an edit and how far apart unrelated documents are.
+    """
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    length = F.length("text")
+    edited = F.concat(F.expr("left(text, char_length(text) - char_length(text) div 4)"), F.expr("left(next_text, int(char_length(text) div 4))"))
+    texts = fingerprints.with_next(documents(spark, folder), parts).withColumn("edited", edited)
+    signed = texts.select(
+        "doc_id",
+        length.cast("long").alias("n_chars"),
+        F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
+        *[fingerprints.spot_signatures(F.col(c)).alias(c) for c in ("text", "edited", "next_text")],
+    )
+    return signed.select(
+        "doc_id",
+        "n_chars",
+        "edited_sha256",
+        fingerprints.fingerprint(F.col("text")).alias("fingerprint"),
+        fingerprints.fingerprint(F.col("edited")).alias("edited_fingerprint"),
+        fingerprints.likeness(F.col("text"), F.col("edited")).alias("near_edited"),
+        fingerprints.likeness(F.col("text"), F.col("next_text")).alias("near_next"),
+    )
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest other embeddings of every hundredth one."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet").select("vec_id", F.col("embedding").alias("vector"))
+    return neighbours.nearest_neighbours(vectors, queries="vec_id % 100 = 0")
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document keeps once passages of 50 bytes from earlier documents are removed."""
+    sizes = F.transform("removed", lambda s: s["end"] - s["start"])
+    return repeats.without_repeats(documents(spark, folder)).select(
+        "doc_id",
+        "n_bytes",
+        F.aggregate(sizes, F.lit(0).cast("long"), lambda total, size: total + size).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )

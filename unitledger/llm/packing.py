@@ -19,13 +19,10 @@ from struct import pack as pack_ids
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
-from unitledger.llm.batches import slices, written
+from unitledger.llm.batches import numbered, slices, written
 
 CACHED_WORDS = 400_000
-SALTS = 64
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PLACES = f"{PIECES}, sequence_id long, offset long"
 
@@ -160,24 +157,6 @@ def packing_plan(histogram: dict[int, int], capacity: int) -> np.ndarray:
     return np.array(sorted(rows), dtype=np.int64).reshape(-1, 5)
 
 
-def _numbered(pieces: DataFrame) -> DataFrame:
-    """Number the pieces of each length from 0; salts keep a frequent length off a single task."""
-    salted = pieces.withColumn("salt", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(SALTS)).cast("int"))
-    before = Window.partitionBy("length").orderBy("salt").rowsBetween(Window.unboundedPreceding, -1)
-    firsts = (
-        salted.groupBy("length", "salt")
-        .agg(F.count("*").alias("number"))
-        .select("length", "salt", F.coalesce(F.sum("number").over(before), F.lit(0)).alias("first"))
-    )
-    within = Window.partitionBy("length", "salt").orderBy("doc_id", "piece")
-    return (
-        salted.withColumn("nth", F.row_number().over(within) - 1)
-        .join(firsts, ["length", "salt"])
-        .withColumn("nth", F.col("nth") + F.col("first"))
-        .drop("salt", "first")
-    )
-
-
 def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     """Give each piece a sequence and an offset; no sequence exceeds `capacity` tokens.
 
@@ -200,4 +179,4 @@ def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
             yield pa.RecordBatch.from_arrays(columns, names=[c.split()[0] for c in PLACES.split(", ")])
 
     columns = ["doc_id", "piece", "start", "length", "ids_crc32", "nth"]
-    return _numbered(pieces).withColumn("nth", F.col("nth").cast("long")).select(columns).mapInArrow(place, PLACES)
+    return numbered(pieces, "length", ["doc_id", "piece"], "nth").select(columns).mapInArrow(place, PLACES)
