@@ -15,6 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -62,28 +63,43 @@ def string_runs(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tu
 
 
 def _shared_pieces(docs: DataFrame) -> bytes:
-    """A bitmap of the piece hashes that occur in more than one document."""
+    """A bitmap of the piece hashes that occur in more than one document.
+
+    A document lies in one batch, so a hash is shared if two batches have it; one that two
+    documents of a batch have is sent twice. Each range of hashes gives its part of the bitmap.
+    """
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = min(1 << FILTER_BITS - 3, 1 << (4 * partitions).bit_length())
+    width = (1 << 32) // ranges
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in slices(whole, most=SLICE)):
-            keys, owner, _, _ = string_runs(*_joined(batch))
-            ids = batch["doc_id"].to_numpy()[owner]
-            order = np.argsort(keys, kind="stable")
-            keys, ids = keys[order] >> np.uint32(32 - FILTER_BITS), ids[order]
-            cuts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.empty(0, np.int64)
-            ends = [f.reduceat(ids, cuts) if len(cuts) else ids for f in (np.minimum, np.maximum)]
-            columns = [keys[cuts].astype(np.int32), *ends]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["piece", "least", "most"])
-
-    found = docs.mapInArrow(pieces, "piece int, least long, most long")
-    shared = found.groupBy("piece").agg(F.min("least").alias("least"), F.max("most").alias("most")).where("least < most")
-    place = F.col("piece").cast("long") + 1
-    rows = shared.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")
-    )
+        pack = zstandard.ZstdCompressor(level=1).compress
+        for whole in batches:
+            found = [string_runs(*_joined(batch))[:2] for batch in slices(whole, most=SLICE)]
+            once = [np.unique(keys.astype(np.uint64) << np.uint64(32) | owner.astype(np.uint64)) for keys, owner in found]
+            keys = np.sort(np.concatenate([o >> np.uint64(32) for o in once] or [np.empty(0, np.uint64)]))
+            keys = keys[np.append([True, True], keys[2:] != keys[:-2])[: len(keys)]]
+            cuts = np.searchsorted(keys, np.arange(ranges + 1, dtype=np.uint64) * np.uint64(width))
+            rows = [
+                (n, pack(np.diff(keys[a:b], prepend=np.uint64(0)).astype(np.uint32).tobytes()))
+                for n, (a, b) in enumerate(zip(cuts[:-1], cuts[1:]))
+                if a < b
+            ]
+            columns = [pa.array([n for n, _ in rows], pa.int64()), pa.array([k for _, k in rows], pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=["range", "pieces"])
+
+    def shared(rows: pd.DataFrame) -> pd.DataFrame:
+        unpack, number = zstandard.ZstdDecompressor().decompress, int(rows["range"].iloc[0])
+        keys = np.sort(np.concatenate([np.cumsum(np.frombuffer(unpack(p), np.uint32), dtype=np.uint64) for p in rows["pieces"]]))
+        twice = keys[1:][keys[1:] == keys[:-1]] - np.uint64(number * width)
+        bits = np.zeros(width >> 32 - FILTER_BITS, dtype=bool)
+        bits[twice >> np.uint64(32 - FILTER_BITS)] = True
+        return pd.DataFrame({"range": [number], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
+
+    found = docs.mapInArrow(pieces, "range long, pieces binary").groupBy("range").applyInPandas(shared, "range long, bits binary")
     bitmap = bytearray((1 << FILTER_BITS) // 8)
-    for row in rows.toLocalIterator():
-        at = (row["bucket"] - 1) * len(row["bits"])
+    for row in found.toLocalIterator():
+        at = row["range"] * len(row["bits"])
         bitmap[at : at + len(row["bits"])] = row["bits"]
     return bytes(bitmap)
 
@@ -91,7 +107,8 @@ def _shared_pieces(docs: DataFrame) -> bytes:
 def _earlier(runs: pd.DataFrame) -> pd.DataFrame:
     """Byte ranges of strings that also start in a document with a smaller id."""
     ids, starts, counts = (np.frombuffer(b"".join(runs[c]), dtype=np.int64) for c in ("ids", "starts", "counts"))
-    data = np.frombuffer(b"".join(runs["data"]), dtype=np.uint8)
+    unpack = zstandard.ZstdDecompressor().decompress
+    data = np.frombuffer(b"".join(map(unpack, runs["data"])), dtype=np.uint8)
     sizes = counts + WIDTH - 1
     first = np.cumsum(sizes) - sizes
     powers = np.full(len(data) + 1, FACTOR)
@@ -136,6 +153,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bitmap = np.frombuffer(shared.value, dtype=np.uint8)
+        pack = zstandard.ZstdCompressor(level=1).compress
         for batch in (part for whole in batches for part in slices(whole, most=SLICE)):
             data, starts, lengths = _joined(batch)
             keys, owner, first, counts = string_runs(data, starts, lengths)
@@ -150,7 +168,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
                 own = order[a:b]
                 strings = b"".join(text[s : s + n + WIDTH - 1] for s, n in zip(first[own].tolist(), counts[own].tolist()))
                 places = (ids[owner[own]], first[own] - starts[owner[own]], counts[own])
-                rows.append((int(bucket[own[0]]), *[p.tobytes() for p in places], strings))
+                rows.append((int(bucket[own[0]]), *[p.tobytes() for p in places], pack(strings)))
             names = ["bucket", "ids", "starts", "counts", "data"]
             kinds = [pa.int64(), *[pa.binary()] * 4]
             yield pa.RecordBatch.from_arrays([pa.array([r[n] for r in rows], kind) for n, kind in enumerate(kinds)], names=names)
@@ -159,12 +177,19 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     ranges = runs.groupBy("bucket").applyInPandas(_earlier, "doc_id long, start long, end long")
     ranges = ranges.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("ranges"))
 
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pack = zstandard.ZstdCompressor(level=1).compress
+        for batch in (part for whole in batches for part in slices(whole, most=SLICE)):
+            texts = [pack((t or "").encode("utf-8", "surrogatepass")) for t in batch["text"].to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(texts, pa.binary())], names=["doc_id", "text"])
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpack = zstandard.ZstdDecompressor().decompress
         kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
         for batch in (part for whole in batches for part in slices(whole, most=SLICE)):
             sizes, removed, kept = [], [], []
             for text, found in zip(batch["text"].to_pylist(), batch["ranges"].to_pylist()):
-                data, spans = (text or "").encode("utf-8", "surrogatepass"), []
+                data, spans = unpack(text), []
                 for span in found or []:
                     if spans and span["start"] <= spans[-1]["end"]:
                         spans[-1]["end"] = max(spans[-1]["end"], span["end"])
@@ -178,4 +203,5 @@ def without_repeats(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_bytes", "removed", "kept"])
 
     schema = "doc_id long, n_bytes long, removed array<struct<start:long,end:long>>, kept binary"
-    return docs.join(ranges, "doc_id", "left").mapInArrow(cut, schema)
+    texts = docs.mapInArrow(packed, "doc_id long, text binary")
+    return texts.join(ranges, "doc_id", "left").mapInArrow(cut, schema)
