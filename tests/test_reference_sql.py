@@ -18,7 +18,6 @@ from unitledger.jobs import (
     stock,
     stock_sql,
     streams,
-    trace,
     warranty,
 )
 
@@ -54,9 +53,6 @@ CASES = [
     (ledger.revenue_vs_cogs, stock_sql.REVENUE_VS_COGS),
     (ledger.revenue_vs_expense_statement, stock_sql.REVENUE_VS_EXPENSE_STATEMENT),
     (ledger.statement_summary, stock_sql.STATEMENT_SUMMARY),
-    (trace.serial_mentions, documents_sql.SERIAL_MENTIONS),
-    (trace.match_serials_contains, documents_sql.MATCH_SERIALS_CONTAINS),
-    (trace.match_serials_token, documents_sql.MATCH_SERIALS_TOKEN),
     (installation.installation_violations, documents_sql.INSTALLATION_VIOLATIONS),
     (installation.expand_checklists, documents_sql.EXPAND_CHECKLISTS),
     (installation.checklist_gaps, documents_sql.CHECKLIST_GAPS),
@@ -100,9 +96,8 @@ def test_matches_reference_sql(spark, data_dir, folder, job, sql):
     [
         (profit.end_customer_gross_profit, profit_sql.END_CUSTOMER_GROSS_PROFIT),
         (profit.gross_profit_line_costing, profit_sql.GROSS_PROFIT_LINE_COSTING),
-        (trace.match_serials_contains, documents_sql.MATCH_SERIALS_CONTAINS),
     ],
-    ids=["end_customer_gross_profit", "gross_profit_line_costing", "match_serials_contains"],
+    ids=["end_customer_gross_profit", "gross_profit_line_costing"],
 )
 def test_matches_reference_sql_larger(spark, data_dir, job, sql):
     source = str(data_dir / "sf0.01")

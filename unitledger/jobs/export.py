@@ -56,6 +56,14 @@ STOCK_TO = dt.date(2024, 6, 30)
 FOCUS_INCOME_ACCOUNT = "Sales - FCL"
 FOCUS_EXPENSE_ACCOUNT = "Cost of Goods Sold - FCL"
 
+# Currency of all amounts, and the one that ledger entries are also presented in.
+COMPANY_CURRENCY = "USD"
+PRESENTATION_CURRENCY = "EUR"
+
+# Unit and attributes that stock balances are also shown by.
+ALTERNATE_UOM = "Box"
+VARIANT_ATTRIBUTES = ("Voltage", "Colour", "Mounting")
+
 # The item whose stock timeline is tracked entry by entry.
 HOT_ITEM = "ACU-HOT-1"
 

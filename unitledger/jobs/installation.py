@@ -27,6 +27,13 @@ def bind_installations(spark: SparkSession, source: str) -> DataFrame:
     return apply_changes(t.serial_no, updates_from(changes, "name", ins.BINDING_FIELDS))
 
 
+def refused_installation_bindings(spark: SparkSession, source: str) -> DataFrame:
+    """Submitted notes that can't be bound to their serial, with the reason."""
+    t = tables(spark, source)
+    _, refused = ins.bind_installations(t.installation_note, t.serial_no)
+    return refused
+
+
 def unbind_installations(spark: SparkSession, source: str) -> DataFrame:
     """Serial snapshot after clearing the bindings of cancelled one-line notes."""
     t = tables(spark, source)
@@ -78,7 +85,7 @@ def prune_invoice_installations(spark: SparkSession, source: str) -> DataFrame:
     lines = t.sales_invoice_item
     details = lines.select(
         F.col("parent").alias("invoice"), "idx", F.posexplode(serial_tokens("serial_no")).alias("pos", "ac_serial_no")
-    ).select("invoice", (F.col("idx") * 1000 + F.col("pos")).alias("idx"), "ac_serial_no")
+    ).select("invoice", F.struct("idx", "pos").alias("place"), "ac_serial_no")
     return ins.prune_invoice_installations(lines, details, t.sales_invoice, _EXEMPT)
 
 

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from unitledger.jobs.export import (
+    COMPANY_CURRENCY,
     FISCAL_YEAR_END,
     FISCAL_YEAR_START,
     FOCUS_EXPENSE_ACCOUNT,
     FOCUS_INCOME_ACCOUNT,
+    PRESENTATION_CURRENCY,
     tables,
 )
 from unitledger.plans import ledger as lg
@@ -50,3 +52,10 @@ def revenue_vs_expense_statement(spark: SparkSession, source: str) -> DataFrame:
 def statement_summary(spark: SparkSession, source: str) -> DataFrame:
     """Income, expense and net of the whole year."""
     return lg.statement_summary(revenue_vs_expense_statement(spark, source))
+
+
+def present_in_currency(spark: SparkSession, source: str) -> DataFrame:
+    """Every ledger entry presented in another currency at the latest rate by year end."""
+    t = tables(spark, source)
+    entries = t.gl_entry.dropDuplicates(["name"])
+    return lg.present_in_currency(entries, t.currency_exchange, PRESENTATION_CURRENCY, FISCAL_YEAR_END, COMPANY_CURRENCY)

@@ -113,7 +113,8 @@ p4 AS (
    AND u.voucher_detail_no = p3.lv_detail AND u.item_code = p3.probe_item AND u.warehouse = p3.probe_wh
 ),
 p5 AS (
-  SELECT line, step, is_bundle,
+  SELECT line, is_bundle,
+    CASE WHEN step = 'order_delivery' AND coalesce(order_cost, 0) = 0 THEN 'valuation' ELSE step END AS step,
     CASE
       WHEN step = 'purchase' THEN CAST(qty AS DOUBLE) * prate
       WHEN step IN ('ledger_line', 'ledger_delivery') THEN

@@ -41,7 +41,8 @@ def claim_invoices(spark: SparkSession, source: str) -> DataFrame:
 
 def warranty_part_deliveries(spark: SparkSession, source: str) -> DataFrame:
     """Draft delivery lines of free parts for covered warranty repairs."""
-    return sv.warranty_part_deliveries(tables(spark, source).service_doc, SETTINGS)
+    t = tables(spark, source)
+    return sv.warranty_part_deliveries(t.service_doc, t.party, SETTINGS)
 
 
 def paid_service_totals(spark: SparkSession, source: str) -> DataFrame:

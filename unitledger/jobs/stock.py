@@ -3,8 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from unitledger.jobs.export import AS_OF, FISCAL_YEAR_END, FISCAL_YEAR_START, HOT_ITEM, STOCK_FROM, STOCK_TO, tables
+from unitledger.jobs.export import (
+    ALTERNATE_UOM,
+    AS_OF,
+    FISCAL_YEAR_END,
+    FISCAL_YEAR_START,
+    HOT_ITEM,
+    STOCK_FROM,
+    STOCK_TO,
+    VARIANT_ATTRIBUTES,
+    tables,
+)
 from unitledger.plans import stock as st
 
 
@@ -42,3 +53,18 @@ def hot_item_stock_timeline(spark: SparkSession, source: str) -> DataFrame:
     """Running quantity and value after every ledger entry of the busiest item."""
     t = tables(spark, source)
     return st.stock_timeline(t.stock_ledger_entry, HOT_ITEM)
+
+
+def stock_in_uom(spark: SparkSession, source: str) -> DataFrame:
+    """Half-year stock balances with quantities also expressed in boxes."""
+    t = tables(spark, source)
+    conversions = t.item_detail.select("item_code", F.inline("uoms"))
+    return st.stock_in_uom(st.stock_balance(t.stock_ledger_entry, STOCK_FROM, STOCK_TO), conversions, ALTERNATE_UOM)
+
+
+def stock_variant_attributes(spark: SparkSession, source: str) -> DataFrame:
+    """Half-year stock balances with one column per variant attribute."""
+    t = tables(spark, source)
+    attributes = t.item_detail.select("item_code", F.inline("attributes"))
+    balances = st.stock_balance(t.stock_ledger_entry, STOCK_FROM, STOCK_TO)
+    return st.stock_variant_attributes(balances, attributes, list(VARIANT_ATTRIBUTES))

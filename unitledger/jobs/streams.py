@@ -62,7 +62,7 @@ def _draft_vouchers(docs: DataFrame, t) -> DataFrame:
     """Every draft voucher line the service documents in ``docs`` give rise to."""
     parts = {
         "claim_invoice": sv.claim_invoices(docs, t.party, t.item, SETTINGS),
-        "warranty_part_delivery": sv.warranty_part_deliveries(docs, SETTINGS),
+        "warranty_part_delivery": sv.warranty_part_deliveries(docs, t.party, SETTINGS),
         "paid_service_delivery": sv.paid_service_deliveries(docs, t.party, t.item, SETTINGS),
         "campaign_invoice": cp.campaign_invoices(docs, t.party),
         "campaign_material_issue": cp.campaign_material_issues(docs, t.item, SETTINGS),

@@ -44,6 +44,14 @@ def grant_warranties(spark: SparkSession, source: str) -> DataFrame:
     return apply_changes(t.serial_no, updates_from(changes, "name", wt.WARRANTY_FIELDS))
 
 
+def refused_warranty_deliveries(spark: SparkSession, source: str) -> DataFrame:
+    """Deliveries whose warranty plan can't be granted, with the serial and the reason."""
+    t = tables(spark, source)
+    events, several = wt.warranty_events(t.delivery_note, t.item)
+    _, refused = wt.grant_warranties(t.serial_no, events)
+    return several.unionByName(refused)
+
+
 def revoke_warranties(spark: SparkSession, source: str) -> DataFrame:
     """Serial snapshot after clearing warranties revoked by returns and cancellations."""
     t = tables(spark, source)

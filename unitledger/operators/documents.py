@@ -147,7 +147,8 @@ def assign_names(
     The number is the document's position in ``order`` within its prefix plus
     the prefix's counter (``counters``: ``prefix``, ``current``). Positions come
     from a day-bucketed running count, so one busy prefix is numbered in
-    parallel. Digits are zero-padded to the number of ``#`` in the pattern.
+    parallel. Digits are zero-padded to the number of ``#`` in the pattern;
+    longer numbers are kept whole.
     """
     width = pattern.count("#")
     d = docs.withColumns({"_prefix": series_prefix(pattern, F.col(date)), "_day": F.to_date(F.col(date)), "_one": F.lit(1)})
@@ -159,7 +160,8 @@ def assign_names(
     else:
         numbered = numbered.withColumn("_base", F.lit(0))
     number = F.col("_pos") + F.coalesce(F.col("_base"), F.lit(0))
-    return numbered.withColumn(out, F.concat(F.col("_prefix"), F.lpad(number.cast("string"), width, "0"))).drop(
+    digits = number.cast("string")
+    return numbered.withColumn(out, F.concat(F.col("_prefix"), F.lpad(digits, F.greatest(F.lit(width), F.length(digits)), "0"))).drop(
         "_prefix", "_day", "_one", "_pos", "_base"
     )
 

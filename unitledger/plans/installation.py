@@ -97,33 +97,38 @@ def _single_serial_notes(notes: DataFrame, docstatus: int) -> DataFrame:
         "end_customer_name_cf",
         "creation",
         "modified",
+        F.col("items")[0]["idx"].alias("idx"),
         F.posexplode(serial_tokens(F.col("items")[0]["serial_no"])).alias("pos", "serial"),
         F.size(serial_tokens(F.col("items")[0]["serial_no"])).alias("n_serials"),
     )
 
 
 def bind_installations(notes: DataFrame, serials: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Binding changes and rejections from submitted one-line notes with a heater serial.
+    """Binding changes and refusals from submitted one-line notes with a heater serial.
 
     A note with exactly one serial on its line writes the heater serial, end
-    customer and its own name onto that serial. The serial must have neither a
-    heater nor a note yet; when several notes claim one free serial the earliest
-    (creation, name) wins. Returns ``(changes, violations)``; ``changes`` has
+    customer and its own name onto that serial. A serial that already stores this
+    note is bound again to the same values. Refused are notes with several serials,
+    an unknown serial, or one that stores another note or a heater without a note;
+    when several notes claim one free serial the earliest (creation, name) wins. Returns ``(changes, violations)``; ``changes`` has
     ``name`` (the serial) and the four binding fields.
     """
-    cand = _single_serial_notes(notes, 1).where(is_set("heater_serial_no_cf") & (F.col("n_serials") == 1))
+    cand = _single_serial_notes(notes, 1).where(is_set("heater_serial_no_cf") & (F.col("pos") == 0))
     current = serials.select(
         F.col("name").alias("serial"),
+        F.lit(True).alias("known"),
         F.col("heater_serial_no_cf").alias("cur_heater"),
         F.col("installation__note_cf").alias("cur_note"),
     )
     j = cand.join(current, "serial", "left")
-    w = Window.partitionBy("serial").orderBy("creation", "note")
-    j = j.withColumn("rank", F.row_number().over(w))
-    j = j.withColumn(
+    own = F.coalesce(F.col("cur_note") == F.col("note"), F.lit(False))
+    free = F.col("known") & (F.col("n_serials") == 1) & ~is_set("cur_note") & ~is_set("cur_heater")
+    first = j.where(free).groupBy("serial").agg(F.min(F.struct("creation", "note"))["note"].alias("first_note"))
+    j = j.join(first, "serial", "left").withColumn(
         "reason",
-        F.when(is_set("cur_heater") | is_set("cur_note"), F.lit("serial_already_bound"))
-        .when(F.col("rank") > 1, F.lit("serial_claimed_earlier")),
+        F.when(F.col("n_serials") > 1, F.lit("several_serials"))
+        .when(F.col("known").isNull(), F.lit("unknown_serial"))
+        .when(~own & ~F.coalesce(F.col("first_note") == F.col("note"), F.lit(False)), F.lit("existing_value")),
     )
     changes = j.where(F.col("reason").isNull()).select(
         F.col("serial").alias("name"),
@@ -134,7 +139,8 @@ def bind_installations(notes: DataFrame, serials: DataFrame) -> tuple[DataFrame,
     )
     rejected = violations(
         j.where(F.col("reason").isNotNull()).select(
-            F.col("note").alias("name"), F.lit(1).alias("idx"), F.col("reason").alias("rule"), F.col("serial").alias("detail")
+            F.col("note").alias("name"), "idx", F.col("reason").alias("rule"),
+            F.when(F.col("reason") == "several_serials", "").otherwise(F.col("serial")).alias("detail"),
         ),
         NOTE,
     )
@@ -308,8 +314,8 @@ def prune_invoice_installations(
     A detail stays when its serial is on one of the invoice's lines that has a
     delivery note. When the invoice has such serials, the others are removed;
     when none of its details match, all are removed. Invoices of exempt
-    customers keep their details untouched. ``details`` has ``invoice``, ``idx``
-    and ``ac_serial_no``.
+    customers keep all their details. ``details`` has ``invoice``,
+    ``ac_serial_no`` and ``place``, any sortable value that orders them.
     """
     delivered = invoice_lines.where(is_set("delivery_note")).select(
         F.col("parent").alias("invoice"), F.explode(serial_tokens("serial_no")).alias("ac_serial_no")
@@ -318,9 +324,9 @@ def prune_invoice_installations(
     d = details.join(inv, "invoice", "left")
     is_exempt = F.coalesce(F.col("customer").isin(list(exempt)), F.lit(False)) if exempt else F.lit(False)
     kept = d.where(~is_exempt).join(delivered, ["invoice", "ac_serial_no"], "left_semi")
-    w = Window.partitionBy("invoice").orderBy("idx")
-    kept = kept.withColumn("idx", F.row_number().over(w).cast("int"))
-    return kept.unionByName(d.where(is_exempt)).drop("customer")
+    w = Window.partitionBy("invoice").orderBy("place")
+    left = kept.unionByName(d.where(is_exempt))
+    return left.select("invoice", "ac_serial_no", F.row_number().over(w).cast("int").alias("idx"))
 
 
 def installation_lead_time(notes: DataFrame, deliveries: DataFrame) -> DataFrame:

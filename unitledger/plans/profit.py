@@ -496,9 +496,13 @@ def line_cost(
             "lv_type": F.when(step == "ledger_line", F.when(from_dn, F.lit(DELIVERY_NOTE)).otherwise(
                 F.lit(SALES_INVOICE)
             )).when(step == "ledger_delivery", F.lit(DELIVERY_NOTE)),
+            # Lines without a lookup get a key of their own: it matches nothing, as the
+            # voucher type is NULL, and keeps them from meeting in one task.
             "lv_no": F.when(step == "ledger_line", F.when(from_dn, F.col("delivery_note")).otherwise(
                 F.col("invoice")
-            )).when(step == "ledger_delivery", F.col("link_dn")),
+            )).when(step == "ledger_delivery", F.col("link_dn")).otherwise(F.col("line")),
+            "order_no": F.when(step == "order_delivery", F.col("sales_order")),
+            "order_detail": F.when(step == "order_delivery", F.col("so_detail")).otherwise(F.col("line")),
             "lv_detail": F.when(step == "ledger_line", F.col("item_row")).when(
                 step == "ledger_delivery", F.col("link_dn_detail")
             ),
@@ -515,14 +519,18 @@ def line_cost(
         "abs_qty",
     )
     order = lookups.order_cost.select(
-        "sales_order", "so_detail", F.col("item_code").alias("probe_item"), F.col("cost").alias("order_cost")
+        F.col("sales_order").alias("order_no"), F.col("so_detail").alias("order_detail"),
+        F.col("item_code").alias("probe_item"), F.col("cost").alias("order_cost"),
     )
     rate = lookups.purchase_rate.select(F.col("item_code").alias("probe_item"), F.col("rate").alias("purchase_rate"))
     p = (
         p.join(unit, ["lv_type", "lv_no", "lv_detail", "probe_item", "probe_warehouse"], "left")
-        .join(order, ["sales_order", "so_detail", "probe_item"], "left")
+        .join(order, ["order_no", "order_detail", "probe_item"], "left")
         .join(rate, "probe_item", "left")
     )
+    # An order without delivered cost leaves the line to the valuation rate.
+    uncosted = (F.col("step") == "order_delivery") & ~F.coalesce(F.col("order_cost") != 0, F.lit(False))
+    p = p.withColumn("step", F.when(uncosted, F.lit("valuation")).otherwise(F.col("step")))
     qty = F.col("probe_qty")
     fallback = qty * F.coalesce(F.col("valuation_rate"), F.lit(0))
     ledger_amount = (
@@ -533,7 +541,7 @@ def line_cost(
     amount = (
         F.when(F.col("step") == "purchase", qty * F.coalesce(F.col("purchase_rate"), F.lit(0)))
         .when(F.col("step").isin("ledger_line", "ledger_delivery"), ledger_amount)
-        .when((F.col("step") == "order_delivery") & F.coalesce(F.col("order_cost") != 0, F.lit(False)), F.col("order_cost"))
+        .when(F.col("step") == "order_delivery", F.col("order_cost"))
         .otherwise(fallback)
     )
     # A bundle line whose row packed nothing has a probe without a part: no amount.
@@ -840,26 +848,29 @@ def bundle_components(
 
     Component qty is the line qty times the recipe qty. Revenue is the delivery's
     packed rate x qty when the line's delivery packed the component, else 0.
-    The component is costed by the waterfall with only the delivery link,
-    project and cost centre inherited from the line.
+    The component is costed by the waterfall with the delivery line, project and
+    cost centre inherited from the bundle's line; ``idx`` is that line's, and
+    ``component_idx`` orders its components.
     """
     recipe = items.select(F.col("item_code").alias("bundle"), F.inline("bundle_items")).select(
         "bundle", F.col("idx").alias("component_idx"), F.col("item_code").alias("component"), F.col("qty").alias("recipe_qty")
     )
     lines = margins.select(
         "line", "invoice", "idx", "posting_date", "posting_time", "project", "cost_center", "delivery_note",
-        "end_customer_cf", "customer", "warehouse", F.col("item_code").alias("bundle"), F.col("qty").alias("line_qty"),
+        "dn_detail", "end_customer_cf", "customer", "warehouse", F.col("item_code").alias("bundle"), F.col("qty").alias("line_qty"),
     )
     comp = lines.join(recipe, "bundle")
     dn_packed = lookups.packed.where(F.col("voucher_type") == DELIVERY_NOTE).groupBy(
-        F.col("voucher_no").alias("delivery_note"), F.col("packed_item").alias("component")
+        F.col("voucher_no").alias("delivery_note"), F.col("parent_detail_docname").alias("dn_detail"),
+        F.col("packed_item").alias("component"),
     ).agg(F.max_by(F.struct("packed_rate", "packed_warehouse"), F.col("packed_name")).alias("pk"))
-    comp = comp.join(dn_packed, ["delivery_note", "component"], "left")
+    comp = comp.join(dn_packed, ["delivery_note", "dn_detail", "component"], "left")
     qty = F.col("line_qty") * F.col("recipe_qty")
     facts = comp.select(
         F.concat_ws("#", "line", F.col("component_idx").cast("string")).alias("line"),
         "invoice",
-        (F.col("idx") * 1000 + F.col("component_idx")).alias("idx"),
+        "idx",
+        "component_idx",
         F.col("line").alias("parent_line"),
         F.col("component").alias("item_code"),
         F.coalesce(F.col("pk.packed_warehouse"), F.col("warehouse")).alias("warehouse"),
@@ -872,7 +883,7 @@ def bundle_components(
         "project",
         "cost_center",
         "delivery_note",
-        F.lit(None).cast("string").alias("dn_detail"),
+        "dn_detail",
         F.lit(None).cast("string").alias("sales_order"),
         F.lit(None).cast("string").alias("so_detail"),
         F.lit(False).alias("update_stock"),
@@ -915,20 +926,20 @@ def profit_invoice_tree(
     head_rows = heads.select(
         "invoice", F.lit(0).alias("indent"), F.lit(None).cast("string").alias("line"),
         F.lit(None).cast("string").alias("item_code"), "posting_date", "posting_time", "customer",
-        F.lit(0).alias("_idx"), *[hcols[m].alias(m) for m in MEASURES],
+        F.lit(0).alias("_idx"), F.lit(0).alias("_part"), *[hcols[m].alias(m) for m in MEASURES],
     )
     net = net_returns(margins, invoices, lines, currency_precision, float_precision)
     net = net.where((F.col("qty") != 0) | (F.col("base_amount") != 0))
     line_rows = net.select(
         "invoice", F.lit(1).alias("indent"), "line", "item_code", "posting_date", "posting_time", "customer",
-        (F.col("idx") * 1000).alias("_idx"), *MEASURES,
+        F.col("idx").alias("_idx"), F.lit(0).alias("_part"), *MEASURES,
     )
     comps = bundle_components(margins, items, deliveries, lookups, currency_precision, float_precision)
     comp_rows = comps.select(
         "invoice", F.lit(2).alias("indent"), "line", "item_code", "posting_date", "posting_time", "customer",
-        F.col("idx").alias("_idx"), *MEASURES,
+        F.col("idx").alias("_idx"), F.col("component_idx").alias("_part"), *MEASURES,
     )
     tree = head_rows.unionByName(line_rows).unionByName(comp_rows)
     return tree.orderBy(
-        F.col("posting_date").desc(), F.col("posting_time").desc(), F.col("invoice").desc(), "_idx", "indent"
-    ).drop("_idx")
+        F.col("posting_date").desc(), F.col("posting_time").desc(), F.col("invoice").desc(), "_idx", "indent", "_part"
+    ).drop("_idx", "_part")

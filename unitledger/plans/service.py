@@ -178,6 +178,16 @@ def _voucher_header(docs: DataFrame) -> list[Column]:
     ]
 
 
+def billable_records(docs: DataFrame, parties: DataFrame) -> DataFrame:
+    """Submitted service records that may lead to vouchers, with their supplier's hourly ``rate``.
+
+    A record without a completion time or whose supplier has no hourly rate is refused
+    at submission, so nothing is made from it.
+    """
+    submitted = of_type(docs, SERVICE_RECORD).where((F.col("docstatus") == 1) & F.col("completion_date_time").isNotNull())
+    return submitted.join(supplier_rates(parties).where(F.col("rate") != 0), "service_by_supplier")
+
+
 def claim_invoices(docs: DataFrame, parties: DataFrame, items: DataFrame, cfg: Settings) -> DataFrame:
     """Draft purchase invoices repaying suppliers for covered warranty work.
 
@@ -187,7 +197,7 @@ def claim_invoices(docs: DataFrame, parties: DataFrame, items: DataFrame, cfg: S
     supplier's hourly rate. A record with neither gets no invoice; a covered
     part without buy-back price holds the whole invoice back. One row per line.
     """
-    sr = of_type(docs, SERVICE_RECORD).where(F.col("docstatus") == 1)
+    sr = billable_records(docs, parties)
     prices = item_prices(items).where(F.col("price_list") == cfg.parts_buy_back_price_list).select(
         F.col("item_code").alias("item"), F.col("rate").alias("buy_back")
     )
@@ -198,7 +208,7 @@ def claim_invoices(docs: DataFrame, parties: DataFrame, items: DataFrame, cfg: S
         F.sum(F.col("buy_back") * F.col("qty")).alias("parts_rate"),
         F.max(F.col("buy_back").isNull()).alias("_unpriced"),
     )
-    head = sr.join(supplier_rates(parties), "service_by_supplier", "left").join(part_sum, "name", "left")
+    head = sr.join(part_sum, "name", "left")
     head = head.where(~F.coalesce(F.col("_unpriced"), F.lit(False)))
     common = [
         *_voucher_header(head),
@@ -228,11 +238,11 @@ def _numbered(lines: DataFrame, doc: str) -> DataFrame:
     return lines.withColumn("idx", F.row_number().over(w).cast("int")).drop("_order")
 
 
-def warranty_part_deliveries(docs: DataFrame, cfg: Settings) -> DataFrame:
+def warranty_part_deliveries(docs: DataFrame, parties: DataFrame, cfg: Settings) -> DataFrame:
     """Draft deliveries of free parts for covered warranty repairs: each part of a
     submitted service record with parts covered goes to the customer at rate 0
     on the after-sales cost account. One row per delivery line."""
-    sr = of_type(docs, SERVICE_RECORD).where((F.col("docstatus") == 1) & (F.col("parts_warranty_status") == UNDER))
+    sr = billable_records(docs, parties).where(F.col("parts_warranty_status") == UNDER)
     rows = sr.select(
         *_voucher_header(sr), "customer", F.col("end_customer").alias("end_customer_cf"), F.inline("part_lines")
     )
@@ -277,8 +287,11 @@ def paid_service_totals(docs: DataFrame, parties: DataFrame, items: DataFrame, c
 def paid_service_deliveries(docs: DataFrame, parties: DataFrame, items: DataFrame, cfg: Settings) -> DataFrame:
     """Draft deliveries billing submitted paid services to their end customer:
     parts first, then jobs with their hours as qty, priced from the customer's
-    list or the selling list. One row per delivery line."""
-    ps = of_type(docs, PAID_SERVICE).where(F.col("docstatus") == 1)
+    list or the selling list. A service without end customer or completion time
+    is refused at submission and billed to nobody. One row per delivery line."""
+    ps = of_type(docs, PAID_SERVICE).where(
+        (F.col("docstatus") == 1) & is_set("end_customer") & F.col("completion_date_time").isNotNull()
+    )
     head = _voucher_header(ps)
     parts = ps.select(*head, "end_customer", F.inline("part_lines")).select(
         "source", "posting_date", "posting_time", "end_customer", F.lit(0).alias("_kind"), F.col("idx").alias("_i"),

@@ -7,6 +7,7 @@ quantities use the day-bucketed scans of :mod:`unitledger.operators.windows`.
 
 from __future__ import annotations
 
+import calendar
 import datetime as dt
 
 from pyspark.sql import Column, DataFrame
@@ -141,7 +142,7 @@ def period_starts(year_start: dt.date, grain_months: int, count: int | None = No
     out = []
     for k in range(n):
         month = year_start.month - 1 + k * grain_months
-        out.append(dt.date(year_start.year + month // 12, month % 12 + 1, min(year_start.day, 28)))
+        out.append(dt.date(year_start.year + month // 12, month % 12 + 1, min(year_start.day, calendar.monthrange(year_start.year + month // 12, month % 12 + 1)[1])))
     return out
 
 

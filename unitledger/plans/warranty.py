@@ -127,8 +127,8 @@ def warranty_events(deliveries: DataFrame, items: DataFrame) -> tuple[DataFrame,
     )
     bad = violations(
         multi.select(
-            F.col("delivery_note").alias("name"), F.lit(0).alias("idx"), F.lit("several_warranty_items").alias("rule"),
-            F.col("n_plans").cast("string").alias("detail"),
+            F.col("delivery_note").alias("name"), F.lit(0).alias("idx"), F.lit("several_plans").alias("rule"),
+            F.lit("").alias("detail"),
         ),
         DELIVERY,
     )
@@ -140,52 +140,40 @@ def _years_later(date: Column, years: Column) -> Column:
 
 
 def grant_warranties(serials: DataFrame, events: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Warranty fields written by granting deliveries, and rejected deliveries.
+    """Warranty fields written by granting deliveries, and refused deliveries.
 
     For each term above 0 the grant sets parts and labour expiry (posting date
-    plus the years) and the two hour totals. A delivery is rejected whole when
-    any of its serials already holds a target value (a 0 hour total counts as
-    empty) or was claimed by an earlier delivery in the same batch. Returns
-    ``(changes, violations)``; ``changes`` has ``name`` and the four fields.
+    plus the years) and the two hour totals. A delivery is refused whole when one
+    of its serials is unknown or stores another value in a field the grant would
+    write (0 hours count as empty), so a warranty that it stored itself is no
+    obstacle. Where accepted deliveries meet on a serial, the earliest fills each
+    field. Returns ``(changes, violations)``; ``changes`` has ``name`` and the
+    four fields.
     """
-    g = events.where(F.col("kind") == "grant")
-    cur = serials.select(F.col("name").alias("serial_no"), *[F.col(f).alias(f"cur_{f}") for f in WARRANTY_FIELDS])
-    j = g.join(cur, "serial_no", "left")
-    occupied = (
-        ((F.col("parts_years") > 0) & F.col("cur_parts_warranty_expiry_date_cf").isNotNull())
-        | ((F.col("labor_years") > 0) & F.col("cur_labor_warranty_expiry_date_cf").isNotNull())
-        | ((F.col("total_hours") > 0) & F.coalesce(F.col("cur_total_heater_hours_cf") != 0, F.lit(False)))
-        | ((F.col("total_warranty_hours") > 0) & F.coalesce(F.col("cur_total_warranty_hours_cf") != 0, F.lit(False)))
+    terms = {
+        "parts_warranty_expiry_date_cf": F.when(F.col("parts_years") > 0, _years_later(F.col("posting_date"), F.col("parts_years"))),
+        "labor_warranty_expiry_date_cf": F.when(F.col("labor_years") > 0, _years_later(F.col("posting_date"), F.col("labor_years"))),
+        "total_heater_hours_cf": F.when(F.col("total_hours") > 0, F.col("total_hours")),
+        "total_warranty_hours_cf": F.when(F.col("total_warranty_hours") > 0, F.col("total_warranty_hours")),
+    }
+    stored = serials.select(F.col("name").alias("serial_no"), F.lit(True).alias("known"), *[F.col(f).alias(f"cur_{f}") for f in terms])
+    j = events.where(F.col("kind") == "grant").withColumns(terms).join(stored, "serial_no", "left")
+    differs = F.lit(False)
+    for field in terms:
+        current = F.col(f"cur_{field}") if field.endswith("date_cf") else F.nullif(F.col(f"cur_{field}"), F.lit(0))
+        differs = differs | F.coalesce(F.col(field) != current, F.lit(False))
+    j = j.withColumn("rule", F.when(F.col("known").isNull(), "unknown_serial").when(differs, "existing_value"))
+    refused = j.where(F.col("rule").isNotNull())
+    order = F.struct("posting_date", "posting_time", "creation", "delivery_note")
+    accepted = j.join(refused.select("delivery_note").distinct(), "delivery_note", "left_anti")
+    changes = accepted.groupBy(F.col("serial_no").alias("name")).agg(
+        *[
+            F.coalesce(F.min_by(f, F.when(F.col(f).isNotNull(), order)), F.first(f"cur_{f}")).alias(f)
+            for f in terms
+        ]
     )
-    w = Window.partitionBy("serial_no").orderBy("posting_date", "posting_time", "creation", "delivery_note")
-    j = j.withColumns({"_occupied": F.coalesce(occupied, F.lit(False)), "_rank": F.dense_rank().over(w)})
-    j = j.withColumn("_conflict", F.col("_occupied") | (F.col("_rank") > 1))
-    verdict = j.groupBy("delivery_note").agg(F.max("_conflict").alias("_rejected"))
-    j = j.join(verdict, "delivery_note")
-    ok = j.where(~F.col("_rejected"))
-    changes = ok.select(
-        F.col("serial_no").alias("name"),
-        F.when(F.col("parts_years") > 0, _years_later(F.col("posting_date"), F.col("parts_years"))).otherwise(
-            F.col("cur_parts_warranty_expiry_date_cf")
-        ).alias("parts_warranty_expiry_date_cf"),
-        F.when(F.col("labor_years") > 0, _years_later(F.col("posting_date"), F.col("labor_years"))).otherwise(
-            F.col("cur_labor_warranty_expiry_date_cf")
-        ).alias("labor_warranty_expiry_date_cf"),
-        F.when(F.col("total_hours") > 0, F.col("total_hours")).otherwise(F.col("cur_total_heater_hours_cf")).alias(
-            "total_heater_hours_cf"
-        ),
-        F.when(F.col("total_warranty_hours") > 0, F.col("total_warranty_hours")).otherwise(
-            F.col("cur_total_warranty_hours_cf")
-        ).alias("total_warranty_hours_cf"),
-    ).dropDuplicates(["name"])
-    rejected = violations(
-        j.where(F.col("_rejected") & F.col("_conflict")).select(
-            F.col("delivery_note").alias("name"), "idx", F.lit("warranty_already_set").alias("rule"),
-            F.col("serial_no").alias("detail"),
-        ),
-        DELIVERY,
-    ).distinct()
-    return changes, rejected
+    rejected = refused.select(F.col("delivery_note").alias("name"), "idx", "rule", F.col("serial_no").alias("detail"))
+    return changes, violations(rejected, DELIVERY).distinct()
 
 
 def revoke_warranties(events: DataFrame) -> DataFrame:

@@ -19,9 +19,6 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.ui.enabled": "false",
-    # The costing plans join a dozen lookups; inferring constraints across all
-    # of them costs more planning time than the extra filters save.
-    "spark.sql.constraintPropagation.enabled": "false",
 }
 
 

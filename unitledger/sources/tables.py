@@ -117,6 +117,15 @@ SCHEMAS: dict[str, str] = {
 
 TABLE_NAMES: tuple[str, ...] = tuple(SCHEMAS)
 
+# Lookup tables beside the documents; they have no status or dates of change.
+SCHEMAS |= {
+    "item_detail": (
+        f"item_code string, uoms array<struct<idx:int,uom:string,conversion_factor:{DEC}>>, "
+        "attributes array<struct<idx:int,attribute:string,attribute_value:string>>"
+    ),
+    "currency_exchange": f"name string, from_currency string, to_currency string, date date, exchange_rate {DEC}",
+}
+
 
 def schema_of(name: str) -> StructType:
     """The declared schema of one export table."""
