@@ -100,7 +100,7 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     The replacement is the start of the next document, which shows how far a fingerprint
     moves with an edit and how far apart unrelated documents are.
     """
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = 16 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     length = F.length("text")
     edited = F.concat(F.expr("left(text, char_length(text) - char_length(text) div 4)"), F.expr("left(next_text, int(char_length(text) div 4))"))
     texts = fingerprints.with_next(documents(spark, folder), parts).withColumn("edited", edited)

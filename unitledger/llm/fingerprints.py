@@ -9,6 +9,8 @@ Everything is built from SQL functions.
 
 from __future__ import annotations
 
+from itertools import groupby
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +25,9 @@ CHAIN = 2
 LEAST = 0.05
 START = "^"
 
-_COMMON = "|".join(sorted({word for words in ANCHORS.values() for word in words.split()}, key=lambda w: (-len(w), w)))
+_WORDS = sorted({word for words in ANCHORS.values() for word in words.split()})
+# Grouped by first letter, so that most words are ruled out by one look.
+_COMMON = "|".join(f"{first}(?:{'|'.join(word[1:] for word in words)})" for first, words in groupby(_WORDS, key=lambda w: w[0]))
 _COMMON = rf"(?:\^|{_COMMON})"
 
 
@@ -37,7 +41,12 @@ def spot_signatures(text: Column) -> Column:
     marked = F.concat(F.lit(f" {START} "), F.ltrim(words), F.lit(" "))
     chain = rf"(?<= )(?=({_COMMON} (?:{_COMMON} )*+[^ ]++ (?:(?:{_COMMON} )*+[^ ]++ ){{0,{CHAIN - 1}}}))"
     chains = F.regexp_extract_all(marked, F.lit(chain), F.lit(1))
-    hashes = F.transform(chains, lambda c: F.hash(F.regexp_replace(c, rf"(?<= ){_COMMON} ", "")))
+
+    def content(found: Column) -> Column:
+        spaces = F.length(found) - F.length(F.replace(found, F.lit(" "), F.lit("")))
+        return F.when(spaces > CHAIN + 1, F.regexp_replace(found, rf"(?<= ){_COMMON} ", "")).otherwise(found)
+
+    hashes = F.transform(chains, lambda c: F.hash(content(c)))
     return F.coalesce(F.array_sort(F.array_distinct(hashes)), F.array().cast("array<int>"))
 
 
