@@ -108,16 +108,18 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id",
         length.cast("long").alias("n_chars"),
         F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
-        *[fingerprints.spot_signatures(F.col(c)).alias(c) for c in ("text", "edited", "next_text")],
+        "signatures",
+        "next_signatures",
+        fingerprints.spot_signatures(F.col("edited")).alias("edited"),
     )
     return signed.select(
         "doc_id",
         "n_chars",
         "edited_sha256",
-        fingerprints.fingerprint(F.col("text")).alias("fingerprint"),
+        fingerprints.fingerprint(F.col("signatures")).alias("fingerprint"),
         fingerprints.fingerprint(F.col("edited")).alias("edited_fingerprint"),
-        fingerprints.likeness(F.col("text"), F.col("edited")).alias("near_edited"),
-        fingerprints.likeness(F.col("text"), F.col("next_text")).alias("near_next"),
+        fingerprints.likeness(F.col("signatures"), F.col("edited")).alias("near_edited"),
+        fingerprints.likeness(F.col("signatures"), F.col("next_signatures")).alias("near_next"),
     )
 
 

@@ -35,7 +35,8 @@ def spot_signatures(text: Column) -> Column:
     """Sorted distinct 32-bit hashes of a text's chains.
 
     The start of the text counts as a common word, so every text with a word has a chain. At
-    the end of a text chains may be shorter. Null and empty texts have none.
+    the end of a text chains may be shorter and keep a common word. Null and empty texts have
+    none.
     """
     words = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")
     marked = F.concat(F.lit(f" {START} "), F.ltrim(words), F.lit(" "))
@@ -76,9 +77,9 @@ def fingerprint(signatures: Column) -> Column:
 
 
 def with_next(docs: DataFrame, parts: int) -> DataFrame:
-    """Documents with the text of the next one by doc_id; the first follows the last.
+    """Documents with the text and signatures of the next one by doc_id; the first follows the last.
 
-    Returns doc_id, text, next_text; null texts count as empty. Quantiles of the ids cut the
+    Returns doc_id, text, signatures, next_text, next_signatures; null texts count as empty. Quantiles of the ids cut the
     table into `parts` ranges, and the first row of each is copied to the end of the one
     before it, so that no range needs another and texts move once.
     """
@@ -94,15 +95,17 @@ def with_next(docs: DataFrame, parts: int) -> DataFrame:
         return F.when((at + jump <= len(cuts) + 1) & (F.get(bounds, at + jump - 1) <= doc_id), at + jump).otherwise(at)
 
     own = F.aggregate(F.lit(jumps).cast("array<int>"), F.lit(0), stepped)
-    ranged = docs.withColumn("part", own)
+    ranged = docs.withColumn("part", own).withColumn("signatures", spot_signatures(F.col("text")))
     starts = F.get(bounds, F.col("part") - 1) == doc_id
     before = F.when(F.col("part") == 1, len(cuts) + 1).otherwise(F.col("part") - 1)
     copies = F.array_compact(F.array(F.struct("part", F.lit(0).alias("tail")), F.when(starts, F.struct(before.alias("part"), F.lit(1).alias("tail")))))
-    order = F.expr("lead(text) over (partition by part order by tail, doc_id)")
+    after = F.expr("lead(struct(text, signatures)) over (partition by part order by tail, doc_id)")
     return (
         ranged.withColumn("copy", F.explode(copies))
-        .select("doc_id", "text", "copy.part", "copy.tail")
-        .withColumn("next_text", order)
+        .select("doc_id", "text", "signatures", "copy.part", "copy.tail")
+        .withColumn("after", F.coalesce(after, F.struct("text", "signatures")))
         .where("tail = 0")
-        .select("doc_id", "text", F.coalesce("next_text", "text").alias("next_text"))
+        .select(
+            "doc_id", "text", "signatures", F.col("after.text").alias("next_text"), F.col("after.signatures").alias("next_signatures")
+        )
     )
