@@ -161,9 +161,30 @@ def test_focused_statement_and_net(spark):
         "account string, root_type string, period_start date, amount decimal(18,6)",
     )
     start, end = dt.date(2024, 1, 1), dt.date(2024, 1, 31)
-    full = {r["series"]: r["amount"] for r in lg.revenue_vs_cogs(balances, start, end).collect()}
-    focused = {r["series"]: r["amount"] for r in lg.revenue_vs_cogs(balances, start, end, "Sales", "Goods").collect()}
-    assert full["Net"] == dec(250) and focused["Net"] == dec(300)
+    parents = {"In": None, "Sales": "In", "Service": "In", "Out": None, "Direct": "Out", "Goods": "Direct", "Rent": "Out"}
+    tree = table(spark, "tree_node", [
+        {"tree": "Account", "name": n, "parent_node": p, "root_type": "Income" if "In" in (n, p) else "Expense"}
+        for n, p in parents.items()
+    ])
+
+    def net(*chosen):
+        return {r["series"]: r["amount"] for r in lg.revenue_vs_cogs(balances, tree, start, end, *chosen).collect()}["Net"]
+
+    assert (net(), net("Sales", "Goods"), net("In", "Direct")) == (dec(250), dec(300), dec(400))
+    wide = lg.statement_wide(lg.account_rollup(balances, tree, start, end), start, end)
+    assert {r["account"]: (r["indent"], r["2024_01"], r["total"]) for r in wide.where("parent_node is null or account = 'Direct'").collect()} == {
+        "In": (0, dec(1000), dec(1000)), "Out": (0, dec(750), dec(750)), "Direct": (1, dec(600), dec(600)),
+    }
+
+
+def test_a_trace_has_a_row_per_voucher(spark):
+    serials = table(spark, "serial_no", [{"name": "SN1", "item_code": "I", "installation__note_cf": "N"}, {"name": "SN2", "item_code": "I"}])
+    day = dt.date(2024, 1, 1)
+    mentions = spark.createDataFrame([("sn1", "Delivery Note", "DN-1", day), ("SN1\nX", "Sales Invoice", "INV-1", day)],
+                                     "search_sn string, voucher_type string, voucher_no string, posting_date date")
+    rows = tr.serial_trace(serials, tr.match_serials(serials, mentions), mentions).orderBy("voucher_no").collect()
+    assert [(r["serial_no"], r["installation_note"], r["voucher_no"], r["posting_date"]) for r in rows] == [
+        ("SN1", "N", "DN-1", day), ("SN1", "N", "INV-1", day)]
 
 
 def test_contains_and_token_matching(spark):
@@ -278,6 +299,29 @@ def test_campaign_forms_are_not_made_twice(spark):
     assert cp.create_campaign_forms(again, serials, notes, parties, dt.date(2024, 6, 30)).count() == 0
 
 
+def test_members_follow_their_forms_and_go_with_their_drafts(spark):
+    def member(idx, serial, form):
+        return {"idx": idx, "serial_no": serial, "dc_campaign_completion_form": form, "status": "Open"}
+
+    docs = table(spark, "service_doc", [
+        _service_doc("CMP", sv.CAMPAIGN, members=[member(1, "S1", "F-1"), member(2, "S2", "F-2"), member(3, "S3", None)]),
+        _service_doc("F-1", sv.CAMPAIGN_FORM, status="Finished", purchase_invoice="PI-1", completion_date_time=ts("2024-02-01T10:00:00"),
+                     default_parts_issue_warehouse="W", part_lines=[{"idx": 1, "item": "P1", "qty": dec(2)}]),
+        {**_service_doc("F-2", sv.CAMPAIGN_FORM, status="Open", part_lines=[{"idx": 1, "item": "P1", "qty": dec(5)}]), "docstatus": 0},
+    ])
+    serials = table(spark, "serial_no", [{"name": "S1", "item_code": "I1", "item_name": "Heater"}])
+    synced = {r["idx"]: r for r in cp.sync_campaign(docs, serials).collect()}
+    assert (synced[1]["status"], synced[1]["purchase_invoice"], synced[1]["item_name"]) == ("Finished", "PI-1", "Heater")
+    assert (synced[1]["completion_date"], synced[3]["status"]) == (dt.date(2024, 2, 1), "Open")
+    items = table(spark, "item", [{"item_code": "P1", "item_name": "Part", "stock_uom": "Nos", "bundle_items": [], "prices": []}])
+    (issue,) = cp.campaign_material_issues(docs, items, CFG).collect()
+    assert (issue["source"], issue["from_warehouse"], issue["qty"], issue["uom"]) == ("F-1", "W", dec(2), "Nos")
+    removals = spark.createDataFrame([("CMP", 1), ("CMP", 2)], "campaign string, idx int")
+    kept, deleted, refused = cp.remove_campaign_members(docs, removals)
+    assert sorted(r["idx"] for r in kept.collect()) == [1, 3]
+    assert [r["name"] for r in deleted.collect()] == ["F-2"] and [r["detail"] for r in refused.collect()] == ["F-1"]
+
+
 def test_exempt_customers_get_no_remarks(spark):
     deliveries = table(spark, "delivery_note", [
         {"name": n, "customer": c, "docstatus": 1, "items": [{"idx": 1, "item_code": "I", "serial_no": "S1"}],

@@ -90,7 +90,7 @@ def test_asof_equals_brute_force(spark):
 
 
 def test_apply_changes_latest_change_wins(spark):
-    base = spark.createDataFrame([("A", "x", 1), ("B", "y", 2), ("C", "z", 3)], "name string, f string, g int")
+    base = spark.createDataFrame([("A", "x", 1), ("B", "y", 2), ("C", "z", 3), ("E", "v", 5), ("F", "w", 7)], "name string, f string, g int")
     changes = spark.createDataFrame(
         [
             ("A", "update", 1, None, None, ["f"]),
@@ -98,11 +98,16 @@ def test_apply_changes_latest_change_wins(spark):
             ("B", "delete", 1, None, None, []),
             ("C", "update", 1, None, None, ["g"]),
             ("D", "insert", 1, "new", 4, ["f", "g"]),
+            ("E", "update", 1, "old", None, ["f"]),
+            ("E", "delete", 2, None, None, []),
+            ("E", "insert", 3, None, 6, ["g"]),
+            ("F", "delete", 1, None, None, []),
+            ("F", "update", 2, "late", None, ["f"]),
         ],
         "name string, op string, seq long, f string, g int, fields array<string>",
     )
     got = sorted(tuple(r) for r in doc.apply_changes(base, changes).collect())
-    assert got == [("A", "x2", 1), ("C", "z", None), ("D", "new", 4)]
+    assert got == [("A", "x2", 1), ("C", "z", None), ("D", "new", 4), ("E", None, 6)]
 
 
 def test_nest_then_flatten_round_trip(spark):

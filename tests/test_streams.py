@@ -6,10 +6,12 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from tests.helpers import rows_of
 from unitledger.jobs import streams
 from unitledger.jobs.export import tables
 from unitledger.plans import campaign as cp
 from unitledger.plans import warranty as wt
+from unitledger.streaming import jobs as st
 
 
 def test_serial_state_stream_equals_batch_replay(spark, data_dir):
@@ -18,12 +20,22 @@ def test_serial_state_stream_equals_batch_replay(spark, data_dir):
     streamed = streams.stream_serial_state(spark, source)
     events = wt.serial_events(t.installation_note, t.delivery_note, t.item)
     batch = wt.serial_state_asof(events, dt.datetime(2100, 1, 1))
-    fields = [("heater", "heater_serial_no_cf"), ("note", "installation__note_cf"),
-              ("parts_expiry", "parts_warranty_expiry_date_cf"), ("labor_expiry", "labor_warranty_expiry_date_cf"),
-              ("applied", "applied"), ("rejected", "rejected")]
-    got = {r["serial_no"]: tuple(r[a] for a, _ in fields) for r in streamed.collect()}
-    want = {r["serial_no"]: tuple(r[b] for _, b in fields) for r in batch.collect()}
-    assert got == want
+    assert rows_of(streamed) == rows_of(batch.select(streamed.columns))
+
+
+def test_late_and_repeated_events_over_several_runs_equal_the_batch_replay(spark, data_dir, tmp_path):
+    t = tables(spark, str(data_dir / "odd"))
+    events = wt.serial_events(t.installation_note, t.delivery_note, t.item).orderBy(F.desc("event_time"), "serial_no", "voucher_no")
+    rows = events.collect()
+    third = len(rows) // 3 + 1
+    parts = [rows[:third], rows[third : 2 * third], rows[2 * third :] + rows[:5]]
+    stream = spark.readStream.schema(events.schema).option("maxFilesPerTrigger", 1).parquet(f"{tmp_path}/events/*")
+    for number, part in enumerate(parts):
+        spark.createDataFrame(part, events.schema).coalesce(1).write.parquet(f"{tmp_path}/events/{number}")
+        if number != 1:
+            state = st.follow_serial_events(stream, f"{tmp_path}/run")
+    want = wt.serial_state_asof(spark.createDataFrame(rows, events.schema), dt.datetime(2100, 1, 1))
+    assert rows_of(state) == rows_of(want.select(state.columns))
 
 
 def test_form_settlement_stream_equals_batch(spark, data_dir):
@@ -42,3 +54,10 @@ def test_service_document_stream_makes_each_voucher_once(spark, data_dir):
     drafts = streams.stream_service_documents(spark, source)
     keys = drafts.select("voucher_kind", "source", "idx")
     assert keys.count() == keys.distinct().count() > 0
+
+
+def test_a_later_run_makes_no_voucher_again(spark, data_dir, tmp_path):
+    first = streams.stream_service_documents(spark, str(data_dir / "sf0.001"), f"{tmp_path}/run")
+    made = first.count()
+    again = streams.stream_service_documents(spark, str(data_dir / "sf0.001"), f"{tmp_path}/run")
+    assert again.count() == made > 0

@@ -54,17 +54,23 @@ def form_settlement(spark: SparkSession, source: str) -> DataFrame:
     return cp.form_settlement(t.service_doc, t.purchase_invoice)
 
 
-def remove_campaign_members(spark: SparkSession, source: str) -> DataFrame:
-    """Campaign members left after removing repeated serials, whose draft forms go too.
-
-    The members removed are the second and later listings of a serial in a
-    campaign, the rows the campaign check reports as repeated.
-    """
+def _without_repeated_members(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Remove the second and later listings of a serial in a campaign, the rows
+    the campaign check reports as repeated."""
     t = tables(spark, source)
     repeated = cp.campaign_violations(t.service_doc).where(F.col("rule") == "repeated_serial")
     removals = repeated.select(F.col("name").alias("campaign"), "idx")
-    members, _, _ = cp.remove_campaign_members(t.service_doc, removals)
-    return members
+    return cp.remove_campaign_members(t.service_doc, removals)
+
+
+def remove_campaign_members(spark: SparkSession, source: str) -> DataFrame:
+    """Campaign members left after removing repeated serials, whose draft forms go too."""
+    return _without_repeated_members(spark, source)[0]
+
+
+def deleted_campaign_forms(spark: SparkSession, source: str) -> DataFrame:
+    """Draft forms deleted with the repeated campaign members they belong to."""
+    return _without_repeated_members(spark, source)[1]
 
 
 def campaign_progress(spark: SparkSession, source: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from unitledger.functions.columns import is_set
+from unitledger.functions.serials import serial_tokens
 from unitledger.jobs.export import tables
 from unitledger.operators import documents as doc
 from unitledger.operators.trees import tree_descendants as closure
@@ -51,22 +52,33 @@ def nest_documents(spark: SparkSession, source: str) -> DataFrame:
 
 
 def apply_changes(spark: SparkSession, source: str) -> DataFrame:
-    """Next serial snapshot after one batch of document effects: bindings of
-    submitted installation notes, clearings of cancelled ones, and warranty
-    grants and revokes of deliveries, applied in that order."""
+    """Next serial snapshot after the effects of all documents, in time order:
+    bindings of submitted installation notes, clearings of cancelled ones, and
+    warranty grants and revokes of deliveries. A serial that deliveries name but
+    the table lacks is inserted at its first delivery."""
     t = tables(spark, source)
     bound, _ = ins.bind_installations(t.installation_note, t.serial_no)
     unbound = ins.unbind_installations(t.installation_note)
     events, _ = wt.warranty_events(t.delivery_note, t.item)
-    granted, _ = wt.grant_warranties(t.serial_no, events)
+    granted, _ = wt.grant_warranties(t.serial_no, wt.standing_grants(events))
     revoked = wt.revoke_warranties(events)
-    changes = (
-        doc.updates_from(bound, "name", ins.BINDING_FIELDS, 1)
-        .unionByName(doc.updates_from(unbound, "name", ins.BINDING_FIELDS, 2), allowMissingColumns=True)
-        .unionByName(doc.updates_from(granted, "name", wt.WARRANTY_FIELDS, 3), allowMissingColumns=True)
-        .unionByName(doc.updates_from(revoked, "name", wt.WARRANTY_FIELDS, 4), allowMissingColumns=True)
+    when = F.coalesce(F.unix_micros(F.col("changed_at").cast("timestamp")), F.lit(0))
+    delivered = (
+        t.delivery_note.where(F.col("docstatus") == 1)
+        .select("creation", F.inline("items"))
+        .select("creation", "item_code", F.explode(serial_tokens("serial_no")).alias("name"))
+        .groupBy("name")
+        .agg(F.min_by("item_code", "creation").alias("item_code"), F.min("creation").alias("changed_at"))
+        .join(t.serial_no.select("name"), "name", "left_anti")
     )
-    return doc.apply_changes(t.serial_no, changes)
+    changes = [
+        doc.updates_from(delivered, "name", ["item_code"], when).withColumn("op", F.lit("insert")),
+        doc.updates_from(bound, "name", ins.BINDING_FIELDS, when),
+        doc.updates_from(unbound, "name", ins.BINDING_FIELDS, when),
+        doc.updates_from(granted, "name", wt.WARRANTY_FIELDS, when),
+        doc.updates_from(revoked, "name", wt.WARRANTY_FIELDS, when),
+    ]
+    return doc.apply_changes(t.serial_no, reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), changes))
 
 
 def fetch_linked_fields(spark: SparkSession, source: str) -> DataFrame:

@@ -40,13 +40,19 @@ def accumulate_periods(spark: SparkSession, source: str) -> DataFrame:
 def revenue_vs_cogs(spark: SparkSession, source: str) -> DataFrame:
     """Sales income against cost of goods sold, with net, per month."""
     return lg.revenue_vs_cogs(
-        _balances(spark, source), FISCAL_YEAR_START, FISCAL_YEAR_END, FOCUS_INCOME_ACCOUNT, FOCUS_EXPENSE_ACCOUNT
+        _balances(spark, source), tables(spark, source).tree_node, FISCAL_YEAR_START, FISCAL_YEAR_END,
+        FOCUS_INCOME_ACCOUNT, FOCUS_EXPENSE_ACCOUNT,
     )
 
 
 def revenue_vs_expense_statement(spark: SparkSession, source: str) -> DataFrame:
     """All income against all expense, with net, per month."""
-    return lg.revenue_vs_cogs(_balances(spark, source), FISCAL_YEAR_START, FISCAL_YEAR_END)
+    return lg.revenue_vs_cogs(_balances(spark, source), tables(spark, source).tree_node, FISCAL_YEAR_START, FISCAL_YEAR_END)
+
+
+def account_statement_by_month(spark: SparkSession, source: str) -> DataFrame:
+    """The income and expense accounts as a tree with one column per month."""
+    return lg.statement_wide(account_rollup(spark, source), FISCAL_YEAR_START, FISCAL_YEAR_END)
 
 
 def statement_summary(spark: SparkSession, source: str) -> DataFrame:

@@ -25,7 +25,7 @@ def stream_gross_profit_by_month(spark: SparkSession, source: str) -> DataFrame:
     t = tables(spark, source)
     folder = st.run_folder(spark, "gross_profit_by_month")
     query = st.gross_profit_by_month_stream(st.stream_table(spark, source, "sales_invoice_item"), t.sales_invoice)
-    st.run_available(query, folder, "complete", f"{folder}/out")
+    st.run_available(query, folder, "complete", st.versioned_sink(f"{folder}/out"))
     batches = st.read_batches(spark, f"{folder}/out", query.schema)
     return st.latest_per_key(batches, ["month"]).select("month", "base_amount")
 
@@ -41,10 +41,7 @@ def stream_serial_state(spark: SparkSession, source: str) -> DataFrame:
     events = wt.serial_events(t.installation_note, t.delivery_note, t.item)
     events.write.mode("overwrite").parquet(f"{folder}/events")
     stream = spark.readStream.schema(events.schema).parquet(f"{folder}/events")
-    query = st.serial_state_stream(stream)
-    st.run_available(query, folder, "update", f"{folder}/out")
-    batches = st.read_batches(spark, f"{folder}/out", query.schema)
-    return st.latest_per_key(batches, ["serial_no"])
+    return st.follow_serial_events(stream, folder)
 
 
 def stream_form_settlement(spark: SparkSession, source: str) -> DataFrame:
@@ -53,7 +50,7 @@ def stream_form_settlement(spark: SparkSession, source: str) -> DataFrame:
     folder = st.run_folder(spark, "form_settlement")
     forms = sv.of_type(t.service_doc, sv.CAMPAIGN_FORM)
     query = st.form_settlement_stream(st.stream_table(spark, source, "purchase_invoice"), forms)
-    st.run_available(query, folder, "update", f"{folder}/out")
+    st.run_available(query, folder, "update", st.versioned_sink(f"{folder}/out"))
     batches = st.read_batches(spark, f"{folder}/out", query.schema)
     return st.latest_per_key(batches, ["form"])
 
@@ -78,32 +75,22 @@ def _draft_vouchers(docs: DataFrame, t) -> DataFrame:
     return reduce(DataFrame.unionByName, shaped)
 
 
-def stream_service_documents(spark: SparkSession, source: str) -> DataFrame:
+def stream_service_documents(spark: SparkSession, source: str, folder: str | None = None) -> DataFrame:
     """Draft vouchers made from service documents as their submissions stream in.
 
-    Each batch of documents runs the voucher builders; a source already turned
-    into vouchers by an earlier batch is skipped, so each document yields its
-    vouchers once.
+    Each batch of documents runs the voucher builders; a source that the written
+    vouchers of earlier batches name is skipped, so each document yields its
+    vouchers once, also when a later run goes on with the same ``folder``.
     """
     t = tables(spark, source)
-    folder = st.run_folder(spark, "service_documents")
+    folder = folder or st.run_folder(spark, "service_documents")
     out = f"{folder}/out"
-    done_sources: list[DataFrame] = []
+    schema = _draft_vouchers(t.service_doc.limit(0), t).schema
 
     def build(batch: DataFrame, batch_id: int) -> None:
-        drafts = _draft_vouchers(batch, t)
-        for earlier in done_sources:
-            drafts = drafts.join(earlier, "source", "left_anti")
+        earlier = st.read_batches(spark, out, schema).where(F.col("batch") < batch_id).select("source").distinct()
+        drafts = _draft_vouchers(batch, t).join(earlier, "source", "left_anti")
         drafts.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
-        done_sources.append(spark.read.parquet(f"{out}/batch={batch_id}").select("source").distinct())
-
-    query = (
-        st.stream_table(spark, source, "service_doc")
-        .writeStream.foreachBatch(build)
-        .option("checkpointLocation", f"{folder}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    schema = _draft_vouchers(t.service_doc.limit(0), t).schema
+
+    st.run_available(st.stream_table(spark, source, "service_doc"), folder, "append", build)
     return st.read_batches(spark, out, schema).drop("batch")

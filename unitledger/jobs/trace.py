@@ -30,7 +30,7 @@ def match_serials_token(spark: SparkSession, source: str) -> DataFrame:
 
 
 def serial_no_warranty_details(spark: SparkSession, source: str) -> DataFrame:
-    """Per mentioned serial: warranty dates, installation and the vouchers that mention it."""
+    """Each mentioned serial's warranty dates and installation beside every voucher that mentions it."""
     t = tables(spark, source)
     mentions = _mentions(t)
     return tr.serial_trace(t.serial_no, tr.match_serials(t.serial_no, mentions, "contains"), mentions)

@@ -57,33 +57,34 @@ def apply_changes(table: DataFrame, changes: DataFrame, key: str = "name") -> Da
     ``changes`` has ``key``, ``op`` (``insert``, ``update`` or ``delete``), a
     sequence column ``seq`` and any subset of the table's columns; a changed
     field is listed in ``fields`` (an array of names), so a change can set a
-    field to NULL. For each key and field the latest change wins; a delete
-    removes the row unless a later insert or update follows.
+    field to NULL. For each key and field the latest change wins. A delete
+    removes the row unless a later insert follows; the new row has only what
+    was set after the delete.
     """
     cols = [c for c in table.columns if c != key]
     changed = [c for c in cols if c in changes.columns]
     latest = {}
     for c in changed:
         touched = F.array_contains(F.col("fields"), F.lit(c))
-        latest[c] = F.max_by(F.struct(F.col(c).alias("v")), F.when(touched & (F.col("op") != "delete"), F.col("seq")))
+        latest[c] = F.max_by(F.struct(F.col(c).alias("v"), "seq"), F.when(touched & (F.col("op") != "delete"), F.col("seq")))
     agg = changes.groupBy(key).agg(
         F.max(F.when(F.col("op") == "delete", F.col("seq"))).alias("_del_seq"),
-        F.max(F.when(F.col("op") != "delete", F.col("seq"))).alias("_upd_seq"),
         F.max(F.when(F.col("op") == "insert", F.col("seq"))).alias("_ins_seq"),
         *[v.alias(f"_chg_{c}") for c, v in latest.items()],
     )
     j = table.withColumn("_exists", F.lit(True)).join(agg, key, "full_outer")
     alive = (
         (F.coalesce(F.col("_exists"), F.lit(False)) | F.col("_ins_seq").isNotNull())
-        & (F.col("_del_seq").isNull() | (F.coalesce(F.col("_upd_seq"), F.lit(-1)) > F.col("_del_seq")))
+        & (F.col("_del_seq").isNull() | F.coalesce(F.col("_ins_seq") > F.col("_del_seq"), F.lit(False)))
     )
     out_cols = []
     for c in cols:
+        value = F.when(F.col("_del_seq").isNull(), F.col(c))
         if c in changed:
             chg = F.col(f"_chg_{c}")
-            out_cols.append(F.when(chg.isNotNull(), chg["v"]).otherwise(F.col(c)).alias(c))
-        else:
-            out_cols.append(F.col(c))
+            stands = chg.isNotNull() & F.coalesce(chg["seq"] > F.col("_del_seq"), F.lit(True))
+            value = F.when(stands, chg["v"]).otherwise(value)
+        out_cols.append(value.alias(c))
     return j.where(alive).select(F.col(key), *out_cols)
 
 

@@ -136,6 +136,7 @@ def bind_installations(notes: DataFrame, serials: DataFrame) -> tuple[DataFrame,
         "end_customer_cf",
         "end_customer_name_cf",
         F.col("note").alias("installation__note_cf"),
+        F.col("creation").alias("changed_at"),
     )
     rejected = violations(
         j.where(F.col("reason").isNotNull()).select(
@@ -152,7 +153,8 @@ def unbind_installations(notes: DataFrame) -> DataFrame:
     whichever note had set them."""
     cancelled = _single_serial_notes(notes, 2)
     cleared = {f: F.lit(None).cast("string") for f in BINDING_FIELDS}
-    return cancelled.select(F.col("serial").alias("name")).distinct().select("name", *[c.alias(f) for f, c in cleared.items()])
+    latest = cancelled.groupBy(F.col("serial").alias("name")).agg(F.max("modified").alias("changed_at"))
+    return latest.select("name", *[c.alias(f) for f, c in cleared.items()], "changed_at")
 
 
 def expand_checklists(notes: DataFrame) -> DataFrame:

@@ -141,21 +141,27 @@ def _series_rows(income: DataFrame, expense: DataFrame, start: dt.date, end: dt.
 
 
 def account_focus(
-    balances: DataFrame, income_account: str | None, expense_account: str | None
+    balances: DataFrame, income_account: str | None, expense_account: str | None, tree_nodes: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
-    """The balances of each side reduced to its chosen account (all of the side
-    when none is chosen)."""
+    """The balances of each side reduced to its chosen account and all accounts
+    below it (all of the side when none is chosen)."""
+    closure = tree_descendants(accounts(tree_nodes))
+
+    def within(side: DataFrame, account: str) -> DataFrame:
+        return side.join(closure.where(F.col("ancestor") == account).select(F.col("node").alias("account")), "account", "left_semi")
+
     inc = balances.where(F.col("root_type") == INCOME)
     exp = balances.where(F.col("root_type") == EXPENSE)
     if income_account is not None:
-        inc = inc.where(F.col("account") == income_account)
+        inc = within(inc, income_account)
     if expense_account is not None:
-        exp = exp.where(F.col("account") == expense_account)
+        exp = within(exp, expense_account)
     return inc, exp
 
 
 def revenue_vs_cogs(
     balances: DataFrame,
+    tree_nodes: DataFrame,
     start: dt.date,
     end: dt.date,
     income_account: str | None = None,
@@ -164,9 +170,10 @@ def revenue_vs_cogs(
     """Income, expense and net per month.
 
     With chosen accounts, each side is that account's amounts (cost of goods
-    sold against sales); without, the side totals over all accounts.
+    sold against sales), a group account's being those of all accounts below it;
+    without, the side totals over all accounts.
     """
-    inc, exp = account_focus(balances, income_account, expense_account)
+    inc, exp = account_focus(balances, income_account, expense_account, tree_nodes)
     return _series_rows(inc, exp, start, end)
 
 
@@ -180,15 +187,17 @@ def statement_summary(statement: DataFrame, accumulated: bool = False) -> DataFr
     return statement.groupBy("series").agg(agg.cast(DEC).alias("amount"))
 
 
-def statement_wide(statement: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
-    """The statement with one column per month (``yyyy_MM``)."""
+def statement_wide(rollup: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """The account tree of :func:`account_rollup` with one column per month
+    (``yyyy_MM``) and their ``total``."""
     months = []
     m = dt.date(start.year, start.month, 1)
     while m <= end:
         months.append(m.strftime("%Y_%m"))
         m = dt.date(m.year + (m.month // 12), m.month % 12 + 1, 1)
-    keyed = statement.withColumn("month", F.date_format("period_start", "yyyy_MM"))
-    return keyed.groupBy("series").pivot("month", months).agg(F.first("amount"))
+    keys = ["account", "parent_node", "indent"]
+    sums = [F.sum(F.when(F.date_format("period_start", "yyyy_MM") == m, F.col("amount"))).cast(DEC).alias(m) for m in months]
+    return rollup.groupBy(*keys).agg(*sums, F.sum("amount").cast(DEC).alias("total"))
 
 
 def present_in_currency(

@@ -5,7 +5,8 @@ match (the text holds the serial anywhere, so ``AC3-1`` matches ``AC3-10``)
 would be a nested-loop join of serials x texts. Instead each distinct text is
 cut into its substrings of every length a serial can have, and those are
 equi-joined to the serial names: the work grows with text length times the
-number of distinct serial lengths, not with the number of serials.
+number of distinct serial lengths, not with the number of serials. A substring
+carries a 16-byte digest of its text, never the text.
 """
 
 from __future__ import annotations
@@ -60,11 +61,12 @@ def match_serials(serials: DataFrame, mentions: DataFrame, mode: str = "contains
     return or comma, trimmed) equals the serial, ignoring case.
     """
     names = serials.select(F.col("name").alias("serial_no"), F.lower("name").alias("probe"))
-    texts = mentions.select("search_sn").distinct()
+    digest = F.unhex(F.md5(F.col("search_sn").cast("binary"))).alias("text")
+    texts = mentions.select("search_sn").distinct().select("search_sn", digest)
     if mode == "token":
         pieces = texts.select(
-            "search_sn", F.explode(serial_tokens(F.regexp_replace("search_sn", "\r", "\n"))).alias("piece")
-        ).select("search_sn", F.lower("piece").alias("probe"))
+            "text", F.explode(serial_tokens(F.regexp_replace("search_sn", "\r", "\n"))).alias("piece")
+        ).select("text", F.lower("piece").alias("probe"))
     elif mode == "contains":
         lengths = _serial_lengths(serials)
         lowered = F.lower(F.col("search_sn"))
@@ -78,41 +80,31 @@ def match_serials(serials: DataFrame, mentions: DataFrame, mode: str = "contains
             for size in lengths
         ]
         probes = F.array_distinct(F.flatten(F.array(*cuts))) if cuts else F.array().cast("array<string>")
-        pieces = texts.select("search_sn", F.explode(probes).alias("probe"))
+        pieces = texts.select("text", F.explode(probes).alias("probe"))
         pieces = pieces.where(F.col("probe") != "")
     else:
         raise ValueError(f"unknown match mode {mode!r}")
-    hits = pieces.join(names, "probe").select("search_sn", "serial_no").distinct()
+    hits = pieces.join(names, "probe").select("text", "serial_no").distinct()
     return (
-        hits.join(mentions.select("search_sn", "voucher_type", "voucher_no"), "search_sn")
+        hits.join(mentions.select(digest, "voucher_type", "voucher_no"), "text")
         .select("serial_no", "voucher_type", "voucher_no")
         .distinct()
     )
 
 
-def _joined_list(voucher_type: str, column: str):
-    values = F.collect_set(F.when(F.col("voucher_type") == voucher_type, F.col(column).cast("string")))
-    return F.nullif(F.array_join(F.sort_array(values), ", "), F.lit(""))
-
-
 def serial_trace(serials: DataFrame, matches: DataFrame, mentions: DataFrame, serial_no: str | None = None) -> DataFrame:
-    """One row per mentioned serial: item, expiry dates, installation, customer
-    and the sorted, distinct, comma-joined vouchers and dates per voucher type.
-    Serials without a mention are absent."""
+    """One row per serial and voucher that mentions it: item, expiry dates,
+    installation, customer, and the voucher's type, number and date.
+
+    Serials without a mention are absent. Rows stay small however many vouchers
+    mention a serial.
+    """
     if serial_no is not None:
         serials = serials.where(F.col("name") == serial_no)
         matches = matches.where(F.col("serial_no") == serial_no)
     dated = matches.join(
         mentions.select("voucher_type", "voucher_no", "posting_date").distinct(), ["voucher_type", "voucher_no"]
     )
-    lists = dated.groupBy("serial_no").agg(
-        _joined_list(DELIVERY_NOTE, "voucher_no").alias("delivery_note"),
-        _joined_list(DELIVERY_NOTE, "posting_date").alias("delivery_note_date"),
-        _joined_list(SALES_INVOICE, "voucher_no").alias("sales_invoice"),
-        _joined_list(SALES_INVOICE, "posting_date").alias("sales_invoice_date"),
-        _joined_list("Stock Entry", "voucher_no").alias("stock_entry"),
-        _joined_list("Stock Entry", "posting_date").alias("stock_entry_date"),
-    )
     head = serials.select(
         F.col("name").alias("serial_no"),
         "item_code",
@@ -122,4 +114,4 @@ def serial_trace(serials: DataFrame, matches: DataFrame, mentions: DataFrame, se
         F.col("installation__note_cf").alias("installation_note"),
         F.col("customer").alias("customer_name"),
     )
-    return head.join(lists, "serial_no")
+    return head.join(dated, "serial_no").select(*head.columns, "voucher_type", "voucher_no", "posting_date")

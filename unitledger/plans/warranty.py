@@ -147,8 +147,8 @@ def grant_warranties(serials: DataFrame, events: DataFrame) -> tuple[DataFrame,
     of its serials is unknown or stores another value in a field the grant would
     write (0 hours count as empty), so a warranty that it stored itself is no
     obstacle. Where accepted deliveries meet on a serial, the earliest fills each
-    field. Returns ``(changes, violations)``; ``changes`` has ``name`` and the
-    four fields.
+    field. Returns ``(changes, violations)``; ``changes`` has ``name``, the
+    four fields and ``changed_at``, the time of the latest grant.
     """
     terms = {
         "parts_warranty_expiry_date_cf": F.when(F.col("parts_years") > 0, _years_later(F.col("posting_date"), F.col("parts_years"))),
@@ -170,7 +170,8 @@ def grant_warranties(serials: DataFrame, events: DataFrame) -> tuple[DataFrame,
         *[
             F.coalesce(F.min_by(f, F.when(F.col(f).isNotNull(), order)), F.first(f"cur_{f}")).alias(f)
             for f in terms
-        ]
+        ],
+        F.max("event_time").alias("changed_at"),
     )
     rejected = refused.select(F.col("delivery_note").alias("name"), "idx", "rule", F.col("serial_no").alias("detail"))
     return changes, violations(rejected, DELIVERY).distinct()
@@ -178,16 +179,24 @@ def grant_warranties(serials: DataFrame, events: DataFrame) -> tuple[DataFrame,
 
 def revoke_warranties(events: DataFrame) -> DataFrame:
     """Changes clearing the four warranty fields of every revoked serial."""
-    r = events.where(F.col("kind") == "revoke").select(F.col("serial_no").alias("name")).distinct()
+    r = events.where(F.col("kind") == "revoke").groupBy(F.col("serial_no").alias("name")).agg(F.max("event_time").alias("changed_at"))
     return r.select(
         "name",
         F.lit(None).cast("date").alias("parts_warranty_expiry_date_cf"),
         F.lit(None).cast("date").alias("labor_warranty_expiry_date_cf"),
         F.lit(None).cast("int").alias("total_heater_hours_cf"),
         F.lit(None).cast("int").alias("total_warranty_hours_cf"),
+        "changed_at",
     )
 
 
+def standing_grants(events: DataFrame) -> DataFrame:
+    """Grants that no later revoke of their serial has cleared."""
+    revoked = revoke_warranties(events).select(F.col("name").alias("serial_no"), F.col("changed_at").alias("_revoked"))
+    grants = events.where(F.col("kind") == "grant").join(revoked, "serial_no", "left")
+    return grants.where(F.col("_revoked").isNull() | (F.col("event_time") > F.col("_revoked"))).drop("_revoked")
+
+
 def serial_events(notes: DataFrame, deliveries: DataFrame, items: DataFrame) -> DataFrame:
     """The bind, unbind, grant and revoke events of every serial, timestamped.
 

@@ -5,13 +5,10 @@ The same rules as the batch jobs, applied as documents arrive:
 * :func:`gross_profit_by_month_stream` - invoice lines joined to their
   (static) invoice headers and summed per posting month. Late lines are still
   counted: months are few, so their state is kept without a watermark.
-* :func:`serial_state_stream` - installation and delivery events replayed per
-  serial with ``applyInPandasWithState``; the state is one small record per
-  serial.
+* :func:`follow_serial_events` - installation and delivery events logged as they
+  come; the serials of each batch are replayed from the log.
 * :func:`form_settlement_stream` - purchase-invoice submissions settling the
   campaign forms that link them, in either order, repeats included.
-* :func:`service_documents_stream` - draft vouchers generated once per source
-  document in ``foreachBatch``.
 
 Every run keeps its progress in a checkpoint under the cluster's shared
 checkpoint folder, and every sink write is keyed by the batch id, so a batch
@@ -20,26 +17,20 @@ retried after a lost executor overwrites its own output instead of adding to it.
 
 from __future__ import annotations
 
-import sys
+import datetime as dt
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import LongType, StructField, StructType
 
 from unitledger.functions.columns import DEC, is_set
+from unitledger.plans.warranty import serial_state_asof
 from unitledger.session import checkpoint_dir
 from unitledger.sources.tables import schema_of
 
-# The per-serial state function runs in Python workers; shipping this module
-# by value lets workers run it without the package installed on every node.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def stream_table(spark: SparkSession, source: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A table of an export folder read as a stream of its Parquet files."""
@@ -66,11 +57,11 @@ def versioned_sink(out: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def run_available(stream: DataFrame, folder: str, output_mode: str, out: str) -> None:
-    """Process everything available now, then stop."""
+def run_available(stream: DataFrame, folder: str, output_mode: str, sink: Callable[[DataFrame, int], None]) -> None:
+    """Process everything available that no earlier run with this folder has processed, then stop."""
     query = (
         stream.writeStream.outputMode(output_mode)
-        .foreachBatch(versioned_sink(out))
+        .foreachBatch(sink)
         .option("checkpointLocation", f"{folder}/checkpoint")
         .trigger(availableNow=True)
         .start()
@@ -115,111 +106,33 @@ def latest_per_key(batches: DataFrame, keys: list[str]) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Serial state
 
-SERIAL_STATE_SCHEMA = (
-    "serial_no string, heater string, end_customer string, note string, parts_expiry date, "
-    "labor_expiry date, heater_hours int, warranty_hours int, applied int, rejected int, "
-    "last_event_time timestamp_ntz"
+SERIAL_STATE = (
+    "serial_no string, heater_serial_no_cf string, end_customer_cf string, installation__note_cf string, "
+    "parts_warranty_expiry_date_cf date, labor_warranty_expiry_date_cf date, total_heater_hours_cf int, "
+    "total_warranty_hours_cf int, applied int, rejected int"
 )
-_STATE_FIELDS = [
-    "heater", "end_customer", "note", "parts_expiry", "labor_expiry", "heater_hours", "warranty_hours",
-    "applied", "rejected", "last_event_time",
-]
+END_OF_TIME = dt.datetime(9999, 12, 31)
 
 
-def _years_after(day, years):
-    if day is None or pd.isna(day):
-        return None
-    day = pd.Timestamp(day)
-    try:
-        return (day + pd.DateOffset(years=int(years))).date()
-    except (ValueError, OverflowError):
-        return None
-
-
-def _replay(state: dict, events: pd.DataFrame) -> dict:
-    """Apply a serial's events in time order (the rules of the batch replay)."""
-    s = dict(state)
-    for ev in events.sort_values(["event_time", "voucher_no", "kind"]).itertuples(index=False):
-        kind = ev.kind
-        if kind == "bind":
-            if s["heater"] is None and s["note"] is None:
-                s.update(heater=ev.heater, end_customer=ev.end_customer, note=ev.voucher_no)
-                s["applied"] += 1
-            else:
-                s["rejected"] += 1
-        elif kind == "unbind":
-            s.update(heater=None, end_customer=None, note=None)
-            s["applied"] += 1
-        elif kind == "grant":
-            def positive(x):
-                return x is not None and not pd.isna(x) and x > 0
-
-            busy = (
-                (positive(ev.parts_years) and s["parts_expiry"] is not None)
-                or (positive(ev.labor_years) and s["labor_expiry"] is not None)
-                or (positive(ev.total_hours) and s["heater_hours"] not in (None, 0))
-                or (positive(ev.total_warranty_hours) and s["warranty_hours"] not in (None, 0))
-            )
-            if busy:
-                s["rejected"] += 1
-            else:
-                if positive(ev.parts_years):
-                    s["parts_expiry"] = _years_after(ev.posting_date, ev.parts_years)
-                if positive(ev.labor_years):
-                    s["labor_expiry"] = _years_after(ev.posting_date, ev.labor_years)
-                if positive(ev.total_hours):
-                    s["heater_hours"] = int(ev.total_hours)
-                if positive(ev.total_warranty_hours):
-                    s["warranty_hours"] = int(ev.total_warranty_hours)
-                s["applied"] += 1
-        elif kind == "revoke":
-            s.update(parts_expiry=None, labor_expiry=None, heater_hours=None, warranty_hours=None)
-            s["applied"] += 1
-        s["last_event_time"] = ev.event_time
-    return s
-
-
-def _serial_state_step(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    (serial,) = key
-    if state.exists:
-        values = dict(zip(_STATE_FIELDS, state.get))
-    else:
-        values = {f: None for f in _STATE_FIELDS}
-        values["applied"] = 0
-        values["rejected"] = 0
-    events = pd.concat(list(batches), ignore_index=True)
-    values = _replay(values, events)
-    state.update(tuple(values[f] for f in _STATE_FIELDS))
-    yield pd.DataFrame([{"serial_no": serial, **values}])
-
-
-def serial_state_stream(events: DataFrame, delay: str = "1 day") -> DataFrame:
-    """Serial state changes as installation and delivery events stream in.
-
-    Events are grouped per serial; each micro-batch's events are applied in
-    time order on top of the serial's stored state and the new state is
-    emitted (update mode). The watermark bounds how late an event may arrive
-    and still be ordered with its neighbours; a later arrival is applied when it
-    comes, and the batch replay over the full log remains the authoritative result.
+def follow_serial_events(stream: DataFrame, folder: str) -> DataFrame:
+    """Process all available installation and delivery events; the state of every serial so far.
+
+    Each batch is added to an event log under ``folder``, and the serials it
+    touches are replayed from the log in event order. Late, shuffled and repeated
+    events therefore end in the same state as a batch replay. A later run with the
+    same folder goes on where this one stopped.
     """
-    state_schema = (
-        "heater string, end_customer string, note string, parts_expiry date, labor_expiry date, "
-        "heater_hours int, warranty_hours int, applied int, rejected int, last_event_time timestamp_ntz"
-    )
-    return (
-        events.withColumn("event_ts", F.col("event_time").cast("timestamp"))
-        .withWatermark("event_ts", delay)
-        .groupBy("serial_no")
-        .applyInPandasWithState(
-            _serial_state_step,
-            outputStructType=SERIAL_STATE_SCHEMA,
-            stateStructType=state_schema,
-            outputMode="update",
-            timeoutConf=GroupStateTimeout.NoTimeout,
-        )
-    )
+
+    def replay(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch.write.mode("overwrite").parquet(f"{folder}/log/batch={batch_id}")
+        log = read_batches(spark, f"{folder}/log", batch.schema).where(F.col("batch") <= batch_id)
+        touched = log.where(F.col("batch") == batch_id).select("serial_no").distinct()
+        events = log.drop("batch").join(touched, "serial_no", "left_semi").distinct()
+        serial_state_asof(events, END_OF_TIME).write.mode("overwrite").parquet(f"{folder}/out/batch={batch_id}")
+
+    run_available(stream, folder, "append", replay)
+    return latest_per_key(read_batches(stream.sparkSession, f"{folder}/out", StructType.fromDDL(SERIAL_STATE)), ["serial_no"])
 
 
 # ---------------------------------------------------------------------------
