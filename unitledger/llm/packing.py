@@ -14,6 +14,7 @@ import unicodedata
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 from struct import pack as pack_ids
 
 import numpy as np
@@ -77,6 +78,12 @@ class WordCache:
                 ids[word] = self.encode(word)
 
 
+@lru_cache(maxsize=1)
+def word_cache(tokenizer_json: str) -> WordCache:
+    """The cache of this Python process, so that a worker's later tasks find their words known."""
+    return WordCache(tokenizer_json)
+
+
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end_id: int = 1) -> DataFrame:
     """Tokenise whole texts, end each with `end_id` and cut those longer than `capacity`.
 
@@ -89,7 +96,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end
     end = int(end_id).to_bytes(4, "little")
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordCache(tokenizer.value)
+        words = word_cache(tokenizer.value)
         for batch in (part for whole in batches for part in slices(whole)):
             texts = [words.split(t) for t in batch["text"].to_pylist()]
             words.learn(texts)
