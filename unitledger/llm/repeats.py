@@ -2,8 +2,9 @@
 
 A byte goes if a string of WIDTH bytes that covers it also starts in a document with a
 smaller id. Neighbouring strings mostly share their least 16-byte piece, so a text falls
-into short runs of strings with one such piece each. Runs whose piece occurs in one document
-only are settled at once; a bitmap of fixed size tells them apart. The others meet by piece,
+into short runs of strings with one such piece each. Strings whose piece, with the 16 bytes
+before or after it, occurs in one document only are settled at once; a bitmap of fixed size
+tells them apart. The others meet by piece,
 where prefix polynomial hashes give every string's hash in constant time, equal strings are
 sorted together and the bytes of matches are compared to rule out collisions.
 """
@@ -11,6 +12,7 @@ sorted together and the bytes of matches are compared to rule out collisions.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -37,33 +39,71 @@ def _joined(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(texts), dtype=np.uint8), np.cumsum(lengths) - lengths, lengths
 
 
-def string_runs(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Runs of strings with the same least piece: its hash, document, first string, number of strings."""
+class Runs(NamedTuple):
+    """Runs of neighbouring strings that have the same least piece, one element per run.
+
+    A string has 16 bytes or more on the left of its piece or else on its right. The first
+    `n_left` strings of a run hold the 32 bytes that end with the piece, hashed in `left`; the
+    `n_right` others hold the 32 bytes that start with it, hashed in `right`.
+    """
+
+    piece: np.ndarray
+    owner: np.ndarray
+    first: np.ndarray
+    n_left: np.ndarray
+    n_right: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+
+
+def _short(values: np.ndarray) -> np.ndarray:
+    """64-bit hashes cut to 32 well-mixed bits."""
+    return ((values ^ (values >> np.uint64(29))) * MIXER >> np.uint64(32)).astype(np.uint32)
+
+
+def string_runs(data: np.ndarray, lengths: np.ndarray) -> Runs:
+    """The runs of all strings in texts that lie one after the other in `data`."""
     if len(data) < WIDTH:
-        return (np.empty(0, np.uint32), *[np.empty(0, np.int64)] * 3)
+        return Runs(*[np.empty(0, np.int64)] * 5, *[np.empty(0, np.uint32)] * 2)
     values, size = data.astype(np.uint64) * MIXER + FACTOR, 1
     while size < PIECE:
         values = values[:-size] * np.uint64(pow(int(FACTOR), size, 1 << 64)) + values[size:]
         size *= 2
-    least, size = ((values ^ (values >> np.uint64(29))) * MIXER >> np.uint64(32)).astype(np.uint32), 1
+    least = _short(values).astype(np.uint64) << np.uint64(32) | np.arange(len(values), dtype=np.uint64)
+    size = 1
     while 2 * size <= LONGEST:
         least, size = np.minimum(least[:-size], least[size:]), 2 * size
     if size < LONGEST:
         least = np.minimum(least[: size - LONGEST], least[LONGEST - size :])
     owner = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
     whole = owner[: len(least)] == owner[WIDTH - 1 :]
-    first = np.append(True, (least[1:] != least[:-1]) | (owner[1 : len(least)] != owner[: len(least) - 1]))
-    cuts = np.flatnonzero(first | np.append(True, whole[1:] != whole[:-1]))
+    cuts = np.flatnonzero(np.append(True, (least[1:] != least[:-1]) | (whole[1:] != whole[:-1])))
     counts = np.diff(np.append(cuts, len(least)))
-    cuts, counts = cuts[whole[cuts]], counts[whole[cuts]]
-    pieces = -(-counts // LONGEST)
-    nth = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-    cuts, counts = np.repeat(cuts, pieces) + nth * LONGEST, np.repeat(counts, pieces) - nth * LONGEST
-    return least[cuts], owner[cuts].astype(np.int64), cuts, np.minimum(counts, LONGEST)
+    first, counts = cuts[whole[cuts]], counts[whole[cuts]]
+    at = (least[first] & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    n_left = np.clip(at - PIECE - first, 0, counts)
+    step, own = np.uint64(pow(int(FACTOR), PIECE, 1 << 64)), values[at]
+    before, after = values[np.maximum(at - PIECE, 0)], values[np.minimum(at + PIECE, len(values) - 1)]
+    return Runs(
+        (least[first] >> np.uint64(32)).astype(np.int64), owner[first].astype(np.int64), first, n_left, counts - n_left,
+        _short(before * step + own), _short(own * step + after + FACTOR),
+    )
+
+
+def _columns_packed(*columns: np.ndarray) -> bytes:
+    """Whole numbers of equal-length columns, compressed with their like bytes together."""
+    numbers = np.concatenate(columns).astype("<i8")
+    return zstandard.ZstdCompressor(level=1).compress(numbers.view(np.uint8).reshape(-1, 8).T.tobytes())
+
+
+def _columns_unpacked(packed: bytes, n: int) -> np.ndarray:
+    """The `n` columns of _columns_packed, one per row."""
+    raw = np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), dtype=np.uint8)
+    return np.ascontiguousarray(raw.reshape(8, -1).T).view("<i8").reshape(n, -1)
 
 
 def _shared_pieces(docs: DataFrame) -> bytes:
-    """A bitmap of the piece hashes that occur in more than one document.
+    """A bitmap of the hashes of widened pieces that occur in more than one document.
 
     A document lies in one batch, so a hash is shared if two batches have it; one that two
     documents of a batch have is sent twice. Each range of hashes gives its part of the bitmap.
@@ -75,8 +115,13 @@ def _shared_pieces(docs: DataFrame) -> bytes:
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pack = zstandard.ZstdCompressor(level=1).compress
         for whole in batches:
-            found = [string_runs(*_joined(batch))[:2] for batch in slices(whole, most=SLICE)]
-            once = [np.unique(keys.astype(np.uint64) << np.uint64(32) | owner.astype(np.uint64)) for keys, owner in found]
+            once = []
+            for batch in slices(whole, most=SLICE):
+                data, _, lengths = _joined(batch)
+                runs = string_runs(data, lengths)
+                sides = [(runs.left, runs.n_left > 0), (runs.right, runs.n_right > 0)]
+                found = [k[held].astype(np.uint64) << np.uint64(32) | runs.owner[held].astype(np.uint64) for k, held in sides]
+                once.append(np.unique(np.concatenate(found)))
             keys = np.sort(np.concatenate([o >> np.uint64(32) for o in once] or [np.empty(0, np.uint64)]))
             keys = keys[np.append([True, True], keys[2:] != keys[:-2])[: len(keys)]]
             cuts = np.searchsorted(keys, np.arange(ranges + 1, dtype=np.uint64) * np.uint64(width))
@@ -106,7 +151,9 @@ def _shared_pieces(docs: DataFrame) -> bytes:
 
 def _earlier(runs: pd.DataFrame) -> pd.DataFrame:
     """Byte ranges of strings that also start in a document with a smaller id."""
-    ids, starts, counts = (np.frombuffer(b"".join(runs[c]), dtype=np.int64) for c in ("ids", "starts", "counts"))
+    places = [_columns_unpacked(p, 3) for p in runs["places"]]
+    ids = np.concatenate([np.cumsum(p[0]) for p in places])
+    starts, counts = (np.concatenate([p[n] for p in places]) for n in (1, 2))
     unpack = zstandard.ZstdDecompressor().decompress
     data = np.frombuffer(b"".join(map(unpack, runs["data"])), dtype=np.uint8)
     sizes = counts + WIDTH - 1
@@ -156,24 +203,32 @@ def without_repeats(docs: DataFrame) -> DataFrame:
         pack = zstandard.ZstdCompressor(level=1).compress
         for batch in (part for whole in batches for part in slices(whole, most=SLICE)):
             data, starts, lengths = _joined(batch)
-            keys, owner, first, counts = string_runs(data, starts, lengths)
-            bits = keys >> np.uint32(32 - FILTER_BITS)
-            open_runs = (bitmap[bits >> np.uint32(3)] >> (bits & np.uint32(7)).astype(np.uint8)) & 1 > 0
-            keys, owner, first, counts = (c[open_runs] for c in (keys, owner, first, counts))
-            bucket = (keys.astype(np.int64) * 2_654_435_761 >> 16) % buckets
+            runs = string_runs(data, lengths)
+
+            def open_strings(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+                bits = keys >> np.uint32(32 - FILTER_BITS)
+                return counts * ((bitmap[bits >> np.uint32(3)] >> (bits & np.uint32(7)).astype(np.uint8)) & 1)
+
+            n_left, n_right = open_strings(runs.left, runs.n_left), open_strings(runs.right, runs.n_right)
+            counts = n_left + n_right
+            kept = np.flatnonzero(counts)
+            first = np.where(n_left > 0, runs.first, runs.first + runs.n_left)[kept]
+            keys, owner, counts = runs.piece[kept], runs.owner[kept], counts[kept]
+            bucket = (keys * 2_654_435_761 >> 16) % buckets
             order = np.argsort(bucket, kind="stable")
             cuts = np.append(np.flatnonzero(np.append(True, np.diff(bucket[order]) != 0)), len(order)) if len(order) else [0]
             ids, text, rows = batch["doc_id"].to_numpy(), data.tobytes(), []
             for a, b in zip(cuts[:-1], cuts[1:]):
                 own = order[a:b]
                 strings = b"".join(text[s : s + n + WIDTH - 1] for s, n in zip(first[own].tolist(), counts[own].tolist()))
-                places = (ids[owner[own]], first[own] - starts[owner[own]], counts[own])
-                rows.append((int(bucket[own[0]]), *[p.tobytes() for p in places], pack(strings)))
-            names = ["bucket", "ids", "starts", "counts", "data"]
-            kinds = [pa.int64(), *[pa.binary()] * 4]
+                steps = np.diff(ids[owner[own]], prepend=0)
+                places = _columns_packed(steps, first[own] - starts[owner[own]], counts[own])
+                rows.append((int(bucket[own[0]]), places, pack(strings)))
+            names = ["bucket", "places", "data"]
+            kinds = [pa.int64(), pa.binary(), pa.binary()]
             yield pa.RecordBatch.from_arrays([pa.array([r[n] for r in rows], kind) for n, kind in enumerate(kinds)], names=names)
 
-    runs = docs.mapInArrow(candidates, "bucket long, ids binary, starts binary, counts binary, data binary")
+    runs = docs.mapInArrow(candidates, "bucket long, places binary, data binary")
     ranges = runs.groupBy("bucket").applyInPandas(_earlier, "doc_id long, start long, end long")
     ranges = ranges.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("ranges"))
 
