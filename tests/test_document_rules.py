@@ -14,6 +14,7 @@ from unitledger.plans import service as sv
 from unitledger.plans import stock as st
 from unitledger.plans import trace as tr
 from unitledger.plans import warranty as wt
+from unitledger.sources.tables import load_tables
 
 
 def test_numbers_longer_than_the_pattern_stay_whole(spark):
@@ -148,3 +149,80 @@ def test_balances_by_unit_and_attribute_and_amounts_by_currency(spark):
     entries = table(spark, "gl_entry", [{"name": "G1", "debit": dec(100), "credit": dec(0), "posting_date": day("2021-01-01")}])
     (row,) = lg.present_in_currency(entries, rates, "EUR", day("2024-12-31"), "USD").collect()
     assert (row["debit_in_currency"], row["credit_in_currency"]) == (dec(90), dec(0))
+
+
+def test_a_cancelled_note_clears_the_serial_it_was_written_for(spark):
+    def note(name, docstatus, *serials):
+        return {"name": name, "docstatus": docstatus, "creation": ts("2024-01-01T00:00:00"), "modified": ts("2024-02-01T00:00:00"),
+                "items": [{"idx": n, "item_code": "I", "serial_no": s} for n, s in enumerate(serials, 1)], "checklist": []}
+
+    notes = table(spark, "installation_note", [note("N1", 2, "S1"), note("N2", 1, "S2"), note("N3", 2, "S3", "S4"), note("N4", 2, "")])
+    (row,) = ins.unbind_installations(notes).collect()
+    assert row.asDict() == {"name": "S1", "changed_at": ts("2024-02-01T00:00:00"), **dict.fromkeys(ins.BINDING_FIELDS)}
+
+
+def test_vins_come_from_other_live_notes_of_the_same_order_and_item(spark):
+    def note(name, order, item, vins, docstatus=1):
+        return {"name": name, "docstatus": docstatus, "sales_order_cf": order, "truck_vin_cf": vins,
+                "items": [{"idx": 1, "item_code": item}], "checklist": []}
+
+    notes = table(spark, "installation_note", [
+        note("N1", "SO-1", "A", None), note("N2", "SO-1", "A", "V1\n\nV2"), note("N3", "SO-1", "B", "V3"),
+        note("N4", "SO-1", "A", "V4", docstatus=2), note("N5", "SO-2", "A", "V5"), note("N6", None, "A", "V6"),
+    ])
+    found = [tuple(r) for r in ins.order_vin_candidates(notes).orderBy("note", "pos").collect()]
+    assert found == [("N1", 1, 1, "V1"), ("N1", 1, 2, "V2"), ("N4", 1, 1, "V1"), ("N4", 1, 2, "V2")]
+
+
+def test_returned_and_cancelled_deliveries_revoke_their_warranty(spark):
+    def delivery(name, docstatus, is_return, serials):
+        lines = [{"idx": 1, "item_code": "PLAN"}, {"idx": 2, "item_code": "I", "serial_no": serials}]
+        return {"name": name, "docstatus": docstatus, "is_return": is_return, "items": lines, "packed_items": [],
+                "posting_date": day("2024-01-01"), "posting_time": "09:00:00.000000",
+                "creation": ts("2024-01-01T09:00:00"), "modified": ts(f"2024-0{docstatus + 1}-05T09:00:00")}
+
+    years = {"parts_warranty_years": 1, "labor_warranty_years": 1, "total_hours": 0, "total_warranty_hours": 0}
+    items = table(spark, "item", [{"item_code": "PLAN", "warranty": years, "bundle_items": [], "prices": []}])
+    deliveries = table(spark, "delivery_note", [
+        delivery("D1", 1, True, "S1,S2"), delivery("D2", 2, False, "S2"), delivery("D3", 1, False, "S3"), delivery("D4", 0, True, "S4"),
+    ])
+    events, _ = wt.warranty_events(deliveries, items)
+    found = {r["name"]: r["changed_at"] for r in wt.revoke_warranties(events).collect()}
+    assert found == {"S1": ts("2024-02-05T09:00:00"), "S2": ts("2024-03-05T09:00:00")}
+
+
+def test_tables_are_read_with_chosen_columns_and_rows(spark, tmp_path):
+    serials = table(spark, "serial_no", [{"name": "S1", "docstatus": 1}, {"name": "S2", "docstatus": 0}, {"name": "S3"}])
+    serials.write.parquet(f"{tmp_path}/serial_no.parquet")
+    every = load_tables(spark, str(tmp_path), ["serial_no"])["serial_no"]
+    assert every.count() == 3 and every.columns == serials.columns
+    some = load_tables(spark, str(tmp_path), ["serial_no"], {"serial_no": {"docstatus": 1}}, {"serial_no": ["name"]})["serial_no"]
+    assert [tuple(r) for r in some.collect()] == [("S1",)]
+
+
+def test_invoice_tree_nets_returns_and_costs_bundle_components(spark):
+    ledger = [_sle("E1", 10, 1000, "Purchase Receipt", "PR-1", "PR-1-1", "2024-01-01", rate=100)]
+    invoices = [
+        _invoice("INV-1", "2024-02-01", "EC", update_stock=False, base_net_total=dec(1400)),
+        _invoice("INV-2", "2024-02-10", "EC", update_stock=False, is_return=True, return_against="INV-1", base_net_total=dec(-200)),
+    ]
+    lines = [
+        _line("L1", "INV-1", 4, 800), _line("L2", "INV-1", 3, 600, item="KIT", idx=2),
+        _line("R1", "INV-2", -1, -200),
+    ]
+    t = _profit_tables(spark, invoices, lines, ledger)
+    stored = {"item_group": "G", "disabled": False, "safety_stock": dec(0), "prices": []}
+    t["items"] = table(spark, "item", [
+        {"item_code": "I1", "item_name": "I1", "is_stock_item": True, "bundle_items": [], **stored},
+        {"item_code": "KIT", "item_name": "KIT", "is_stock_item": False, "bundle_items": [{"idx": 1, "item_code": "I1", "qty": dec(2)}], **stored},
+    ])
+    margins = gp.gross_profit_lines(t["invoices"], t["lines"], t["items"], t["stock_ledger"], t["deliveries"], t["purchases"], FILTERS)
+    lookups = gp.cost_lookups(t["stock_ledger"], t["deliveries"], t["purchases"], t["invoices"], t["items"], FILTERS.company, FILTERS.to_date)
+    tree = gp.profit_invoice_tree(margins, t["invoices"], t["lines"], t["items"], t["deliveries"], lookups)
+    found = [(r["invoice"], r["indent"], r["line"], r["qty"], r["base_amount"], r["buying_amount"]) for r in tree.collect()]
+    assert [row for row in found if row[0] == "INV-1"] == [
+        ("INV-1", 0, None, None, dec(1400), dec(400)),
+        ("INV-1", 1, "L1", dec(3), dec(600), dec(300)),  # one of four returned for 200
+        ("INV-1", 1, "L2", dec(3), dec(600), dec(0)),
+        ("INV-1", 2, "L2#1", dec(6), dec(0), dec(600)),  # two in each of three kits
+    ]
