@@ -47,6 +47,11 @@ class LanguageModel:
     scripts: np.ndarray  # languages x N_SCRIPTS, whether the language uses the script
 
 
+def _has_letter(text: str | None) -> bool:
+    """Whether a text has a letter; signs such as fractions and raised digits are none."""
+    return any(found[0].isalpha() for found in _LETTER.finditer(text or ""))
+
+
 def _words(texts: list[str | None]) -> tuple[np.ndarray, ...]:
     """Letter sequences of all texts: bucket per byte, word starts and ends, word scripts, words per text."""
     encoded = [(t or "").encode("utf-8", "replace").lower() for t in texts]
@@ -154,7 +159,7 @@ def label_texts(texts: list[str | None], model: LanguageModel, penalty: float =
     size = max(1, len(model.languages))
     owner = np.repeat(np.arange(len(texts)), per_text)
     counts = np.bincount(owner * size + path, minlength=len(texts) * size).reshape(-1, size)
-    named = np.array([bool(t and _LETTER.search(t)) for t in texts]) & bool(model.languages)
+    named = np.array([_has_letter(t) for t in texts]) & bool(model.languages)
     languages = np.array([*model.languages, UNKNOWN], dtype=object)
     found = pd.DataFrame({
         "lang_pred": languages[np.where(named, counts.argmax(axis=1), len(model.languages))],
