@@ -10,6 +10,7 @@ then look up their place by their number within their length.
 
 from __future__ import annotations
 
+import re
 import unicodedata
 import zlib
 from collections import defaultdict
@@ -24,6 +25,8 @@ from pyspark.sql import DataFrame
 from unitledger.llm.batches import numbered, slices, written
 
 CACHED_WORDS = 400_000
+#: Final sigma, dotted capital I and combining marks: lower case depends on what stands beside them.
+KEEPS_CASE = re.compile("[\u03a3\u0130\u0300-\u036f]")
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PLACES = f"{PIECES}, sequence_id long, offset long"
 
@@ -60,7 +63,7 @@ class WordCache:
     def split(self, text: str | None) -> list[str]:
         """Words of a text, in lower case where that doesn't depend on their neighbours."""
         text = (text or "").replace("\n", " ")
-        return (text if "\u03a3" in text or "\u0130" in text else text.lower()).split(" ")
+        return (text.lower() if text.isascii() or not KEEPS_CASE.search(text) else text).split(" ")
 
     def learn(self, documents: list[list[str]]) -> None:
         """Encode the words that are not known yet."""
@@ -70,7 +73,8 @@ class WordCache:
         for word in set().union(*documents).difference(ids):
             mark = word[-1] if word[-1] in ".," else ""
             stem = word[:-1] if mark else word
-            if stem.isalpha() and stem.islower():
+            # Composed letters that normalisation takes apart are not plain.
+            if stem.isalpha() and stem.islower() and (stem.isascii() or unicodedata.normalize("NFC", stem).isalpha()):
                 if stem not in ids:
                     ids[stem] = self.encode_word(stem)
                 ids[word] = ids[stem] + self.marks[mark]
