@@ -5,6 +5,10 @@ documents that choose the same token share a node, and nodes that are still larg
 again by their next token. Members of a small node are compared exhaustively on compact
 signatures; those with a likely partner are compared again on their full sets, and only
 links confirmed there count. Equal sets are joined first and take part once.
+
+Sets whose node branched take part in more trees, as similar sets part more often on a longer
+path. A node that stays large is first compared in random parts. Most of its members are then
+joined; the others are compared with all members, block against block.
 """
 
 from __future__ import annotations
@@ -14,7 +18,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from unitledger.llm.batches import slices, small, written
@@ -22,16 +26,17 @@ from unitledger.llm.components import components
 
 TREES = 8
 LEVELS = 4
+ALL_TREES = 25  # (1 - 0.8 ** LEVELS) ** ALL_TREES is below 0.2 ** TREES
 SIGNATURE = 64
 NODE_ROWS = 4_000
 BUCKET_ROWS = 40_000
 SURE = 0.2  # four standard errors of a similarity of 0.8 estimated from SIGNATURE tokens
 TOKEN_BYTES = 5  # of each shingle's hash when full sets are compared
-SETS = "doc_id long, n_shingles long, digest binary, signature binary, paths array<long>"
+SETS = "doc_id long, n_shingles long, digest binary, signature binary, tokens array<int>"
 
 _RANDOM = np.random.default_rng(7)
-_FACTORS = _RANDOM.integers(1, 2**32, SIGNATURE, dtype=np.uint64).astype(np.uint32) | np.uint32(1)
-_SHIFTS = _RANDOM.integers(0, 2**32, SIGNATURE, dtype=np.uint64).astype(np.uint32)
+_FACTORS = _RANDOM.integers(1, 2**32, ALL_TREES * LEVELS, dtype=np.uint64).astype(np.uint32) | np.uint32(1)
+_SHIFTS = _RANDOM.integers(0, 2**32, ALL_TREES * LEVELS, dtype=np.uint64).astype(np.uint32)
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
@@ -60,25 +65,14 @@ def shingle_set(text: str | None, width: int) -> np.ndarray:
 
 
 def _minwise(shingles: np.ndarray) -> np.ndarray:
-    """The least value of the set under each of SIGNATURE permutations."""
+    """The least value of the set under each permutation, one per tree and level."""
     small_hashes = (shingles >> np.uint64(32)).astype(np.uint32)[:, None]
     parts = (small_hashes[at : at + 4_096] * _FACTORS + _SHIFTS for at in range(0, len(shingles), 4_096))
     return np.min([part.min(axis=0) for part in parts], axis=0)
 
 
-def _paths(tokens: np.ndarray) -> np.ndarray:
-    """The node that each tree (row) sends a set to at each level (column)."""
-    chosen = tokens[: TREES * LEVELS].reshape(TREES, LEVELS).astype(np.uint64)
-    nodes = np.arange(TREES, dtype=np.uint64)
-    path = np.empty((TREES, LEVELS), dtype=np.uint64)
-    for level in range(LEVELS):
-        nodes = _mixed(nodes * np.uint64(0x9E3779B97F4A7C15) + chosen[:, level] + np.uint64(1))
-        path[:, level] = nodes
-    return path.view(np.int64)
-
-
 def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
-    """Per document the size and digest of its shingle set, a signature and its paths in all trees."""
+    """Per document the size and digest of its shingle set, a signature and its minwise tokens for all trees."""
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole)):
@@ -88,37 +82,75 @@ def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
                 digest = np.array([shingles.sum(), _mixed(shingles + np.uint64(1)).sum()]).tobytes()
                 if len(shingles):
                     tokens = _minwise(shingles)
-                    rows.append((len(shingles), digest, tokens.astype(np.uint8).tobytes(), _paths(tokens).ravel()))
+                    rows.append((len(shingles), digest, tokens[:SIGNATURE].astype(np.uint8).tobytes(), tokens.view(np.int32)))
                 else:
                     rows.append((0, digest, None, None))
-            kinds = (pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.int64()))
+            kinds = (pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.int32()))
             columns = [pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)]
-            names = ["doc_id", "n_shingles", "digest", "signature", "paths"]
+            names = ["doc_id", "n_shingles", "digest", "signature", "tokens"]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], *columns], names=names)
 
     return docs.select("doc_id", "text").mapInArrow(described, SETS)
 
 
+def _large(rows: DataFrame) -> DataFrame:
+    """Nodes of more than NODE_ROWS sets, with their sizes."""
+    return written(rows.groupBy("node").agg(F.count("*").alias("n_rows")).where(f"n_rows > {NODE_ROWS}"))
+
+
 def tree_nodes(sets: DataFrame) -> DataFrame:
-    """Every set in one node of each tree: (node, doc_id, signature).
+    """Every set in one node of each of its trees: (node, doc_id, signature, n_rows).
 
-    A node of more than NODE_ROWS sets branches by the next token. What is still as large
-    after LEVELS tokens is cut at random into nodes of about that size.
+    A node of more than NODE_ROWS sets branches by the next token, and its sets take part in
+    ALL_TREES trees instead of TREES. `n_rows` is the size of a node that is still as large
+    after LEVELS tokens, else null.
     """
-    trees = F.explode(F.expr(f"transform(sequence(0, {TREES - 1}), t -> slice(paths, t * {LEVELS} + 1, {LEVELS}))"))
-    rows = sets.select("doc_id", "signature", trees.alias("path")).withColumn("node", F.col("path")[0])
-    for level in range(1, LEVELS + 1):
-        sizes = written(rows.groupBy("node").agg(F.count("*").alias("n_rows")).where(f"n_rows > {NODE_ROWS}"))
-        if sizes.isEmpty():
-            break
-        part = F.pmod(F.xxhash64("doc_id", "node"), F.ceil(F.col("n_rows") / NODE_ROWS))
-        deeper = F.col("path")[level] if level < LEVELS else F.xxhash64("node", part)
-        rows = (
-            rows.join(small(sizes), "node", "left")
-            .withColumn("node", F.when(F.col("n_rows").isNull(), F.col("node")).otherwise(deeper))
-            .drop("n_rows")
-        )
-    return rows.select("node", "doc_id", "signature")
+
+    def planted(sets: DataFrame, first: int, end: int) -> DataFrame:
+        path = f"named_struct('tree', t, 'path', slice(tokens, t * {LEVELS} + 1, {LEVELS}))"
+        trees = F.expr(f"inline(transform(sequence({first}, {end - 1}), t -> {path}))")
+        return sets.select("doc_id", "signature", trees).withColumn("node", at_level(0))
+
+    def at_level(level: int) -> Column:
+        return F.xxhash64("tree", F.slice("path", 1, level + 1))
+
+    rows = planted(sets, 0, TREES)
+    sizes = _large(rows)
+    if sizes.isEmpty():
+        return rows.select("node", "doc_id", "signature", F.lit(None).cast("long").alias("n_rows"))
+    inner = written(rows.join(small(sizes), "node", "left_semi"))
+    branched = small(inner.select("doc_id").distinct())
+    settled = rows.join(small(sizes), "node", "left_anti").withColumn("n_rows", F.lit(None).cast("long"))
+    inner = written(inner.unionByName(planted(sets.join(branched, "doc_id", "left_semi"), TREES, ALL_TREES)))
+    for level in range(1, LEVELS):
+        deeper = F.when(F.col("n_rows").isNull(), F.col("node")).otherwise(at_level(level))
+        inner = inner.join(small(_large(inner)), "node", "left").withColumn("node", deeper).drop("n_rows")
+    inner = inner.join(small(_large(inner)), "node", "left")
+    return settled.unionByName(inner).select("node", "doc_id", "signature", "n_rows")
+
+
+def _blocks(crowded: DataFrame, joined: DataFrame) -> DataFrame:
+    """Members of large nodes in blocks that bring all pairs together which are not joined yet.
+
+    `joined` has the component of every linked set. Pairs within a node's largest component
+    need no comparison, so only the members outside it meet all others.
+    """
+    rows = crowded.join(joined, "doc_id", "left").withColumn("joined_id", F.coalesce("joined_id", "doc_id"))
+    groups = rows.groupBy("node", "joined_id").agg(F.count("*").alias("n"))
+    nodes = groups.groupBy("node").agg(F.max(F.struct("n", "joined_id")).alias("most"), F.sum("n").alias("n_all"))
+    n_open = (F.col("n_all") - F.col("most.n")).alias("n_open")
+    nodes = written(nodes.where("n_all > most.n").select("node", F.col("most.joined_id").alias("main"), "n_all", n_open))
+    rows = rows.join(small(nodes), "node")
+    half = NODE_ROWS // 2
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        """Each row in one block of its own side, once for every block of the other side."""
+        counts = {side: F.ceil(F.col(side) / half) for side in (own, other)}
+        block = F.pmod(F.xxhash64("doc_id", "node"), counts[own])
+        rows = rows.withColumn(own, block).withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), counts[other] - 1)))
+        return rows.select(F.xxhash64("node", "n_open", "n_all").alias("node"), "doc_id", "signature")
+
+    return dealt(rows.where("joined_id != main"), "n_open", "n_all").unionByName(dealt(rows, "n_all", "n_open"))
 
 
 def _by_node(rows: DataFrame, compare: Callable[[pd.DataFrame], list], schema: str, buckets: int) -> DataFrame:
@@ -143,19 +175,18 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     Returns doc_id, n_shingles, component_id. Two documents are linked if their shared
     shingles are at least `percent` hundredths of all their shingles. Null and empty texts
     link with nothing and are their own component; equal texts always share one. `doc_id`
-    must be unique and not null. A linked pair is missed only if it parts in every tree:
-    for the least similar pairs 0.2 ** TREES, about three in a million, in nodes that
-    branch once.
+    must be unique and not null. A linked pair is missed only if it parts in every tree: for
+    pairs at 0.8 at most 0.2 ** TREES, about three in a million, however often nodes branch.
     """
     sets = written(shingle_sets(docs, width))
     worded = sets.where("n_shingles > 0")
     classes = worded.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
-    distinct_sets = worded.join(classes.select("doc_id"), "doc_id", "left_semi")
-    buckets = max(1, worded.count() * TREES // BUCKET_ROWS)
+    distinct_sets = written(worded.join(classes.select("doc_id"), "doc_id", "left_semi").select("doc_id", "signature", "tokens"))
     least = (percent / 100 - SURE) * SIGNATURE
 
     def likely(node: pd.DataFrame) -> list:
         """Clusters of members joined by similar signatures, each named by its members."""
+        node = node.drop_duplicates("doc_id")
         tokens = np.frombuffer(b"".join(node["signature"]), dtype=np.uint8).reshape(len(node), -1)
         group = np.arange(len(node))
         for at in range(len(node) - 1):
@@ -170,9 +201,6 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
             found += [(cluster, int(i)) for i in members]
         return found
 
-    members = written(_by_node(tree_nodes(distinct_sets), likely, "node long, doc_id long", buckets).distinct())
-    wanted = docs.select("doc_id", "text").join(small(members.select("doc_id").distinct()), "doc_id", "left_semi")
-
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole)):
             sets = [shingle_set(t, width).view(np.uint8).reshape(-1, 8) for t in batch["text"].to_pylist()]
@@ -205,9 +233,26 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
                 group[group == other] = group[at]
         return found
 
-    contents = members.join(wanted.mapInArrow(full_sets, "doc_id long, shingles binary"), "doc_id")
-    links = _by_node(contents, confirmed, "a long, b long", buckets)
-    linked = components(links).select(F.col("node").alias("first_id"), F.col("component").alias("joined_id"))
+    def links_within(nodes: DataFrame) -> DataFrame:
+        """Links that join the members of each node as far as their full sets are alike."""
+        buckets = max(1, nodes.count() // BUCKET_ROWS)
+        members = written(_by_node(nodes, likely, "node long, doc_id long", buckets).distinct())
+        wanted = docs.select("doc_id", "text").join(small(members.select("doc_id").distinct()), "doc_id", "left_semi")
+        contents = members.join(wanted.mapInArrow(full_sets, "doc_id long, shingles binary"), "doc_id")
+        return _by_node(contents, confirmed, "a long, b long", max(buckets, members.count() // NODE_ROWS))
+
+    def joined(links: DataFrame) -> DataFrame:
+        return components(links).select(F.col("node").alias("doc_id"), F.col("component").alias("joined_id"))
+
+    nodes = tree_nodes(distinct_sets)
+    part = F.pmod(F.xxhash64("doc_id", "node"), F.ceil(F.col("n_rows") / NODE_ROWS))
+    parts = F.when(F.col("n_rows").isNull(), F.col("node")).otherwise(F.xxhash64("node", part))
+    links = written(links_within(nodes.select(parts.alias("node"), "doc_id", "signature")))
+    linked = joined(links)
+    crowded = written(nodes.where("n_rows is not null").drop("n_rows"))
+    if not crowded.isEmpty():
+        linked = joined(links.unionByName(links_within(_blocks(crowded, linked))))
+    linked = linked.withColumnRenamed("doc_id", "first_id")
     firsts = classes.select(F.col("digest"), F.col("doc_id").alias("first_id")).join(linked, "first_id", "left")
     found = worded.select("doc_id", "n_shingles", "digest").join(
         firsts.select("digest", F.coalesce("joined_id", "first_id").alias("component_id")), "digest"
