@@ -17,7 +17,7 @@ from unitledger.session import checkpoint_dir
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without words or without a main language."""
+    """Drop documents without letters or in none of the languages that occur."""
     return language.with_known_language(docs, language.train(docs))
 
 

@@ -103,16 +103,19 @@ def train(labelled: DataFrame, per_language: int = TRAINING_DOCUMENTS) -> Langua
 
 
 def _word_scores(texts: list[str | None], model: LanguageModel) -> tuple[np.ndarray, ...]:
-    """Score of each word under each language; languages that don't use its script score lowest."""
+    """Score of each word under each language, and whether any language uses its script.
+
+    Languages that don't use a word's script score lowest.
+    """
     buckets, starts, ends, scripts, per_text, offsets = _words(texts)
     scores = np.zeros((len(starts), len(model.languages)), dtype=np.float32)
+    allowed = model.scripts.T[scripts]
     if len(starts):
         cuts = np.stack([starts - 1, np.minimum(ends - 1, len(buckets) - 1)], axis=1).ravel()
         for k, weights in enumerate(model.weights):
             scores[:, k] = np.add.reduceat(weights[buckets], cuts)[::2]
-        allowed = model.scripts.T[scripts]
         scores[~allowed & allowed.any(axis=1, keepdims=True)] = -1e6
-    return scores, per_text, starts, ends, offsets
+    return scores, per_text, starts, ends, offsets, allowed.any(axis=1)
 
 
 def _paths(scores: np.ndarray, per_text: np.ndarray, penalty: float) -> np.ndarray:
@@ -145,7 +148,7 @@ def _paths(scores: np.ndarray, per_text: np.ndarray, penalty: float) -> np.ndarr
 
 
 def label_texts(texts: list[str | None], model: LanguageModel, penalty: float = SWITCH_PENALTY, spans: bool = True) -> pd.DataFrame:
-    """Language, share of words in it, and one-language spans (code points) of each text."""
+    """Language, share of words in it, words in scripts of any language, and one-language spans (code points) of each text."""
     parts, at = [], 0
     while at < len(texts):
         size, end = 0, at
@@ -164,11 +167,12 @@ def label_texts(texts: list[str | None], model: LanguageModel, penalty: float =
     found = pd.DataFrame({
         "lang_pred": languages[np.where(named, counts.argmax(axis=1), len(model.languages))],
         "score": np.where(named, counts.max(axis=1) / np.maximum(per_text, 1), 0.0),
+        "n_fitting": np.bincount(owner, np.concatenate([p[2][5] for p in parts]), minlength=len(texts)),
     })
     if spans:
         found["spans"] = [[] for _ in texts]
         word = 0
-        for start, end, (_, _, starts, ends, offsets) in parts:
+        for start, end, (_, _, starts, ends, offsets, _) in parts:
             own = path[word : word + len(starts)]
             text_of = np.searchsorted(offsets, starts, side="right") - 1
             cuts = np.flatnonzero((np.diff(own) != 0) | (np.diff(text_of) != 0)) + 1
@@ -200,13 +204,21 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(labelled, SPANS)
 
 
-def with_known_language(docs: DataFrame, model: LanguageModel, least_share: float = 0.5) -> DataFrame:
-    """Documents, with all their columns, that have words and are mostly in one language."""
+def with_known_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """Documents, with all their columns, that have letters and a word that fits a learned language.
+
+    Texts in several languages stay, whatever the share of each. A model without languages
+    rules out no text that has letters.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = label_texts(batch["text"].to_pylist(), shared.value, spans=False)
-            yield batch.filter(pa.array((found["lang_pred"] != UNKNOWN) & (found["score"] >= least_share)))
+            texts = batch["text"].to_pylist()
+            if shared.value.languages and texts:
+                found = label_texts(texts, shared.value, spans=False)
+                yield batch.filter(pa.array((found["lang_pred"] != UNKNOWN) & (found["n_fitting"] > 0)))
+            else:
+                yield batch.filter(pa.array([_has_letter(t) for t in texts], pa.bool_()))
 
     return docs.mapInArrow(kept, docs.schema)
