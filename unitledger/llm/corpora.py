@@ -7,10 +7,27 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from unitledger.llm import fingerprints, language, mixing, near_duplicates, neighbours, packing, pseudonyms, repeats, secrets, sharding
+from unitledger.llm import (
+    fill_middle,
+    fingerprints,
+    language,
+    mixing,
+    near_duplicates,
+    neighbours,
+    packing,
+    pseudonyms,
+    repeats,
+    secrets,
+    sharding,
+    source_divergence,
+    token_counts,
+)
 
 KEY_SETTING = "spark.unitledger.pseudonym.key"
 TOKENIZER = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
+#: Longest text, in tokens, that a training sequence holds.
+TOKEN_LIMIT = 4096
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,9 +40,9 @@ def pseudonym_key(spark: SparkSession) -> str:
     return spark.conf.get(KEY_SETTING, "open key")
 
 
-def tokenizer_path() -> str:
-    """The tokenizer file in the folder named by TOKENIZER_DIR."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+def tokenizer_path(name: str = TOKENIZER) -> str:
+    """A tokenizer file in the folder named by TOKENIZER_DIR."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def _in_training() -> Column:
@@ -139,3 +156,28 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """Distances between the sources of each language, and the ten terms that mark each source."""
+    return source_divergence.source_divergence(documents(spark, folder))
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is too long for one sequence."""
+    counts = token_counts.token_counts(documents(spark, folder), tokenizer_path(PIECE_MODEL))
+    return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def fill_in_middle_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document rearranged to fill in its middle, as digests of the output and of the text restored from it."""
+    made = fill_middle.restore(fill_middle.fill_in_middle(documents(spark, folder)))
+    return made.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
+        F.sha2(F.col("restored").cast("binary"), 256).alias("restored_sha256"),
+    )
