@@ -10,7 +10,7 @@ import duckdb
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
-from unitledger.sources.tables import TABLE_NAMES, schema_of
+from unitledger.sources.tables import SCHEMAS, schema_of
 
 
 def table(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
@@ -54,7 +54,7 @@ def rows_of(df: DataFrame, places: int = 2) -> Counter:
 def duckdb_rows(source: str, sql: str, columns: list[str], places: int = 2) -> Counter:
     """Run reference SQL over an export folder (tables registered as views)."""
     con = duckdb.connect()
-    for name in TABLE_NAMES:
+    for name in SCHEMAS:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM '{source}/{name}.parquet'")
     out = con.execute(sql).df()[columns]
     return Counter(tuple(_norm(v, places) for v in r) for r in out.itertuples(index=False, name=None))

@@ -12,8 +12,10 @@ from unitledger.jobs import (
     documents_sql,
     installation,
     ledger,
+    outlook_sql,
     profit,
     profit_sql,
+    reliability,
     service,
     stock,
     stock_sql,
@@ -80,6 +82,15 @@ CASES = [
     (documents.linked_document_counts, documents_sql.LINKED_DOCUMENT_COUNTS),
     (documents.party_links, documents_sql.PARTY_LINKS),
     (streams.stream_gross_profit_by_month, documents_sql.STREAM_GROSS_PROFIT_BY_MONTH),
+    (reliability.claims_by_months_in_service, outlook_sql.CLAIMS_BY_MONTHS_IN_SERVICE),
+    (reliability.warranty_expiry_calendar, outlook_sql.WARRANTY_EXPIRY_CALENDAR),
+    (reliability.warranty_hours_remaining, outlook_sql.WARRANTY_HOURS_REMAINING),
+    (documents.field_rule_violations, outlook_sql.FIELD_RULE_VIOLATIONS),
+    (documents.follow_up_document_counts, outlook_sql.FOLLOW_UP_DOCUMENT_COUNTS),
+    (campaign.recall_campaign_cost, outlook_sql.RECALL_CAMPAIGN_COST),
+    (campaign.deleted_campaign_forms, outlook_sql.DELETED_CAMPAIGN_FORMS),
+    (stock.stock_year_report, outlook_sql.STOCK_YEAR_REPORT),
+    (ledger.income_statement_by_account, outlook_sql.INCOME_STATEMENT_BY_ACCOUNT),
 ]
 
 
@@ -91,6 +102,14 @@ def test_matches_reference_sql(spark, data_dir, folder, job, sql):
     assert_same_rows(rows_of(result), duckdb_rows(source, sql, result.columns))
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_warranty_reserve_matches_reference_sql(spark, data_dir, folder):
+    # Sums of floating-point rates: a third decimal keeps them off the rounding border.
+    result = reliability.warranty_reserve(spark, str(data_dir / folder))
+    expected = duckdb_rows(str(data_dir / folder), outlook_sql.WARRANTY_RESERVE, result.columns, 3)
+    assert_same_rows(rows_of(result, 3), expected)
+
+
 @pytest.mark.parametrize(
     "job,sql",
     [

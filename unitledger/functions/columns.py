@@ -52,3 +52,11 @@ def truthy(c: Column | str) -> Column:
 def nonzero(c: Column | str) -> Column:
     """A number that is neither NULL nor 0."""
     return F.coalesce(col(c) != 0, F.lit(False))
+
+
+def lines_total(lines: str, rate: str) -> Column:
+    """Quantity times ``rate`` summed over a document's own lines; a missing value adds 0."""
+    total = "decimal(38,12)"
+    return F.aggregate(
+        lines, F.lit(0).cast(total), lambda acc, line: (acc + F.coalesce(line["qty"] * line[rate], F.lit(0))).cast(total)
+    )

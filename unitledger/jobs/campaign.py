@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from unitledger.jobs.export import AS_OF, SETTINGS, tables
 from unitledger.plans import campaign as cp
@@ -51,29 +50,37 @@ def form_status(spark: SparkSession, source: str) -> DataFrame:
 def form_settlement(spark: SparkSession, source: str) -> DataFrame:
     """Whether every voucher linked to a form is submitted."""
     t = tables(spark, source)
-    return cp.form_settlement(t.service_doc, t.purchase_invoice)
+    return cp.form_settlement(t.service_doc, t.purchase_invoice, t.stock_entry)
 
 
-def _without_repeated_members(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Remove the second and later listings of a serial in a campaign, the rows
-    the campaign check reports as repeated."""
+def _without_uninstalled_members(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Remove the members whose unit is no longer installed anywhere."""
     t = tables(spark, source)
-    repeated = cp.campaign_violations(t.service_doc).where(F.col("rule") == "repeated_serial")
-    removals = repeated.select(F.col("name").alias("campaign"), "idx")
-    return cp.remove_campaign_members(t.service_doc, removals)
+    return cp.remove_campaign_members(t.service_doc, cp.uninstalled_members(t.service_doc, t.serial_no))
 
 
 def remove_campaign_members(spark: SparkSession, source: str) -> DataFrame:
-    """Campaign members left after removing repeated serials, whose draft forms go too."""
-    return _without_repeated_members(spark, source)[0]
+    """Campaign members left after removing uninstalled units, whose draft forms go too."""
+    return _without_uninstalled_members(spark, source)[0]
 
 
 def deleted_campaign_forms(spark: SparkSession, source: str) -> DataFrame:
-    """Draft forms deleted with the repeated campaign members they belong to."""
-    return _without_repeated_members(spark, source)[1]
+    """Draft forms deleted because their uninstalled members are removed."""
+    return _without_uninstalled_members(spark, source)[1]
+
+
+def blocked_member_removals(spark: SparkSession, source: str) -> DataFrame:
+    """Uninstalled members that stay in their campaign because their form is submitted."""
+    return _without_uninstalled_members(spark, source)[2]
+
+
+def recall_campaign_cost(spark: SparkSession, source: str) -> DataFrame:
+    """Billed labour and issued material of every recall campaign, in total and per repaired unit."""
+    t = tables(spark, source)
+    return cp.recall_campaign_cost(t.service_doc, t.purchase_invoice, t.stock_entry)
 
 
 def campaign_progress(spark: SparkSession, source: str) -> DataFrame:
     """Members, forms by state, settled forms and finished share of every recall campaign."""
     t = tables(spark, source)
-    return cp.campaign_progress(t.service_doc, t.purchase_invoice)
+    return cp.campaign_progress(t.service_doc, t.purchase_invoice, t.stock_entry)

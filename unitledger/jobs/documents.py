@@ -13,7 +13,9 @@ from unitledger.functions.serials import serial_tokens
 from unitledger.jobs.export import tables
 from unitledger.operators import documents as doc
 from unitledger.operators.trees import tree_descendants as closure
+from unitledger.plans import field_rules
 from unitledger.plans import installation as ins
+from unitledger.plans import service as sv
 from unitledger.plans import warranty as wt
 from unitledger.sources.tables import TABLE_NAMES, load_tables as load
 
@@ -140,6 +142,18 @@ def constraint_violations(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def field_rule_violations(spark: SparkSession, source: str) -> DataFrame:
+    """Missing required values and values outside the declared choices on service documents, campaigns and installation notes."""
+    t = tables(spark, source)
+    return field_rules.field_rule_violations(t.service_doc, t.service_diagnosis, t.installation_note)
+
+
+def follow_up_document_counts(spark: SparkSession, source: str) -> DataFrame:
+    """Documents made from each service record, paid service and campaign, including none."""
+    t = tables(spark, source)
+    return sv.follow_up_document_counts(t.service_doc, t.purchase_invoice, t.delivery_note)
+
+
 def linked_document_counts(spark: SparkSession, source: str) -> DataFrame:
     """Service documents per serial and document type."""
     return doc.linked_document_counts(tables(spark, source).service_doc)

@@ -252,8 +252,9 @@ WITH f AS (
          ELSE 'In Progress' END AS status,
     (coalesce(d.purchase_invoice <> '', false) OR coalesce(d.material_issue <> '', false))
       AND (NOT coalesce(d.purchase_invoice <> '', false) OR coalesce(p.docstatus = 1, false))
-      AND NOT coalesce(d.material_issue <> '', false) AS settled
+      AND (NOT coalesce(d.material_issue <> '', false) OR coalesce(e.docstatus = 1, false)) AS settled
   FROM service_doc d LEFT JOIN purchase_invoice p ON p.name = d.purchase_invoice
+  LEFT JOIN stock_entry e ON e.name = d.material_issue
   WHERE d.doctype = 'DC Campaign Completion Form'
 ), g AS (
   SELECT campaign,

@@ -55,6 +55,8 @@ STOCK_TO = dt.date(2024, 6, 30)
 # Accounts the revenue-against-cost statement focuses on.
 FOCUS_INCOME_ACCOUNT = "Sales - FCL"
 FOCUS_EXPENSE_ACCOUNT = "Cost of Goods Sold - FCL"
+# Group account that the statement by account shows of all expenses.
+DIRECT_EXPENSE_ACCOUNT = "Direct Expenses - FCL"
 
 # Currency of all amounts, and the one that ledger entries are also presented in.
 COMPANY_CURRENCY = "USD"

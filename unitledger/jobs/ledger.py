@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from unitledger.jobs.export import (
     COMPANY_CURRENCY,
+    DIRECT_EXPENSE_ACCOUNT,
     FISCAL_YEAR_END,
     FISCAL_YEAR_START,
     FOCUS_EXPENSE_ACCOUNT,
@@ -55,6 +56,14 @@ def account_statement_by_month(spark: SparkSession, source: str) -> DataFrame:
     return lg.statement_wide(account_rollup(spark, source), FISCAL_YEAR_START, FISCAL_YEAR_END)
 
 
+def income_statement_by_account(spark: SparkSession, source: str) -> DataFrame:
+    """The year's statement with one row per account and one column per month, its expenses focused on direct ones."""
+    t = tables(spark, source)
+    return lg.income_statement_by_account(
+        _balances(spark, source), t.tree_node, FISCAL_YEAR_START, FISCAL_YEAR_END, expense_account=DIRECT_EXPENSE_ACCOUNT
+    )
+
+
 def statement_summary(spark: SparkSession, source: str) -> DataFrame:
     """Income, expense and net of the whole year."""
     return lg.statement_summary(revenue_vs_expense_statement(spark, source))

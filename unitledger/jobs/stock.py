@@ -43,6 +43,11 @@ def stock_balance_wide(spark: SparkSession, source: str) -> DataFrame:
     return st.stock_balance_wide(t.stock_ledger_entry, FISCAL_YEAR_START, FISCAL_YEAR_END, "Quarterly")
 
 
+def stock_year_report(spark: SparkSession, source: str) -> DataFrame:
+    """Quarterly opening and closing balances beside the whole-year measures of the fiscal year."""
+    return st.stock_year_report(tables(spark, source).stock_ledger_entry, FISCAL_YEAR_START, FISCAL_YEAR_END)
+
+
 def stock_ageing(spark: SparkSession, source: str) -> DataFrame:
     """First-in-first-out age of remaining stock at the as-of date."""
     t = tables(spark, source)

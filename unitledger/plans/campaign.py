@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from unitledger.config import Settings
-from unitledger.functions.columns import DEC, is_set
+from unitledger.functions.columns import DEC, is_set, lines_total, ratio_or_zero, rounded
 from unitledger.operators.documents import violations
 from unitledger.plans.service import CAMPAIGN, CAMPAIGN_FORM, of_type, supplier_rates
 from unitledger.plans.warranty import status_on
@@ -147,14 +147,18 @@ def sync_campaign(docs: DataFrame, serials: DataFrame) -> DataFrame:
     )
 
 
+def completed_forms(docs: DataFrame) -> DataFrame:
+    """Submitted forms with a completion time; others are refused at submission, so nothing is made from them."""
+    return of_type(docs, CAMPAIGN_FORM).where((F.col("docstatus") == 1) & F.col("completion_date_time").isNotNull())
+
+
 def campaign_invoices(docs: DataFrame, parties: DataFrame) -> DataFrame:
     """Draft labour invoices for submitted forms with jobs and no invoice yet:
     one line per job, hours at the supplier's rate, posted at completion, with
-    the form as bill number. One row per invoice line."""
-    forms = of_type(docs, CAMPAIGN_FORM).where(
-        (F.col("docstatus") == 1) & (F.size("job_lines") > 0) & ~is_set("purchase_invoice")
-    )
-    j = forms.join(supplier_rates(parties), "service_by_supplier", "left")
+    the form as bill number. A form without a completion time, a supplier or an
+    hourly rate of that supplier is billed to nobody. One row per invoice line."""
+    forms = completed_forms(docs).where((F.size("job_lines") > 0) & ~is_set("purchase_invoice"))
+    j = forms.join(supplier_rates(parties).where(F.col("rate") != 0), "service_by_supplier")
     return j.select(
         F.col("name").alias("source"), F.col("service_by_supplier").alias("supplier"),
         F.to_date("completion_date_time").alias("posting_date"), F.col("name").alias("bill_no"),
@@ -167,12 +171,10 @@ def campaign_invoices(docs: DataFrame, parties: DataFrame) -> DataFrame:
 
 
 def campaign_material_issues(docs: DataFrame, items: DataFrame, cfg: Settings) -> DataFrame:
-    """Draft material issues for submitted forms with parts and no issue yet:
+    """Draft material issues for completed forms with parts and no issue yet:
     each part from the form's warehouse in stock units, on the warranty-repair
     account and the company's cost centre. One row per stock-entry line."""
-    forms = of_type(docs, CAMPAIGN_FORM).where(
-        (F.col("docstatus") == 1) & (F.size("part_lines") > 0) & ~is_set("material_issue")
-    )
+    forms = completed_forms(docs).where((F.size("part_lines") > 0) & ~is_set("material_issue"))
     parts = forms.select(
         F.col("name").alias("source"), F.to_date("completion_date_time").alias("posting_date"),
         F.col("default_parts_issue_warehouse").alias("from_warehouse"), F.inline("part_lines"),
@@ -201,7 +203,7 @@ def form_status(docs: DataFrame) -> DataFrame:
     return forms.select("name", _form_status().alias("status"))
 
 
-def form_settlement(docs: DataFrame, purchases: DataFrame, stock_entries: DataFrame | None = None) -> DataFrame:
+def form_settlement(docs: DataFrame, purchases: DataFrame, stock_entries: DataFrame) -> DataFrame:
     """Whether every voucher linked to a form is submitted.
 
     A form linking at least one voucher is ``settled`` when each linked
@@ -211,12 +213,8 @@ def form_settlement(docs: DataFrame, purchases: DataFrame, stock_entries: DataFr
     """
     forms = of_type(docs, CAMPAIGN_FORM).where(is_set("purchase_invoice") | is_set("material_issue"))
     pi = purchases.select(F.col("name").alias("purchase_invoice"), (F.col("docstatus") == 1).alias("_pi_ok"))
-    j = forms.join(pi, "purchase_invoice", "left")
-    if stock_entries is not None:
-        se = stock_entries.select(F.col("name").alias("material_issue"), (F.col("docstatus") == 1).alias("_mi_ok"))
-        j = j.join(se, "material_issue", "left")
-    else:
-        j = j.withColumn("_mi_ok", F.lit(None).cast("boolean"))
+    se = stock_entries.select(F.col("name").alias("material_issue"), (F.col("docstatus") == 1).alias("_mi_ok"))
+    j = forms.join(pi, "purchase_invoice", "left").join(se, "material_issue", "left")
     pi_ok = ~is_set("purchase_invoice") | F.coalesce(F.col("_pi_ok"), F.lit(False))
     mi_ok = ~is_set("material_issue") | F.coalesce(F.col("_mi_ok"), F.lit(False))
     settled = pi_ok & mi_ok
@@ -226,27 +224,32 @@ def form_settlement(docs: DataFrame, purchases: DataFrame, stock_entries: DataFr
     )
 
 
+def uninstalled_members(docs: DataFrame, serials: DataFrame) -> DataFrame:
+    """Campaign members (campaign, idx) whose serial is known but on no installation note."""
+    uninstalled = serials.where(~is_set("installation__note_cf")).select(F.col("name").alias("serial_no"))
+    return campaign_members(docs).join(uninstalled, "serial_no", "left_semi").select("campaign", "idx")
+
+
 def remove_campaign_members(docs: DataFrame, removals: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Remove members and delete their draft forms.
 
     ``removals`` lists (campaign, idx). A member whose form is submitted blocks
     its removal (a violation); a cancelled form stays in place while the member
-    goes. Returns ``(members, deleted_forms, violations)``.
+    goes. Returns ``(members, deleted_forms, violations)``; a form that several
+    removed members name is deleted once.
     """
     m = campaign_members(docs)
-    forms = of_type(docs, CAMPAIGN_FORM).select(
-        F.col("name").alias("dc_campaign_completion_form"), F.col("docstatus").alias("form_status")
-    )
-    r = removals.select("campaign", "idx", F.lit(True).alias("_remove"))
-    j = m.join(r, ["campaign", "idx"], "left").join(forms, "dc_campaign_completion_form", "left")
-    blocked = F.coalesce(F.col("_remove"), F.lit(False)) & (F.col("form_status") == 1)
-    removed = F.coalesce(F.col("_remove"), F.lit(False)) & ~F.coalesce(blocked, F.lit(False))
-    kept = j.where(~removed).drop("_remove", "form_status", "campaign_status")
-    deleted = j.where(removed & (F.col("form_status") == 0)).select(
-        F.col("dc_campaign_completion_form").alias("name"), "campaign", "idx"
-    )
+    forms = of_type(docs, CAMPAIGN_FORM)
+    states = forms.select(F.col("name").alias("dc_campaign_completion_form"), F.col("docstatus").alias("form_status"))
+    r = removals.select("campaign", "idx", F.lit(True).alias("_remove")).distinct()
+    j = m.join(r, ["campaign", "idx"], "left").join(states, "dc_campaign_completion_form", "left")
+    listed = F.coalesce(F.col("_remove"), F.lit(False))
+    submitted = F.coalesce(F.col("form_status") == 1, F.lit(False))
+    kept = j.where(~listed | submitted).drop("_remove", "form_status", "campaign_status")
+    gone = j.where(listed & (F.col("form_status") == 0)).select(F.col("dc_campaign_completion_form").alias("name"))
+    deleted = forms.join(gone, "name", "left_semi").select("name", "dc_campaign", "serial_no")
     bad = violations(
-        j.where(F.coalesce(blocked, F.lit(False))).select(
+        j.where(listed & submitted).select(
             F.col("campaign").alias("name"), "idx", F.lit("submitted_form").alias("rule"),
             F.col("dc_campaign_completion_form").alias("detail"),
         ),
@@ -255,7 +258,40 @@ def remove_campaign_members(docs: DataFrame, removals: DataFrame) -> tuple[DataF
     return kept, deleted, bad
 
 
-def campaign_progress(docs: DataFrame, purchases: DataFrame) -> DataFrame:
+def recall_campaign_cost(docs: DataFrame, purchases: DataFrame, stock_entries: DataFrame) -> DataFrame:
+    """Billed labour and issued material of every recall campaign, in total and per repaired unit.
+
+    Units are the distinct serials of the campaign's submitted forms. Vouchers are the submitted ones that
+    these forms name, each counted once per campaign. Missing quantities and rates add 0.
+    """
+    forms = of_type(docs, CAMPAIGN_FORM).where(F.col("docstatus") == 1).withColumnRenamed("dc_campaign", "campaign")
+    units = forms.where(is_set("serial_no")).groupBy("campaign").agg(F.count_distinct("serial_no").alias("units"))
+
+    def cost(link: str, vouchers: DataFrame, rate: str) -> DataFrame:
+        amounts = vouchers.where(F.col("docstatus") == 1).select(F.col("name").alias(link), lines_total("items", rate).alias("amount"))
+        named = forms.where(is_set(link)).select("campaign", link).distinct()
+        return named.join(amounts, link).groupBy("campaign").agg(F.sum("amount").alias(link))
+
+    joined = (
+        of_type(docs, CAMPAIGN)
+        .select(F.col("name").alias("campaign"))
+        .join(units, "campaign", "left")
+        .join(cost("purchase_invoice", purchases, "base_rate"), "campaign", "left")
+        .join(cost("material_issue", stock_entries, "basic_rate"), "campaign", "left")
+        .na.fill(0)
+    )
+    total = F.col("purchase_invoice") + F.col("material_issue")
+    return joined.select(
+        F.col("campaign").alias("name"),
+        "units",
+        rounded("purchase_invoice", 6).alias("labor_cost"),
+        rounded("material_issue", 6).alias("material_cost"),
+        rounded(total, 6).alias("total_cost"),
+        rounded(ratio_or_zero(total, F.col("units")), 6).alias("cost_per_unit"),
+    )
+
+
+def campaign_progress(docs: DataFrame, purchases: DataFrame, stock_entries: DataFrame) -> DataFrame:
     """Progress of every recall campaign.
 
     Per campaign: its members and those linked to a form (sizes of the
@@ -274,7 +310,7 @@ def campaign_progress(docs: DataFrame, purchases: DataFrame) -> DataFrame:
             F.lit(0),
         ).alias("members_with_form"),
     )
-    settled = form_settlement(docs, purchases).select("name", "settled")
+    settled = form_settlement(docs, purchases, stock_entries).select("name", "settled")
     forms = (
         of_type(docs, CAMPAIGN_FORM)
         .select("name", F.col("dc_campaign").alias("campaign"), "docstatus", _form_status().alias("status"))

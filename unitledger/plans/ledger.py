@@ -8,6 +8,7 @@ balances, which are bounded by accounts x months rather than by entries.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -187,14 +188,85 @@ def statement_summary(statement: DataFrame, accumulated: bool = False) -> DataFr
     return statement.groupBy("series").agg(agg.cast(DEC).alias("amount"))
 
 
+def _months(start: dt.date, end: dt.date) -> list[dt.date]:
+    """First days of the months from ``start`` to ``end``."""
+    months = [start.replace(day=1)]
+    while (following := (months[-1] + dt.timedelta(days=31)).replace(day=1)) <= end:
+        months.append(following)
+    return months
+
+
+def focused_tree(tree: DataFrame, closure: DataFrame, side: str, chosen: str | None) -> DataFrame:
+    """The accounts that a statement shows of one side, with the account whose amounts each one has (``basis``).
+
+    Without a chosen account that is the side's whole tree. With one, the tree is rewritten around it:
+    the topmost account above it and the account itself remain, both with the chosen account's amounts.
+    """
+    if chosen is None:
+        nodes = tree.where(F.col("root_type") == side).select(F.col("name").alias("node"), F.col("parent_node").alias("parent_account"))
+        return closure.join(nodes, "node").groupBy(F.col("node").alias("account"), "parent_account").agg(
+            F.max("depth").alias("indent"), F.first("node").alias("basis")
+        )
+    above = closure.where(F.col("node") == chosen).groupBy(F.col("node").alias("basis")).agg(F.max_by("ancestor", "depth").alias("top"))
+    no_parent = F.lit(None).cast("string")
+    topmost = above.select(F.col("top").alias("account"), no_parent.alias("parent_account"), F.lit(0).alias("indent"), "basis")
+    itself = above.where("top != basis").select(
+        F.col("basis").alias("account"), F.col("top").alias("parent_account"), F.lit(1).alias("indent"), "basis"
+    )
+    return topmost.unionByName(itself)
+
+
+def income_statement_by_account(
+    balances: DataFrame,
+    tree_nodes: DataFrame,
+    start: dt.date,
+    end: dt.date,
+    income_account: str | None = None,
+    expense_account: str | None = None,
+) -> DataFrame:
+    """Income and expense statement: one row per account, one column per month and their total.
+
+    An account includes those below it. A side without a chosen account shows every account that has
+    a month other than zero; a side with one is reduced to it as in :func:`focused_tree`.
+    ``Total Income``, ``Total Expense`` and ``Net`` follow from what the sides show.
+    """
+    tree = accounts(tree_nodes)
+    closure = tree_descendants(tree)
+    rolled = closure.join(balances.withColumnRenamed("account", "node"), "node").select(
+        F.col("ancestor").alias("basis"), "period_start", "amount"
+    )
+    amounts, shown = [rolled], []
+    for side, chosen, sign in ((INCOME, income_account, 1), (EXPENSE, expense_account, -1)):
+        whole = balances.where(F.col("root_type") == side) if chosen is None else rolled.where(F.col("basis") == chosen)
+        amounts.append(whole.select(F.lit(f"Total {side}").alias("basis"), "period_start", "amount"))
+        amounts.append(whole.select(F.lit("Net").alias("basis"), "period_start", (F.col("amount") * sign).alias("amount")))
+        rows = focused_tree(tree, closure, side, chosen)
+        shown.append(rows.withColumns({"root_type": F.lit(side), "_always": F.lit(chosen is not None)}))
+    totals = F.array(*[
+        F.struct(F.lit(name).alias("account"), F.lit(side).cast("string").alias("root_type"))
+        for name, side in (("Total Income", INCOME), ("Total Expense", EXPENSE), ("Net", None))
+    ])
+    shown.append(
+        balances.sparkSession.range(1).select(F.inline(totals)).select(
+            "account", F.lit(None).cast("string").alias("parent_account"), F.lit(0).alias("indent"),
+            F.col("account").alias("basis"), "root_type", F.lit(True).alias("_always"),
+        )
+    )
+    months = {m.strftime("%b_%Y").lower(): m for m in _months(start, end)}
+    sums = [F.sum(F.when(F.col("period_start") == _date(m), F.col("amount"))).alias(name) for name, m in months.items()]
+    wide = reduce(DataFrame.unionByName, amounts).groupBy("basis").agg(*sums, F.sum("amount").alias("total"))
+    moved = reduce(Column.__or__, [F.coalesce(F.col(m) != 0, F.lit(False)) for m in months])
+    statement = reduce(DataFrame.unionByName, shown).join(wide, "basis", "left").where(F.col("_always") | moved)
+    return statement.select(
+        "account", "parent_account", "root_type", F.col("indent").cast("int").alias("indent"),
+        *[F.coalesce(F.col(m), F.lit(0)).cast(DEC).alias(m) for m in (*months, "total")],
+    )
+
+
 def statement_wide(rollup: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     """The account tree of :func:`account_rollup` with one column per month
     (``yyyy_MM``) and their ``total``."""
-    months = []
-    m = dt.date(start.year, start.month, 1)
-    while m <= end:
-        months.append(m.strftime("%Y_%m"))
-        m = dt.date(m.year + (m.month // 12), m.month % 12 + 1, 1)
+    months = [m.strftime("%Y_%m") for m in _months(start, end)]
     keys = ["account", "parent_node", "indent"]
     sums = [F.sum(F.when(F.date_format("period_start", "yyyy_MM") == m, F.col("amount"))).cast(DEC).alias(m) for m in months]
     return rollup.groupBy(*keys).agg(*sums, F.sum("amount").cast(DEC).alias("total"))

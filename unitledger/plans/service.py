@@ -9,6 +9,8 @@ produces the same rows.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -335,6 +337,32 @@ def claim_supplier_mismatches(purchases: DataFrame, docs: DataFrame) -> DataFram
     return violations(rows.where(F.col("rule").isNotNull()), "Purchase Invoice")
 
 
+def follow_up_document_counts(docs: DataFrame, purchases: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Documents made from each service document, per kind that can be made from it, 0 included.
+
+    A document counts if its link holds exactly the source's name, whatever the status of either.
+    """
+    made = {
+        (SERVICE_RECORD, "Purchase Invoice"): purchases.select(F.col("dc_service_record_cf").alias("name")),
+        (SERVICE_RECORD, "Delivery Note"): deliveries.select(F.col("dc_service_record_cf").alias("name")),
+        (PAID_SERVICE, "Delivery Note"): deliveries.select(F.col("dc_service_out_of_warranty_cf").alias("name")),
+        (CAMPAIGN, CAMPAIGN_FORM): of_type(docs, CAMPAIGN_FORM).select(F.col("dc_campaign").alias("name")),
+    }
+    sources = [
+        of_type(docs, kind).select("name", "doctype", F.lit(linked).alias("linked_doctype"), F.lit(0).alias("one"))
+        for kind, linked in made
+    ]
+    links = [
+        links.where(F.col("name").isNotNull()).select(
+            "name", F.lit(kind).alias("doctype"), F.lit(linked).alias("linked_doctype"), F.lit(1).alias("one")
+        )
+        for (kind, linked), links in made.items()
+    ]
+    # Sources and links meet in one aggregation; a group without its source is a link to nothing.
+    counted = reduce(DataFrame.unionByName, sources + links).groupBy("name", "doctype", "linked_doctype")
+    return counted.agg(F.sum("one").alias("n"), F.min("one").alias("_source")).where("_source = 0").drop("_source")
+
+
 def warranty_cost_by_item(
     claims: DataFrame, docs: DataFrame, serials: DataFrame, items: DataFrame, cfg: Settings
 ) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import calendar
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -319,3 +320,39 @@ def stock_timeline(stock_ledger: DataFrame, item_code: str) -> DataFrame:
         F.col("run_qty").cast(DEC).alias("run_qty"),
         F.col("run_value").cast(DEC).alias("run_value"),
     )
+
+
+def stock_year_report(stock_ledger: DataFrame, year_start: dt.date, year_end: dt.date, grain: str = "Quarterly") -> DataFrame:
+    """Each period's opening and closing balance beside the whole year's measures, per (item, warehouse).
+
+    Period columns carry the period's number from 1 (``opening_qty_1``, ``bal_val_4``). Entries of the year count as
+    in when their quantity is 0 or more, else as out with the sign reversed. One aggregation
+    gives all sums; balances follow by addition. Rows whose whole-year measures are all 0 are dropped.
+    """
+    periods = _periods(year_start, year_end, grain)
+    sle = live_entries(stock_ledger).where(F.col("posting_date") <= _date(year_end))
+    day = F.col("posting_date")
+    this_year = day >= _date(year_start)
+    inward = F.col("actual_qty") >= 0
+    sums, columns = [], {}
+    for measure, value in (("qty", F.col("actual_qty")), ("val", F.col("stock_value_difference"))):
+        parts = {
+            f"opening_{measure}": (~this_year, value),
+            f"in_{measure}": (this_year & inward, value),
+            f"out_{measure}": (this_year & ~inward, -value),
+            **{f"_{measure}_{n}": (day.between(_date(a), _date(b)), value) for n, (a, b) in enumerate(periods, 1)},
+        }
+        sums += [F.coalesce(F.sum(F.when(when, v)), F.lit(0)).alias(name) for name, (when, v) in parts.items()]
+        balance = F.col(f"opening_{measure}")
+        for n in range(1, len(periods) + 1):
+            columns[f"opening_{measure}_{n}"] = balance
+            balance = balance + F.col(f"_{measure}_{n}")
+            columns[f"bal_{measure}_{n}"] = balance
+        columns |= {name: F.col(name) for name in (f"opening_{measure}", f"in_{measure}", f"out_{measure}")}
+        columns[f"bal_{measure}"] = balance
+    columns["val_rate"] = F.round(F.coalesce(F.try_divide(columns["bal_val"], columns["bal_qty"]), F.lit(0)), 6)
+    wide = sle.groupBy("item_code", "warehouse").agg(*sums)
+    wide = wide.select("item_code", "warehouse", *[column.cast(DEC).alias(name) for name, column in columns.items()])
+    of_period = [f"{m}_{n}" for n in range(1, len(periods) + 1) for m in ("opening_qty", "opening_val", "bal_qty", "bal_val")]
+    of_year = [f"{m}_{x}" for m in ("opening", "in", "out", "bal") for x in ("qty", "val")] + ["val_rate"]
+    return wide.where(reduce(Column.__or__, [F.col(m) != 0 for m in of_year])).select("item_code", "warehouse", *of_period, *of_year)

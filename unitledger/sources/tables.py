@@ -117,8 +117,18 @@ SCHEMAS: dict[str, str] = {
 
 TABLE_NAMES: tuple[str, ...] = tuple(SCHEMAS)
 
-# Lookup tables beside the documents; they have no status or dates of change.
+# Tables beside the main documents: details and rates without status or dates of change,
+# and stock moved without a sale.
 SCHEMAS |= {
+    "service_diagnosis": (
+        "name string, consumed_heater_hours int, consumed_compressor_hours int, has_heating_issue boolean, "
+        "has_cooling_issue boolean, primary_failure string, root_cause string"
+    ),
+    "stock_entry": (
+        "name string, company string, purpose string, warehouse string, posting_date date, posting_time string, "
+        f"remarks string, items array<struct<name:string,idx:int,item_code:string,qty:{DEC},basic_rate:{DEC},"
+        f"serial_no:string,expense_account:string>>, {_DOC}"
+    ),
     "item_detail": (
         f"item_code string, uoms array<struct<idx:int,uom:string,conversion_factor:{DEC}>>, "
         "attributes array<struct<idx:int,attribute:string,attribute_value:string>>"
