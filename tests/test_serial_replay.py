@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 from collections import defaultdict
 
 import pytest
 from dateutil.relativedelta import relativedelta
 
+from tests.helpers import rows_of
 from unitledger.jobs.export import tables
 from unitledger.plans import warranty as wt
 
@@ -15,6 +17,11 @@ FIELDS = [
     "heater_serial_no_cf", "end_customer_cf", "installation__note_cf", "parts_warranty_expiry_date_cf",
     "labor_warranty_expiry_date_cf", "total_heater_hours_cf", "total_warranty_hours_cf", "applied", "rejected",
 ]
+SCHEMA = (
+    "serial_no string, event_time timestamp_ntz, kind string, voucher_no string, heater string, "
+    "end_customer string, posting_date date, parts_years int, labor_years int, total_hours int, "
+    "total_warranty_hours int"
+)
 
 
 def _key(row):
@@ -82,14 +89,9 @@ def test_replay_matches_brute_force_on_exports(spark, data_dir, folder):
     assert got == want
 
 
-def test_replay_chain_of_grants(spark):
+def test_replay_chain_of_grants(spark, monkeypatch):
     """Made-up events of one serial: grants that overlap, a revoke, and binds
     around an unbind, some on the same day."""
-    schema = (
-        "serial_no string, event_time timestamp_ntz, kind string, voucher_no string, heater string, "
-        "end_customer string, posting_date date, parts_years int, labor_years int, total_hours int, "
-        "total_warranty_hours int"
-    )
     d = dt.date(2024, 1, 1)
 
     def ev(day, hour, kind, voucher, heater=None, parts=None, labor=None, hours=None, whours=None):
@@ -115,10 +117,30 @@ def test_replay_chain_of_grants(spark):
         ev(5, 9, "grant", "DN-10", labor=4, parts=1),
         ev(5, 10, "grant", "DN-11", parts=5),
     ]
-    events = spark.createDataFrame(rows, schema)
+    events = spark.createDataFrame(rows, SCHEMA)
     state = wt.serial_state_asof(events, dt.datetime(2030, 1, 1))
     got = {r["serial_no"]: tuple(r[f] for f in FIELDS) for r in state.collect()}
     assert got == replay(events.collect())
     assert got["SN-1"][2] == "IN-3"
+    # The same history in stretches of an hour, whose summaries are joined.
+    monkeypatch.setattr(wt, "LONG_HISTORY", 3)
+    assert rows_of(wt.serial_state_asof(events, dt.datetime(2030, 1, 1))) == rows_of(state)
     # Refused: IN-2 (already bound), DN-2 and DN-5 (fields taken), DN-10 (labour taken after the revoke).
     assert got["SN-1"][7:] == (11, 4)
+
+
+def test_long_histories_in_stretches_match_brute_force(spark, monkeypatch):
+    """Random events of a few serials, many in the same hour."""
+    monkeypatch.setattr(wt, "LONG_HISTORY", 20)
+    draw = random.Random(5)
+    rows = []
+    for n in range(600):
+        kind = draw.choice(["bind", "bind", "unbind", "grant", "grant", "grant", "revoke"])
+        terms = [draw.choice([None, 0, 1, 2]) if kind == "grant" else None for _ in range(4)]
+        heater = f"H{n}" if kind == "bind" else None
+        day = draw.choice([dt.date(2024, 2, 29), None]) if kind == "grant" else None
+        at = dt.datetime(2024, 1, 1) + dt.timedelta(minutes=10 * draw.randrange(400))
+        rows.append((f"SN-{n % 40 if n % 3 else 0}", at, kind, f"V{n}", heater, heater and "EC", day, *terms))
+    events = spark.createDataFrame(rows, SCHEMA)
+    got = {r["serial_no"]: tuple(r[f] for f in FIELDS) for r in wt.serial_state_asof(events, dt.datetime(2030, 1, 1)).collect()}
+    assert got == replay(events.collect())

@@ -45,11 +45,12 @@ def stream_serial_state(spark: SparkSession, source: str) -> DataFrame:
 
 
 def stream_form_settlement(spark: SparkSession, source: str) -> DataFrame:
-    """Campaign forms settled as purchase invoices stream in."""
+    """Campaign forms settled as purchase invoices and stock entries stream in."""
     t = tables(spark, source)
     folder = st.run_folder(spark, "form_settlement")
     forms = sv.of_type(t.service_doc, sv.CAMPAIGN_FORM)
-    query = st.form_settlement_stream(st.stream_table(spark, source, "purchase_invoice"), forms)
+    vouchers = (st.stream_table(spark, source, name) for name in ("purchase_invoice", "stock_entry"))
+    query = st.form_settlement_stream(*vouchers, forms)
     st.run_available(query, folder, "update", st.versioned_sink(f"{folder}/out"))
     batches = st.read_batches(spark, f"{folder}/out", query.schema)
     return st.latest_per_key(batches, ["form"])
@@ -78,19 +79,15 @@ def _draft_vouchers(docs: DataFrame, t) -> DataFrame:
 def stream_service_documents(spark: SparkSession, source: str, folder: str | None = None) -> DataFrame:
     """Draft vouchers made from service documents as their submissions stream in.
 
-    Each batch of documents runs the voucher builders; a source that the written
-    vouchers of earlier batches name is skipped, so each document yields its
-    vouchers once, also when a later run goes on with the same ``folder``.
+    Spark's stateful deduplication lets each accepted document through once, so it yields its vouchers
+    once, also when it arrives again or a later run goes on with the same ``folder``.
     """
     t = tables(spark, source)
     folder = folder or st.run_folder(spark, "service_documents")
-    out = f"{folder}/out"
-    schema = _draft_vouchers(t.service_doc.limit(0), t).schema
+    accepted = sv.accepted_submissions(st.stream_table(spark, source, "service_doc"), t.party).dropDuplicates(["name"])
 
     def build(batch: DataFrame, batch_id: int) -> None:
-        earlier = st.read_batches(spark, out, schema).where(F.col("batch") < batch_id).select("source").distinct()
-        drafts = _draft_vouchers(batch, t).join(earlier, "source", "left_anti")
-        drafts.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+        _draft_vouchers(batch, t).write.mode("overwrite").parquet(f"{folder}/out/batch={batch_id}")
 
-    st.run_available(st.stream_table(spark, source, "service_doc"), folder, "append", build)
-    return st.read_batches(spark, out, schema).drop("batch")
+    st.run_available(accepted, folder, "append", build)
+    return st.read_batches(spark, f"{folder}/out", _draft_vouchers(t.service_doc.limit(0), t).schema).drop("batch")

@@ -190,6 +190,19 @@ def billable_records(docs: DataFrame, parties: DataFrame) -> DataFrame:
     return submitted.join(supplier_rates(parties).where(F.col("rate") != 0), "service_by_supplier")
 
 
+def accepted_submissions(docs: DataFrame, parties: DataFrame) -> DataFrame:
+    """Submitted documents that may lead to vouchers: completed, a service record with a supplier
+    that has an hourly rate, a paid service with an end customer."""
+    rated = supplier_rates(parties).where(F.col("rate") != 0).select("service_by_supplier", F.lit(True).alias("_rated"))
+    complete = docs.where((F.col("docstatus") == 1) & F.col("completion_date_time").isNotNull())
+    accepted = (
+        F.when(F.col("doctype") == SERVICE_RECORD, F.col("_rated").isNotNull())
+        .when(F.col("doctype") == PAID_SERVICE, is_set("end_customer"))
+        .otherwise(F.col("doctype") == CAMPAIGN_FORM)
+    )
+    return complete.join(rated, "service_by_supplier", "left").where(accepted).select(docs.columns)
+
+
 def claim_invoices(docs: DataFrame, parties: DataFrame, items: DataFrame, cfg: Settings) -> DataFrame:
     """Draft purchase invoices repaying suppliers for covered warranty work.
 

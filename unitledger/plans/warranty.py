@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 from unitledger.functions.columns import is_set
 from unitledger.functions.serials import serial_tokens
 from unitledger.operators.documents import violations
-from unitledger.operators.windows import segmented_running_sum
-from unitledger.session import checkpoint_dir
 
 UNDER = "Under Warranty"
 EXPIRED = "Warranty Expired"
@@ -247,175 +245,144 @@ EVENT_ORDER = [
     "parts_years", "labor_years", "total_hours", "total_warranty_hours",
 ]
 
-# Fields a grant can fill: (state field, the grant's term, its bit in a field mask).
-GRANT_TERMS = [
-    ("parts_expiry", "parts_years", 1),
-    ("labor_expiry", "labor_years", 2),
-    ("heater_hours", "total_hours", 4),
-    ("warranty_hours", "total_warranty_hours", 8),
-]
+# What a serial can hold and the bit that marks it as taken.
+STATE_BITS = {"binding": 16, "parts_expiry": 1, "labor_expiry": 2, "heater_hours": 4, "warranty_hours": 8}
+WARRANTY_BITS = 15
+ALL_STATES = 32
 
-# A grant that fills a field occupies it for good (until a revoke), and every
-# filling grant takes at least one free field, so a revoke-free stretch of one
-# serial has at most this many filling grants.
-MAX_FILLING_GRANTS = len(GRANT_TERMS)
+# A serial with more events than this is replayed in stretches of an hour.
+LONG_HISTORY = 1_000
 
 
-def _grant_value(state_field: str, term: str) -> Column:
-    if state_field.endswith("expiry"):
-        return F.when(F.col(term) > 0, F.add_months(F.col("posting_date"), F.col(term) * 12))
-    return F.when(F.col(term) > 0, F.col(term))
+def event_effects(event: Column) -> Column:
+    """An event as the bits it needs free, fills and clears, and the values it writes, in replay order.
 
+    ``event`` is a struct of :data:`EVENT_ORDER`. A bind needs the binding free. A grant needs every field
+    of a positive term free, but writes an expiry only with a posting date.
+    """
+    kind = event["kind"]
+    granted = {
+        "parts_expiry": ("parts_years", F.add_months(event["posting_date"], event["parts_years"] * 12)),
+        "labor_expiry": ("labor_years", F.add_months(event["posting_date"], event["labor_years"] * 12)),
+        "heater_hours": ("total_hours", event["total_hours"]),
+        "warranty_hours": ("total_warranty_hours", event["total_warranty_hours"]),
+    }
+    needs = fills = F.lit(0)
+    values = {}
+    for field, (term, value) in granted.items():
+        positive = F.coalesce(event[term] > 0, F.lit(False)) & (kind == "grant")
+        values[field] = F.when(positive, value)
+        needs = needs + F.when(positive, STATE_BITS[field]).otherwise(0)
+        fills = fills + F.when(values[field].isNotNull(), STATE_BITS[field]).otherwise(0)
+    binding = F.struct(event["heater"].alias("heater"), event["end_customer"].alias("end_customer"), event["voucher_no"].alias("note"))
+    bound = F.when(kind == "bind", STATE_BITS["binding"])
+    return F.struct(
+        F.coalesce(bound, needs).alias("needs"),
+        F.coalesce(bound, fills).alias("fills"),
+        F.when(kind == "unbind", STATE_BITS["binding"]).when(kind == "revoke", WARRANTY_BITS).otherwise(0).alias("clears"),
+        F.when(kind == "bind", binding).alias("binding"),
+        *[value.alias(field) for field, value in values.items()],
+    )
 
-def _mask(bits: list[tuple[Column, int]]) -> Column:
-    total = F.lit(0)
-    for flag, bit in bits:
-        total = total + F.when(F.coalesce(flag, F.lit(False)), F.lit(bit)).otherwise(F.lit(0))
-    return total
 
+def _untouched(taken: Column) -> Column:
+    """The outcome of no events for a serial whose fields in ``taken`` are full."""
+    types = {"binding": "struct<heater:string,end_customer:string,note:string>", "parts_expiry": "date", "labor_expiry": "date"}
+    nothing = [F.lit(None).cast(types.get(field, "int")).alias(field) for field in STATE_BITS]
+    return F.struct(taken.cast("int").alias("taken"), F.lit(0).alias("rejected"), *nothing)
 
-def serial_state_asof(events: DataFrame, as_of) -> DataFrame:
-    """Replay each serial's events up to ``as_of`` in :data:`EVENT_ORDER`.
 
-    Bind needs a serial with neither heater nor note; grant needs every field of
-    a positive term to be empty (0 hours count as empty) and fills the fields it
-    has values for; a refused event adds to ``rejected``, any other to
-    ``applied``. Unbind and revoke always clear.
+def summarised(events: Column, starts: Column) -> Column:
+    """What a stretch of events in order does to a serial, for each state in ``starts`` it may begin in.
 
-    The replay is exact without folding a serial's events in one place, so a
-    serial with a very large history still spreads over many tasks:
-
-    * running counts of unbinds and revokes (bucketed by day) cut each serial
-      into stretches; within an unbind stretch the first bind succeeds and the
-      others are refused;
-    * within a revoke stretch the grants that fill fields form a chain of at
-      most four, found in four rounds of "first compatible grant after the last
-      link" (a partial aggregate each); every grant is then judged against the
-      links before it.
-
-    Each round's chain is checkpointed so the next round reads it instead of
-    recomputing earlier rounds.
+    The summary has the bits that the stretch ``cleared`` and per starting state an outcome: the bits taken
+    afterwards, the number of refused events and the values written that still stand.
     """
-    e = events.where(F.col("event_time") <= F.lit(as_of).cast("timestamp_ntz")).withColumns(
-        {
-            "_day": F.to_date("event_time"),
-            "_unbind": (F.col("kind") == "unbind").cast("int"),
-            "_revoke": (F.col("kind") == "revoke").cast("int"),
-        }
-    )
-    # The numbered events feed four aggregations; they are written once.
-    checkpoint_dir(events.sparkSession)
-    e = segmented_running_sum(
-        e, ["serial_no"], "_day", EVENT_ORDER, {"_useg": "_unbind", "_rseg": "_revoke"}
-    ).checkpoint(eager=True)
-    order = F.struct(*[F.col(c) for c in EVENT_ORDER])
-
-    totals = e.groupBy("serial_no").agg(
-        F.count(F.lit(1)).alias("_events"),
-        F.max("_useg").alias("_last_useg"),
-        F.max("_rseg").alias("_last_rseg"),
-    )
+    empty = F.struct(F.lit(0).alias("cleared"), F.transform(starts, _untouched).alias("outcomes"))
+
+    def apply(summary: Column, event: Column) -> Column:
+        effects = event_effects(event)
+
+        def after(outcome: Column) -> Column:
+            refused = outcome["taken"].bitwiseAND(effects["needs"]) != 0
+            taken = outcome["taken"].bitwiseAND(F.bitwise_not(effects["clears"])).bitwiseOR(effects["fills"])
+            values = [
+                F.when(effects["fills"].bitwiseAND(bit) != 0, effects[field])
+                .when(effects["clears"].bitwiseAND(bit) == 0, outcome[field])
+                .alias(field)
+                for field, bit in STATE_BITS.items()
+            ]
+            changed = F.struct(taken.alias("taken"), outcome["rejected"].alias("rejected"), *values)
+            kept = F.struct(
+                outcome["taken"].alias("taken"), (outcome["rejected"] + 1).alias("rejected"), *[outcome[f].alias(f) for f in STATE_BITS]
+            )
+            return F.when(refused, kept).otherwise(changed)
 
-    # Bindings: the first bind of each unbind stretch succeeds.
-    first_binds = (
-        e.where(F.col("kind") == "bind")
-        .groupBy("serial_no", "_useg")
-        .agg(
-            F.min_by(
-                F.struct(F.col("heater"), F.col("end_customer"), F.col("voucher_no").alias("note")), order
-            ).alias("_bind"),
-            F.count(F.lit(1)).alias("_binds"),
+        return F.struct(
+            summary["cleared"].bitwiseOR(effects["clears"]).alias("cleared"), F.transform(summary["outcomes"], after).alias("outcomes")
         )
-    )
-    binds = first_binds.groupBy("serial_no").agg(
-        F.sum(F.col("_binds") - 1).alias("_bind_refused"),
-        F.max_by(F.struct(F.col("_useg").alias("seg"), F.col("_bind").alias("b")), "_useg").alias("_last_bind"),
-    )
 
-    # Grants: busy mask (positive terms) and fill mask (values written).
-    values = {field: _grant_value(field, term) for field, term, _ in GRANT_TERMS}
-    grants = e.where(F.col("kind") == "grant").select(
-        "serial_no",
-        "_rseg",
-        order.alias("_o"),
-        _mask([(F.col(term) > 0, bit) for _, term, bit in GRANT_TERMS]).alias("_busy"),
-        _mask([(values[field].isNotNull(), bit) for field, _, bit in GRANT_TERMS]).alias("_fill"),
-        *[values[field].alias(field) for field, _, _ in GRANT_TERMS],
-    )
-    filling = grants.where(F.col("_fill") != 0)
-    link = F.struct("_o", "_fill", *[field for field, _, _ in GRANT_TERMS])
-    seg = ["serial_no", "_rseg"]
-
-    chain = (
-        filling.groupBy(*seg)
-        .agg(F.min_by(link, "_o").alias("_l"))
-        .select(*seg, F.col("_l._fill").alias("_occ"), F.col("_l._o").alias("_pos"), F.array("_l").alias("_links"))
-        .checkpoint(eager=True)
-    )
-    for length in range(1, MAX_FILLING_GRANTS):
-        # A round that extended no chain means no later round can.
-        if chain.where(F.size("_links") == length).isEmpty():
-            break
-        nxt = (
-            filling.join(chain.select(*seg, "_occ", "_pos"), seg)
-            .where((F.col("_o") > F.col("_pos")) & (F.col("_busy").bitwiseAND(F.col("_occ")) == 0))
-            .groupBy(*seg)
-            .agg(F.min_by(link, "_o").alias("_l"))
-        )
-        chain = (
-            chain.join(nxt, seg, "left")
-            .select(
-                *seg,
-                F.when(F.col("_l").isNull(), F.col("_occ")).otherwise(F.col("_occ").bitwiseOR(F.col("_l._fill"))).alias(
-                    "_occ"
-                ),
-                F.coalesce(F.col("_l._o"), F.col("_pos")).alias("_pos"),
-                F.when(F.col("_l").isNull(), F.col("_links"))
-                .otherwise(F.concat(F.col("_links"), F.array("_l")))
-                .alias("_links"),
-            )
-            .checkpoint(eager=True)
-        )
+    return F.aggregate(events, empty, apply)
 
-    # Every grant against the fields its stretch had filled before it.
-    links = chain.select(*seg, "_links")
-    judged = grants.join(links, seg, "left").select(
-        "serial_no",
-        F.aggregate(
-            F.filter(F.coalesce(F.col("_links"), F.array().cast(links.schema["_links"].dataType)), lambda l: l["_o"] < F.col("_o")),
-            F.lit(0),
-            lambda acc, l: acc.bitwiseOR(l["_fill"]),
-        ).alias("_occ_before"),
-        "_busy",
-    )
-    grant_refused = judged.groupBy("serial_no").agg(
-        F.sum(F.when(F.col("_busy").bitwiseAND(F.col("_occ_before")) != 0, 1).otherwise(0)).alias("_grant_refused")
-    )
 
-    def filled(field: str, bit: int) -> Column:
-        hit = F.filter(F.col("_links"), lambda l: l["_fill"].bitwiseAND(F.lit(bit)) != 0)
-        return F.try_element_at(hit, F.lit(1)).getField(field)
+def followed_by(first: Column, second: Column) -> Column:
+    """The summary of two stretches, one after the other; ``second`` has an outcome for every state."""
 
-    final_links = chain.join(totals.select("serial_no", F.col("_last_rseg").alias("_rseg")), seg).select(
-        "serial_no", *[filled(field, bit).alias(field) for field, _, bit in GRANT_TERMS]
+    def after(outcome: Column) -> Column:
+        then = F.get(second["outcomes"], outcome["taken"])
+        values = [
+            F.coalesce(then[field], F.when(second["cleared"].bitwiseAND(bit) == 0, outcome[field])).alias(field)
+            for field, bit in STATE_BITS.items()
+        ]
+        return F.struct(then["taken"].alias("taken"), (outcome["rejected"] + then["rejected"]).alias("rejected"), *values)
+
+    return F.struct(
+        first["cleared"].bitwiseOR(second["cleared"]).alias("cleared"), F.transform(first["outcomes"], after).alias("outcomes")
     )
 
-    out = (
-        totals.join(binds, "serial_no", "left")
-        .join(grant_refused, "serial_no", "left")
-        .join(final_links, "serial_no", "left")
+
+def serial_state(outcome: Column, events: Column) -> list[Column]:
+    """The columns of a serial's state after ``events`` events that led to ``outcome``."""
+    return [
+        outcome["binding"]["heater"].alias("heater_serial_no_cf"),
+        outcome["binding"]["end_customer"].alias("end_customer_cf"),
+        outcome["binding"]["note"].alias("installation__note_cf"),
+        outcome["parts_expiry"].alias("parts_warranty_expiry_date_cf"),
+        outcome["labor_expiry"].alias("labor_warranty_expiry_date_cf"),
+        outcome["heater_hours"].alias("total_heater_hours_cf"),
+        outcome["warranty_hours"].alias("total_warranty_hours_cf"),
+        (events - outcome["rejected"]).cast("int").alias("applied"),
+        outcome["rejected"].cast("int").alias("rejected"),
+    ]
+
+
+def serial_state_asof(events: DataFrame, as_of) -> DataFrame:
+    """Replay each serial's events up to ``as_of`` in :data:`EVENT_ORDER`.
+
+    Bind needs a serial with neither heater nor note; grant needs every field of
+    a positive term to be empty (0 hours count as empty) and fills the fields it
+    has values for; a refused event adds to ``rejected``, any other to
+    ``applied``. Unbind and revoke always clear.
+
+    Summaries of stretches can be joined in order, so a serial with a very long history
+    is summarised hour by hour in many tasks and only the summaries meet. All other
+    serials, empty before their first event, are one stretch with one starting state.
+    """
+    events = events.where(F.col("event_time") <= F.lit(as_of).cast("timestamp_ntz"))
+    long = events.groupBy("serial_no").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > LONG_HISTORY)
+    hour = F.when(F.col("_n").isNotNull(), F.date_trunc("hour", "event_time").cast("timestamp_ntz"))
+    starts = F.when(F.col("_hour").isNull(), F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.lit(ALL_STATES - 1)))
+    stretches = (
+        events.join(long, "serial_no", "left")
+        .groupBy("serial_no", hour.alias("_hour"))
+        .agg(F.sort_array(F.collect_list(F.struct(*EVENT_ORDER))).alias("_events"))
+        .select("serial_no", "_hour", F.size("_events").alias("_n"), summarised(F.col("_events"), starts).alias("_summary"))
     )
-    bound = F.col("_last_bind.seg") == F.col("_last_useg")
-    rejected = F.coalesce(F.col("_bind_refused"), F.lit(0)) + F.coalesce(F.col("_grant_refused"), F.lit(0))
-    return out.select(
-        "serial_no",
-        F.when(bound, F.col("_last_bind.b.heater")).alias("heater_serial_no_cf"),
-        F.when(bound, F.col("_last_bind.b.end_customer")).alias("end_customer_cf"),
-        F.when(bound, F.col("_last_bind.b.note")).alias("installation__note_cf"),
-        F.col("parts_expiry").alias("parts_warranty_expiry_date_cf"),
-        F.col("labor_expiry").alias("labor_warranty_expiry_date_cf"),
-        F.col("heater_hours").cast("int").alias("total_heater_hours_cf"),
-        F.col("warranty_hours").cast("int").alias("total_warranty_hours_cf"),
-        (F.col("_events") - rejected).cast("int").alias("applied"),
-        rejected.cast("int").alias("rejected"),
+    new = F.struct(F.lit(0).alias("cleared"), F.array(_untouched(F.lit(0))).alias("outcomes"))
+    whole = F.aggregate("_stretches", new, lambda done, stretch: followed_by(done, stretch["_summary"]))
+    return (
+        stretches.groupBy("serial_no")
+        .agg(F.sum("_n").alias("_n"), F.sort_array(F.collect_list(F.struct("_hour", "_summary"))).alias("_stretches"))
+        .select("serial_no", "_n", F.get(whole["outcomes"], F.lit(0)).alias("_outcome"))
+        .select("serial_no", *serial_state(F.col("_outcome"), F.col("_n")))
     )

@@ -5,9 +5,9 @@ The same rules as the batch jobs, applied as documents arrive:
 * :func:`gross_profit_by_month_stream` - invoice lines joined to their
   (static) invoice headers and summed per posting month. Late lines are still
   counted: months are few, so their state is kept without a watermark.
-* :func:`follow_serial_events` - installation and delivery events logged as they
-  come; the serials of each batch are replayed from the log.
-* :func:`form_settlement_stream` - purchase-invoice submissions settling the
+* :func:`serial_state_stream` - installation and delivery events kept per serial;
+  the serials of each batch are replayed from that state.
+* :func:`form_settlement_stream` - submitted purchase invoices and stock entries settling the
   campaign forms that link them, in either order, repeats included.
 
 Every run keeps its progress in a checkpoint under the cluster's shared
@@ -17,7 +17,6 @@ retried after a lost executor overwrites its own output instead of adding to it.
 
 from __future__ import annotations
 
-import datetime as dt
 import uuid
 from collections.abc import Callable
 
@@ -27,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from unitledger.functions.columns import DEC, is_set
-from unitledger.plans.warranty import serial_state_asof
+from unitledger.plans.warranty import EVENT_ORDER, serial_state, summarised
 from unitledger.session import checkpoint_dir
 from unitledger.sources.tables import schema_of
 
@@ -106,53 +105,55 @@ def latest_per_key(batches: DataFrame, keys: list[str]) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Serial state
 
-SERIAL_STATE = (
-    "serial_no string, heater_serial_no_cf string, end_customer_cf string, installation__note_cf string, "
-    "parts_warranty_expiry_date_cf date, labor_warranty_expiry_date_cf date, total_heater_hours_cf int, "
-    "total_warranty_hours_cf int, applied int, rejected int"
-)
-END_OF_TIME = dt.datetime(9999, 12, 31)
 
 
-def follow_serial_events(stream: DataFrame, folder: str) -> DataFrame:
-    """Process all available installation and delivery events; the state of every serial so far.
+def serial_state_stream(events: DataFrame) -> DataFrame:
+    """The state of each serial after all its events so far, whenever new ones arrive.
 
-    Each batch is added to an event log under ``folder``, and the serials it
-    touches are replayed from the log in event order. Late, shuffled and repeated
-    events therefore end in the same state as a batch replay. A later run with the
-    same folder goes on where this one stopped.
+    Spark's state store keeps a serial's distinct events, a few dozen over a unit's life, and a batch
+    touches only the serials it names. An event that comes late or again therefore ends in the same
+    state as a batch replay, however old it is. Update output mode.
     """
+    history = events.groupBy("serial_no").agg(F.sort_array(F.collect_set(F.struct(*EVENT_ORDER))).alias("_events"))
+    outcome = F.get(summarised(F.col("_events"), F.array(F.lit(0)))["outcomes"], F.lit(0))
+    return history.select("serial_no", F.size("_events").alias("_n"), outcome.alias("_outcome")).select(
+        "serial_no", *serial_state(F.col("_outcome"), F.col("_n"))
+    )
 
-    def replay(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch.write.mode("overwrite").parquet(f"{folder}/log/batch={batch_id}")
-        log = read_batches(spark, f"{folder}/log", batch.schema).where(F.col("batch") <= batch_id)
-        touched = log.where(F.col("batch") == batch_id).select("serial_no").distinct()
-        events = log.drop("batch").join(touched, "serial_no", "left_semi").distinct()
-        serial_state_asof(events, END_OF_TIME).write.mode("overwrite").parquet(f"{folder}/out/batch={batch_id}")
 
-    run_available(stream, folder, "append", replay)
-    return latest_per_key(read_batches(stream.sparkSession, f"{folder}/out", StructType.fromDDL(SERIAL_STATE)), ["serial_no"])
+def follow_serial_events(stream: DataFrame, folder: str) -> DataFrame:
+    """Process all available installation and delivery events; the state of every serial so far.
+
+    A later run with the same folder goes on where this one stopped.
+    """
+    states = serial_state_stream(stream)
+    run_available(states, folder, "update", versioned_sink(f"{folder}/out"))
+    return latest_per_key(read_batches(stream.sparkSession, f"{folder}/out", states.schema), ["serial_no"])
 
 
 # ---------------------------------------------------------------------------
 # Form settlement
 
 
-def form_settlement_stream(purchases: DataFrame, forms: DataFrame) -> DataFrame:
-    """Campaign forms settled as their purchase invoices are submitted.
+def form_settlement_stream(purchases: DataFrame, stock_entries: DataFrame, forms: DataFrame) -> DataFrame:
+    """Campaign forms settled as their purchase invoices and stock entries are submitted.
 
-    Purchase invoices stream in; forms (static) name the invoice they wait
-    for. Per form, ``settled`` turns true once its invoice arrives submitted;
-    a repeated or earlier draft arrival changes nothing (``bool_or``).
+    Both kinds of voucher stream in; forms (static) name the ones they wait for. A form is ``settled``
+    once all of them have arrived submitted, in either order; a repeated or earlier draft arrival
+    changes nothing. The state is one row per form, not the vouchers. Update output mode.
     """
-    links = forms.where(is_set("purchase_invoice")).select(
-        F.col("name").alias("form"), F.col("purchase_invoice").alias("name"), "material_issue"
-    )
-    arrivals = purchases.select("name", (F.col("docstatus") == 1).alias("submitted"))
-    return (
-        arrivals.join(links, "name")
-        .groupBy("form")
-        .agg(F.bool_or("submitted").alias("invoice_submitted"), F.max("material_issue").alias("material_issue"))
-        .select("form", "invoice_submitted", (F.col("invoice_submitted") & ~is_set("material_issue")).alias("settled"))
+    links = ("purchase_invoice", "material_issue")
+    waiting = forms.select(
+        F.col("name").alias("form"),
+        *[is_set(link).alias(f"needs_{link}") for link in links],
+        F.inline(F.array(*[F.struct(F.lit(link).alias("kind"), F.col(link).alias("name")) for link in links])),
+    ).where(is_set("name"))
+    arrivals = [
+        vouchers.select(F.lit(link).alias("kind"), "name", (F.col("docstatus") == 1).alias("submitted"))
+        for link, vouchers in zip(links, (purchases, stock_entries))
+    ]
+    arrived = arrivals[0].unionByName(arrivals[1]).join(waiting, ["kind", "name"]).groupBy("form")
+    submitted = {link: F.col("submitted") & (F.col("kind") == link) | ~F.col(f"needs_{link}") for link in links}
+    return arrived.agg(*[F.bool_or(done).alias(link) for link, done in submitted.items()]).select(
+        "form", (F.col("purchase_invoice") & F.col("material_issue")).alias("settled")
     )
