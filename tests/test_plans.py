@@ -15,7 +15,7 @@ def _scans(df) -> Counter:
 
 
 def test_flagship_plan_reads_each_table_a_bounded_number_of_times(spark, data_dir):
-    scans = _scans(profit.end_customer_gross_profit(spark, str(data_dir / "sf0.001")))
+    scans = _scans(profit.end_customer_report(spark, str(data_dir / "sf0.001")))
     assert sum(scans.values()) <= 25, scans
     assert max(scans.values()) <= 7, scans
 
@@ -23,3 +23,8 @@ def test_flagship_plan_reads_each_table_a_bounded_number_of_times(spark, data_di
 def test_payment_term_plan_reads_the_lines_once_per_use(spark, data_dir):
     scans = _scans(profit.gross_profit_by_payment_term(spark, str(data_dir / "sf0.001")))
     assert sum(scans.values()) <= 26, scans
+
+
+def test_costing_carries_no_descriptions(spark, data_dir):
+    plan = profit.end_customer_report(spark, str(data_dir / "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "description" not in plan

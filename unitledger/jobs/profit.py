@@ -1,16 +1,22 @@
 """Gross-profit jobs over an export folder.
 
 Each function takes a session and the export folder and returns the report as
-a lazy DataFrame; nothing runs until the caller writes or collects it.
+a DataFrame. Most run when the caller writes or collects them; the costed lines, the
+reports built on them and the end-customer report are written as tables first, and the invoice
+tree keeps its costed lines in the checkpoint folder while it is built.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from unitledger.jobs.export import PROFIT_FILTERS, tables
+from unitledger.jobs.export import FISCAL_YEAR_END, PROFIT_FILTERS, tables
 from unitledger.plans import profit as gp
+from unitledger.session import checkpoint_dir
+from unitledger.sources.sinks import write_table
 
 _CP = PROFIT_FILTERS.currency_precision
 _FP = PROFIT_FILTERS.float_precision
@@ -24,14 +30,42 @@ def _margins(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def end_customer_gross_profit(spark: SparkSession, source: str) -> DataFrame:
-    """Revenue, cost and margin per end customer (the flagship report)."""
+def _written(table: DataFrame, name: str, folder: str | None) -> DataFrame:
+    """Write a result table to ``folder``, or to a new one in the shared folder, and read it back."""
+    spark = table.sparkSession
+    folder = folder or f"{checkpoint_dir(spark).rstrip('/')}/unitledger-tables/{name}/{uuid.uuid4().hex}"
+    write_table(table, folder, mode="errorifexists")
+    return spark.read.schema(table.schema).parquet(folder)
+
+
+def end_customer_report(spark: SparkSession, source: str) -> DataFrame:
+    """Revenue, cost and margin per end customer, not written yet."""
     return gp.profit_by_end_customer(_margins(spark, source), _CP, _FP)
 
 
+def end_customer_gross_profit(spark: SparkSession, source: str, folder: str | None = None) -> DataFrame:
+    """Revenue, cost and margin per end customer (the flagship report), written as a table."""
+    return _written(end_customer_report(spark, source), "end_customer_gross_profit", folder)
+
+
+def costed_invoice_lines(spark: SparkSession, source: str, folder: str | None = None) -> DataFrame:
+    """Every eligible line with its cost, written once as the table that groupings read."""
+    return _written(gp.costed_lines(_margins(spark, source)), "costed_invoice_lines", folder)
+
+
+def gross_profit_groupings(spark: SparkSession, source: str) -> DataFrame:
+    """All single-key gross-profit reports and their total, from one costing of the lines."""
+    return gp.profit_groupings(costed_invoice_lines(spark, source), _CP, _FP)
+
+
+def gross_profit_bridge(spark: SparkSession, source: str) -> DataFrame:
+    """Why gross profit changed from the year before to the fiscal year, per item."""
+    return gp.profit_bridge(costed_invoice_lines(spark, source), FISCAL_YEAR_END.year, _CP)
+
+
 def gross_profit_total_row(spark: SparkSession, source: str) -> DataFrame:
     """The grand total row of the end-customer report."""
-    return gp.profit_total(end_customer_gross_profit(spark, source), _CP, _FP)
+    return gp.profit_total(end_customer_report(spark, source), _CP, _FP)
 
 
 def gross_profit_line_costing(spark: SparkSession, source: str) -> DataFrame:

@@ -153,8 +153,7 @@ def invoice_lines(
             raise ValueError("an item-group filter needs the item-group tree")
         groups = subtree(item_groups, filters.item_group).withColumnRenamed("name", "item_group")
         li = li.join(groups, "item_group", "left_semi")
-    known = items.select("item_code", F.col("description"))
-    return li.join(inv, "invoice").join(known, "item_code")
+    return li.join(inv, "invoice").join(items.select("item_code"), "item_code")
 
 
 # ---------------------------------------------------------------------------
@@ -776,6 +775,88 @@ def profit_by_payment_term(
     )
 
 
+def costed_lines(margins: DataFrame) -> DataFrame:
+    """Costed lines as a table of their own: what every grouping needs, and no column that only costing does."""
+    return margins.select(
+        "line", "invoice", "idx", "posting_date", "posting_time", "item_code", "item_name", "item_group", "brand",
+        "warehouse", "customer", "customer_group", "territory", "project", F.col("end_customer_cf").alias("end_customer"),
+        F.col("end_customer_name_cf").alias("end_customer_name"), "is_return", "cost_source", "qty", "base_amount",
+        "buying_amount", "gross_profit",
+    )
+
+
+# The reports of profit_groupings: key column and the label that the oldest line gives.
+GROUPINGS = {
+    "end_customer": "end_customer_name", "month": None, **{dimension: label for dimension, (_, label, _) in DIMENSIONS.items()},
+}
+TOTAL = "total"
+
+
+def profit_groupings(lines: DataFrame, currency_precision: int = 3, float_precision: int = 2) -> DataFrame:
+    """All single-key gross-profit reports and the end customers' total in one pass over :func:`costed_lines`.
+
+    One row per ``dimension`` and ``key`` that is set; measures and labels are those of the single reports. The
+    row of dimension ``total`` covers the lines that have an end customer. Each line meets all groupings in one
+    aggregation (grouping sets), which combines them before the exchange.
+    """
+    keys = [*GROUPINGS, TOTAL]
+    keyed = lines.withColumn("month", F.date_format("posting_date", "yyyy-MM")).withColumn(TOTAL, F.when(is_set("end_customer"), F.lit("")))
+    labels = sorted({label for label in GROUPINGS.values() if label})
+    renamed = {label: f"_{label}" for label in labels}
+    keyed = keyed.withColumns({new: F.col(old) for old, new in renamed.items()})
+    grouped = keyed.groupingSets([[key] for key in keys], *keys).agg(
+        F.coalesce(*[F.when(F.grouping(key) == 0, F.lit(key)) for key in keys]).alias("dimension"),
+        F.sum("qty").alias("_qty"),
+        F.sum("base_amount").alias("_base"),
+        F.sum("buying_amount").alias("_buying"),
+        F.min_by(F.struct(*renamed.values()), F.struct(*LINE_AGE)).alias("_labels"),
+    )
+    label = F.coalesce(*[F.when(F.col("dimension") == key, F.col(f"_labels._{of}")) for key, of in GROUPINGS.items() if of])
+    no_qty = F.col("dimension").isin([dimension for dimension, (_, _, with_qty) in DIMENSIONS.items() if not with_qty])
+    cols = margin_columns(F.when(~no_qty, F.col("_qty")), F.col("_base"), F.col("_buying"), currency_precision, float_precision)
+    cols |= {rate: F.when(~no_qty, cols[rate]) for rate in ("selling_rate", "buying_rate")}
+    key = F.coalesce(*keys)
+    return grouped.select("dimension", key.alias("key"), label.alias("label"), *[cols[m].alias(m) for m in MEASURES]).where(
+        is_set("key") | (F.col("key").isNotNull() & (F.col("dimension") == TOTAL))
+    )
+
+
+def profit_bridge(lines: DataFrame, year: int, currency_precision: int = 3) -> DataFrame:
+    """Why each item's gross profit changed from the year before to ``year``, over :func:`costed_lines`.
+
+    For items sold in both years, the change splits into more or less volume at last year's profit per unit,
+    another price and another unit cost. Of new and dropped items, and those whose returns outweigh their
+    sales, the whole change is an effect of the assortment.
+    """
+    measures = {"q": "qty", "r": "base_amount", "c": "buying_amount"}
+    sold = F.year("posting_date")
+    sums = [
+        F.coalesce(F.sum(F.when(sold == year - 1 + n, F.col(column))), F.lit(0)).cast("decimal(28,6)").alias(f"{m}{n}")
+        for m, column in measures.items()
+        for n in (0, 1)
+    ]
+    per_item = lines.where(sold.isin(year - 1, year)).groupBy("item_code").agg(*sums)
+    before, now = F.col("r0") - F.col("c0"), F.col("r1") - F.col("c1")
+    both = (F.col("q0") > 0) & (F.col("q1") > 0)
+
+    def at_volume(amount: Column) -> Column:
+        """Last year's amount at this year's quantity."""
+        return F.try_divide(amount * F.col("q1"), F.col("q0"))
+
+    effects = {
+        "volume_effect": at_volume(before) - before,
+        "price_effect": F.col("r1") - at_volume(F.col("r0")),
+        "cost_effect": at_volume(F.col("c0")) - F.col("c1"),
+    }
+    return per_item.select(
+        "item_code",
+        rounded(before, currency_precision).alias(f"profit_{year - 1}"),
+        rounded(now, currency_precision).alias(f"profit_{year}"),
+        *[rounded(F.when(both, effect).otherwise(0), currency_precision).alias(name) for name, effect in effects.items()],
+        rounded(F.when(both, 0).otherwise(now - before), currency_precision).alias("assortment_effect"),
+    )
+
+
 def profit_total(report: DataFrame, currency_precision: int = 3, float_precision: int = 2) -> DataFrame:
     """One total row over a grouped report: sums, then ratios from the sums."""
     g = report.agg(
@@ -799,8 +880,9 @@ def net_returns(
     """Invoice lines net of the submitted returns raised against their invoice.
 
     Returned quantity of an (invoice, item) is taken from its lines once,
-    highest idx first; each line's returned amount is the return's amount in
-    proportion to the quantity it took. Cost is repriced as net qty x the line's
+    highest idx first. The whole returned amount is taken off too, spread over the
+    lines by the quantity they gave up; a credit without quantity goes to the line
+    with the highest idx. Cost is repriced as net qty x the line's
     rounded buying rate, and the measures are recomputed.
     """
     rets = (
@@ -825,15 +907,18 @@ def net_returns(
             F.col("ret_qty").isNull(), F.lit(0)
         ).otherwise(F.greatest(F.lit(0), F.least(F.col("qty"), F.col("ret_qty") - before))),
     )
+    all_taken = F.sum("taken").over(Window.partitionBy("invoice", "item_code"))
+    m = m.withColumns({"all_taken": all_taken, "is_last": F.row_number().over(w) == 1})
     net_qty = F.col("qty") - F.col("taken")
+    unspread = F.when((F.col("all_taken") == 0) & F.col("is_last"), F.col("ret_amount"))
     net_base = F.col("base_amount") + F.coalesce(
-        F.try_divide(F.col("ret_amount") * F.col("taken"), F.col("ret_qty")), F.lit(0)
+        F.try_divide(F.col("ret_amount") * F.col("taken"), F.col("all_taken")), unspread, F.lit(0)
     )
     net_buying = F.when(F.col("ret_qty").isNull(), F.col("buying_amount")).otherwise(
         F.round(net_qty * F.col("buying_rate"), currency_precision)
     )
     cols = margin_columns(net_qty, F.round(net_base, currency_precision), net_buying, currency_precision, float_precision)
-    return m.withColumns(cols).drop("ret_qty", "ret_amount", "taken")
+    return m.withColumns(cols).drop("ret_qty", "ret_amount", "taken", "all_taken", "is_last")
 
 
 def bundle_components(
