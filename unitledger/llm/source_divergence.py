@@ -23,48 +23,47 @@ from unitledger.llm.batches import slices, small, written
 
 #: Every ASCII character but letters parts terms; capital ASCII letters become small.
 TERM_BYTES = bytes(b if b >= 128 else ord(chr(b).lower()) if chr(b).isalpha() else 32 for b in range(256))
-HELD_TERMS = 300_000
+HELD_TERMS = 1_000_000
 HELD_BYTES = 64_000_000
 BLOCK_ROWS = (100_000, 2_000_000)
 SCALE = 1_000_000_000
-COUNTS = "lang string, source string, term string, occurrences long, documents long"
 
 
 def term_counts(docs: DataFrame) -> DataFrame:
-    """Occurrences and documents per lang, source and term, summed per task in bounded memory.
+    """Counts per lang, source and term, summed per task in bounded memory.
 
-    Null values count as empty. A term can come in several rows, one from each part of a task.
+    Rows with a source count occurrences, rows without one the documents of the language that have
+    the term. Null values count as empty. Each part of a task can give its own row for a term.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[tuple[str, str], tuple[Counter, Counter]] = defaultdict(lambda: (Counter(), Counter()))
+        held: dict[tuple[str, str | None], Counter] = defaultdict(Counter)
         seen = 0
         for batch in (part for whole in batches for part in slices(whole)):
             texts = batch["text"].cast(pa.binary()).to_pylist()
             for lang, source, text in zip(batch["lang"].to_pylist(), batch["source"].to_pylist(), texts):
                 terms = text.translate(TERM_BYTES).split()
-                occurrences, documents = held[lang, source]
-                occurrences.update(terms)
-                documents.update(set(terms))
+                held[lang, source].update(terms)
+                held[lang, None].update(set(terms))
                 seen += len(text)
-            if seen > HELD_BYTES or sum(len(o) for o, _ in held.values()) > HELD_TERMS:
+            if seen > HELD_BYTES or sum(map(len, held.values())) > HELD_TERMS:
                 yield from rows(held)
                 held.clear()
                 seen = 0
         yield from rows(held)
 
-    def rows(held: dict[tuple[str, str], tuple[Counter, Counter]]) -> Iterator[pa.RecordBatch]:
-        for (lang, source), (occurrences, documents) in held.items():
+    def rows(held: dict[tuple[str, str | None], Counter]) -> Iterator[pa.RecordBatch]:
+        for (lang, source), counts in held.items():
             columns = [
-                pa.array([lang] * len(occurrences), pa.string()),
-                pa.array([source] * len(occurrences), pa.string()),
-                pa.array(list(occurrences), pa.binary()).cast(pa.string()),
-                pa.array(list(occurrences.values()), pa.int64()),
-                pa.array([documents[term] for term in occurrences], pa.int64()),
+                pa.repeat(pa.scalar(lang, pa.string()), len(counts)),
+                pa.repeat(pa.scalar(source, pa.string()), len(counts)),
+                pa.array(counts.keys(), pa.binary()).cast(pa.string()),
+                pa.array(counts.values(), pa.int64()),
             ]
-            yield pa.RecordBatch.from_arrays(columns, names=[c.split()[0] for c in COUNTS.split(", ")])
+            yield pa.RecordBatch.from_arrays(columns, names=["lang", "source", "term", "number"])
 
-    return docs.select(*(F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("lang", "source", "text"))).mapInArrow(count, COUNTS)
+    texts = docs.select(*(F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("lang", "source", "text")))
+    return texts.mapInArrow(count, "lang string, source string, term string, number long")
 
 
 def _share(occurrences: str, total: str) -> Column:
@@ -127,26 +126,25 @@ def source_divergence(docs: DataFrame, least_documents: int = 10, top_terms: int
     without kept terms has distances of 0, and an empty table gives an empty result.
     """
     together = Window.partitionBy("lang", "term")
-    # Tasks have summed their rows already; one exchange by term serves all sums below.
-    counted = term_counts(docs).repartition("lang", "term").groupBy("lang", "term", "source")
+    # Tasks have summed their rows already, so one exchange by term serves both steps.
+    counted = term_counts(docs).repartition("lang", "term").groupBy("lang", "term", "source").agg(F.sum("number").alias("number"))
     kept = written(
-        counted.agg(F.sum("occurrences").alias("occurrences"), F.sum("documents").alias("documents"))
-        .withColumn("in_lang", F.sum("occurrences").over(together))
-        .withColumn("first", F.row_number().over(together.orderBy("source")) == 1)
-        .withColumn("documents", F.sum("documents").over(together))
+        counted.withColumn("documents", F.max(F.when(F.col("source").isNull(), F.col("number"))).over(together))
+        .withColumn("in_lang", F.sum(F.when(F.col("source").isNotNull(), F.col("number"))).over(together))
         .where(F.col("documents") >= least_documents)
         .drop("documents")
     )
+    terms = kept.where("source is null").groupBy("lang").agg(F.count("*").alias("terms"))
+    kept = kept.where("source is not null").withColumnRenamed("number", "occurrences")
     groups = docs.select(*(F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("lang", "source"))).distinct()
-    totals = kept.groupBy("lang", "source").agg(
-        F.sum("occurrences").alias("total"), F.count_if("first").alias("terms"), F.count("*").alias("rows")
-    )
+    totals = kept.groupBy("lang", "source").agg(F.sum("occurrences").alias("total"), F.count("*").alias("rows"))
     language = Window.partitionBy("lang")
-    groups = groups.join(totals, ["lang", "source"], "left").na.fill(0)
     rows = F.least(F.greatest(F.lit(BLOCK_ROWS[0]), F.count("*").over(language) ** 2), F.lit(BLOCK_ROWS[1]))
     groups = written(
-        groups.withColumn("lang_total", F.sum("total").over(language))
-        .withColumn("terms", F.sum("terms").over(language))
+        groups.join(totals, ["lang", "source"], "left")
+        .join(terms, "lang", "left")
+        .na.fill(0)
+        .withColumn("lang_total", F.sum("total").over(language))
         .withColumn("blocks", F.ceil(F.greatest(F.sum("rows").over(language), F.lit(1)) / rows).cast("int"))
         .withColumn("zero", _share("0", "total"))
         .drop("rows")
