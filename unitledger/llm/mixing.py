@@ -11,11 +11,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from unitledger.llm.batches import written
+from unitledger.llm.batches import small, written
 
 DIMENSIONS = ("source", "lang", "topic")
-STRATA = 200
-REST = "*"
 
 
 def word_count(text: Column) -> Column:
@@ -77,8 +75,9 @@ def mix(docs: DataFrame, keep: float = 0.7, exponents: dict[str, float] | None =
     Returns doc_id, source, lang, topic, n_words, probability, kept, and the whole row as a
     struct named document. Targets are tempered
     token shares (`exponents` per dimension: 1 keeps a dimension as it is, 0 makes its parts
-    equal). The STRATA largest members of a dimension have targets of their own, all others
-    share one; null counts as an empty name. Equal doc_ids are kept or left together.
+    equal), one for every member of a dimension; null counts as an empty name. Equal doc_ids are
+    kept or left together. The sums per cell, a row for each source, language and topic that occur
+    together, are raked on the driver.
     """
     exponents = exponents or {"source": 0.7, "lang": 0.8, "topic": 0.9}
     parts = docs.select(
@@ -91,15 +90,7 @@ def mix(docs: DataFrame, keep: float = 0.7, exponents: dict[str, float] | None =
     )
     named = [F.coalesce(F.col(d), F.lit("")).alias(d) for d in DIMENSIONS]
     cells = written(parts.select(*named, "n_words").groupBy(*DIMENSIONS).agg(F.sum("n_words").alias("n_words")))
-    largest = {
-        d: {r[d] for r in cells.groupBy(d).agg(F.sum("n_words").alias("n")).orderBy(F.desc("n"), d).limit(STRATA).collect()}
-        for d in DIMENSIONS
-    }
-    strata = {
-        d: F.when(F.coalesce(F.col(d), F.lit("")).isin(sorted(names)), F.coalesce(F.col(d), F.lit(""))).otherwise(REST)
-        for d, names in largest.items()
-    }
-    rows = cells.groupBy(*[c.alias(d) for d, c in strata.items()]).agg(F.sum("n_words").alias("n_words")).collect()
+    rows = cells.collect()
     schema = "s_source string, s_lang string, s_topic string, probability double"
     if not rows:
         table = docs.sparkSession.createDataFrame([], schema)
@@ -113,10 +104,10 @@ def mix(docs: DataFrame, keep: float = 0.7, exponents: dict[str, float] | None =
             targets.append(np.array([*tempered(totals, exponents[d]).values()]))
         chances = calibrated(rake(tokens, members, targets), tokens, keep)
         table = docs.sparkSession.createDataFrame([(*r[:3], float(p)) for r, p in zip(rows, chances)], schema)
-    keyed = parts.select("*", *[c.alias(f"s_{d}") for d, c in strata.items()])
+    keyed = parts.select("*", *[F.coalesce(F.col(d), F.lit("")).alias(f"s_{d}") for d in DIMENSIONS])
     draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)
     return (
-        keyed.join(F.broadcast(table), [f"s_{d}" for d in DIMENSIONS])
+        keyed.join(small(table), [f"s_{d}" for d in DIMENSIONS])
         .select(*parts.columns, "probability", (draw < F.col("probability")).alias("kept"))
     )
 
