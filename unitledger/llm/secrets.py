@@ -1,7 +1,7 @@
 """Find credentials in text by their form and by how little a compressor can predict them.
 
 Three patterns report assignments of passwords and keys, access-key ids and long hexadecimal
-strings. Beyond those, a long string close to a word such as "key" or "auth" is reported if
+strings. Beyond those, a string with a digit or mixed case beside a word such as "key" or "auth" is reported if
 it adds nearly as many bytes to its compressed surroundings as random characters would; the
 compressor is primed with common identifiers, so ordinary names in code stay cheap.
 """
@@ -21,8 +21,10 @@ ASSIGNED = re.compile(
 )
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEXADECIMAL = re.compile(r"[0-9a-f]{24,}")
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{16,}")
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
 DIGIT = re.compile(r"[0-9]")
+#: A capital after a small letter; plain and capitalised words, also joined by marks, have none.
+MIXED_CASE = re.compile(r"[a-z][A-Z]")
 SENSITIVE = re.compile(r"auth|bearer|credential|key|login|passphrase|password|private|pwd|secret|signature|token", re.IGNORECASE)
 KINDS = ("assign", "access", "hex", "novel")
 LEAST_ASSIGNED = 6
@@ -41,7 +43,10 @@ IDENTIFIERS = (
 )
 CONTEXT = 60
 SURROUNDINGS = 400
-NOVELTY = 0.6  # marginal compressed bytes per character; random hexadecimal needs 0.5, base 64 needs 0.75
+#: Marginal compressed bytes per character; random hexadecimal needs 0.5, base 64 needs 0.75.
+#: Strings of letters alone must exceed joined words, which need up to 0.75 beside their label.
+NOVELTY = 0.6
+LETTER_NOVELTY = 0.8
 SPANS = "doc_id long, spans array<struct<kind:string,start:long,end:long>>"
 
 
@@ -73,12 +78,14 @@ def secret_spans(text: str | None, novelty: Novelty) -> list[tuple[str, int, int
         found += [("access", *m.span()) for m in ACCESS_KEY.finditer(text)]
     found += [("hex", *m.span()) for m in HEXADECIMAL.finditer(text)]
     known = list(found)
-    if DIGIT.search(text):
+    if SENSITIVE.search(text):
         for match in CANDIDATE.finditer(text):
             start, end = match.span()
-            if any(a < end and start < b for _, a, b in known):
+            least = NOVELTY if DIGIT.search(match[0]) else LETTER_NOVELTY
+            if least > NOVELTY and not MIXED_CASE.search(match[0]) or any(a < end and start < b for _, a, b in known):
                 continue
-            if SENSITIVE.search(text, max(0, start - CONTEXT), start) and novelty.of(text, start, end) >= NOVELTY:
+            labelled = SENSITIVE.search(text, max(0, start - CONTEXT), start) or SENSITIVE.search(text, end, end + CONTEXT)
+            if labelled and novelty.of(text, start, end) >= least:
                 found.append(("novel", start, end))
     return sorted(found, key=lambda span: (span[1], KINDS.index(span[0])))
 
