@@ -23,8 +23,6 @@ ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEXADECIMAL = re.compile(r"[0-9a-f]{24,}")
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
 DIGIT = re.compile(r"[0-9]")
-#: A capital after a small letter; plain and capitalised words, also joined by marks, have none.
-MIXED_CASE = re.compile(r"[a-z][A-Z]")
 SENSITIVE = re.compile(r"auth|bearer|credential|key|login|passphrase|password|private|pwd|secret|signature|token", re.IGNORECASE)
 KINDS = ("assign", "access", "hex", "novel")
 LEAST_ASSIGNED = 6
@@ -44,7 +42,7 @@ IDENTIFIERS = (
 CONTEXT = 60
 SURROUNDINGS = 400
 #: Marginal compressed bytes per character; random hexadecimal needs 0.5, base 64 needs 0.75.
-#: Strings of letters alone must exceed joined words, which need up to 0.75 beside their label.
+#: Strings without digits need more, and a quarter each of small and capital letters, which joined words lack.
 NOVELTY = 0.6
 LETTER_NOVELTY = 0.8
 SPANS = "doc_id long, spans array<struct<kind:string,start:long,end:long>>"
@@ -68,6 +66,14 @@ class Novelty:
         return (self.size(after + before + text[start:end]) - self.size(after + before)) / (end - start)
 
 
+def least_novelty(text: str) -> float:
+    """The novelty from which a candidate counts as a secret; infinite for words."""
+    if DIGIT.search(text):
+        return NOVELTY
+    mixed = min(sum(map(str.isupper, text)), sum(map(str.islower, text))) >= len(text) / 4
+    return LETTER_NOVELTY if mixed else float("inf")
+
+
 def secret_spans(text: str | None, novelty: Novelty) -> list[tuple[str, int, int]]:
     """(kind, start, end) of each finding in code points, by start and then kind."""
     text = text or ""
@@ -81,8 +87,8 @@ def secret_spans(text: str | None, novelty: Novelty) -> list[tuple[str, int, int
     if SENSITIVE.search(text):
         for match in CANDIDATE.finditer(text):
             start, end = match.span()
-            least = NOVELTY if DIGIT.search(match[0]) else LETTER_NOVELTY
-            if least > NOVELTY and not MIXED_CASE.search(match[0]) or any(a < end and start < b for _, a, b in known):
+            least = least_novelty(match[0])
+            if least > len(match[0]) or any(a < end and start < b for _, a, b in known):
                 continue
             labelled = SENSITIVE.search(text, max(0, start - CONTEXT), start) or SENSITIVE.search(text, end, end + CONTEXT)
             if labelled and novelty.of(text, start, end) >= least:
