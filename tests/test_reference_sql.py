@@ -90,6 +90,7 @@ CASES = [
     (campaign.recall_campaign_cost, outlook_sql.RECALL_CAMPAIGN_COST),
     (campaign.deleted_campaign_forms, outlook_sql.DELETED_CAMPAIGN_FORMS),
     (stock.stock_year_report, outlook_sql.STOCK_YEAR_REPORT),
+    (ledger.revenue_reconciliation, outlook_sql.REVENUE_RECONCILIATION),
     (ledger.income_statement_by_account, outlook_sql.INCOME_STATEMENT_BY_ACCOUNT),
 ]
 

@@ -3,6 +3,7 @@ links, trees, naming series, serial lists and declared-rule checks."""
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,8 @@ from unitledger.plans import field_rules
 from unitledger.plans import installation as ins
 from unitledger.plans import service as sv
 from unitledger.plans import warranty as wt
+from unitledger.session import checkpoint_dir
+from unitledger.sources.sinks import create_versioned, merge_changes, read_versioned
 from unitledger.sources.tables import TABLE_NAMES, load_tables as load
 
 
@@ -54,7 +57,20 @@ def nest_documents(spark: SparkSession, source: str) -> DataFrame:
 
 
 def apply_changes(spark: SparkSession, source: str) -> DataFrame:
-    """Next serial snapshot after the effects of all documents, in time order:
+    """Next serial snapshot after the effects of all documents."""
+    return doc.apply_changes(tables(spark, source).serial_no, _serial_changes(spark, source))
+
+
+def versioned_serials(spark: SparkSession, source: str, folder: str | None = None) -> DataFrame:
+    """The serial table after the same changes, kept as a versioned table whose unchanged parts are not written again."""
+    folder = folder or f"{checkpoint_dir(spark).rstrip('/')}/unitledger-tables/serial_no/{uuid.uuid4().hex}"
+    create_versioned(tables(spark, source).serial_no, folder)
+    merge_changes(spark, folder, _serial_changes(spark, source), 1)
+    return read_versioned(spark, folder)
+
+
+def _serial_changes(spark: SparkSession, source: str) -> DataFrame:
+    """Changes to serials from all documents, in time order:
     bindings of submitted installation notes, clearings of cancelled ones, and
     warranty grants and revokes of deliveries. A serial that deliveries name but
     the table lacks is inserted at its first delivery."""
@@ -80,7 +96,7 @@ def apply_changes(spark: SparkSession, source: str) -> DataFrame:
         doc.updates_from(granted, "name", wt.WARRANTY_FIELDS, when),
         doc.updates_from(revoked, "name", wt.WARRANTY_FIELDS, when),
     ]
-    return doc.apply_changes(t.serial_no, reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), changes))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), changes)
 
 
 def fetch_linked_fields(spark: SparkSession, source: str) -> DataFrame:

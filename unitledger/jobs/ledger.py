@@ -12,9 +12,12 @@ from unitledger.jobs.export import (
     FOCUS_EXPENSE_ACCOUNT,
     FOCUS_INCOME_ACCOUNT,
     PRESENTATION_CURRENCY,
+    PROFIT_FILTERS,
     tables,
 )
 from unitledger.plans import ledger as lg
+from unitledger.plans import reconciliation as rc
+from unitledger.plans.profit import invoice_lines
 
 
 def _balances(spark: SparkSession, source: str) -> DataFrame:
@@ -64,6 +67,13 @@ def income_statement_by_account(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def revenue_reconciliation(spark: SparkSession, source: str) -> DataFrame:
+    """Every voucher of the year on which the gross-profit report and the income statement disagree, with the reason."""
+    t = tables(spark, source)
+    lines = invoice_lines(t.sales_invoice, t.sales_invoice_item, t.item, PROFIT_FILTERS)
+    return rc.revenue_reconciliation(lines, t.gl_entry, t.tree_node, t.sales_invoice, FISCAL_YEAR_START, FISCAL_YEAR_END)
+
+
 def statement_summary(spark: SparkSession, source: str) -> DataFrame:
     """Income, expense and net of the whole year."""
     return lg.statement_summary(revenue_vs_expense_statement(spark, source))

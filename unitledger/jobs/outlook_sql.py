@@ -248,3 +248,31 @@ WITH RECURSIVE above(account, top, depth) AS (
 )
 SELECT * EXCLUDE (hide) FROM wide WHERE NOT hide OR {" OR ".join(f"{m}_2024 <> 0" for m in _MONTH_NAMES)}
 """
+
+REVENUE_RECONCILIATION = """
+WITH income AS (
+  SELECT DISTINCT ON (g.name) g.* FROM gl_entry g JOIN tree_node t ON t.name = g.account AND t.tree = 'Account'
+  WHERE t.root_type = 'Income' AND NOT g.is_cancelled AND NOT g.is_closing AND year(g.posting_date) = 2024
+), report AS (
+  SELECT date_trunc('month', i.posting_date) AS month, i.name AS voucher_no, sum(l.base_net_amount) AS amount
+  FROM sales_invoice i JOIN sales_invoice_item l ON l.parent = i.name JOIN item ON item.item_code = l.item_code
+  WHERE i.docstatus = 1 AND i.company = 'Frostline Climate Ltd' AND i.is_opening = 'No' AND year(i.posting_date) = 2024
+    AND NOT (coalesce(i.is_return, false) AND i.return_against IS NOT NULL)
+  GROUP BY ALL
+), ledger AS (
+  SELECT date_trunc('month', posting_date) AS month, voucher_no, sum(credit - debit) AS amount
+  FROM income WHERE finance_book IS NULL GROUP BY ALL
+), both_sides AS (
+  SELECT coalesce(r.month, l.month) AS month, coalesce(r.voucher_no, l.voucher_no) AS voucher_no,
+    coalesce(r.amount, 0) AS report_revenue, coalesce(l.amount, 0) AS ledger_income
+  FROM report r FULL JOIN ledger l ON l.month = r.month AND l.voucher_no = r.voucher_no
+)
+SELECT CAST(b.month AS DATE) AS month, b.voucher_no, CASE
+    WHEN i.name IS NULL THEN 'no_invoice' WHEN i.docstatus <> 1 THEN 'not_submitted'
+    WHEN coalesce(i.return_against, '') <> '' THEN 'linked_return' WHEN coalesce(i.is_opening, '') <> 'No' THEN 'opening'
+    WHEN b.voucher_no IN (SELECT voucher_no FROM income WHERE finance_book IS NOT NULL) THEN 'other_book'
+    ELSE 'amount' END AS reason,
+  b.report_revenue, b.ledger_income, b.report_revenue - b.ledger_income AS difference
+FROM both_sides b LEFT JOIN sales_invoice i ON i.name = b.voucher_no
+WHERE b.report_revenue <> b.ledger_income
+"""

@@ -48,6 +48,11 @@ def stock_year_report(spark: SparkSession, source: str) -> DataFrame:
     return st.stock_year_report(tables(spark, source).stock_ledger_entry, FISCAL_YEAR_START, FISCAL_YEAR_END)
 
 
+def stock_demand_forecast(spark: SparkSession, source: str) -> DataFrame:
+    """Expected monthly demand per item and warehouse for the half-year after the as-of date."""
+    return st.stock_demand_forecast(tables(spark, source).stock_ledger_entry, AS_OF)
+
+
 def stock_ageing(spark: SparkSession, source: str) -> DataFrame:
     """First-in-first-out age of remaining stock at the as-of date."""
     t = tables(spark, source)

@@ -147,13 +147,13 @@ def assign_names(
 
     The number is the document's position in ``order`` within its prefix plus
     the prefix's counter (``counters``: ``prefix``, ``current``). Positions come
-    from a day-bucketed running count, so one busy prefix is numbered in
+    from an hour-bucketed running count, so a busy prefix is numbered in
     parallel. Digits are zero-padded to the number of ``#`` in the pattern;
     longer numbers are kept whole.
     """
     width = pattern.count("#")
-    d = docs.withColumns({"_prefix": series_prefix(pattern, F.col(date)), "_day": F.to_date(F.col(date)), "_one": F.lit(1)})
-    numbered = segmented_running_sum(d, ["_prefix"], "_day", [*order], {"_pos": "_one"})
+    d = docs.withColumns({"_prefix": series_prefix(pattern, F.col(date)), "_hour": F.date_trunc("hour", F.col(date)), "_one": F.lit(1)})
+    numbered = segmented_running_sum(d, ["_prefix"], "_hour", [*order], {"_pos": "_one"})
     if counters is not None:
         numbered = numbered.join(
             counters.select(F.col("prefix").alias("_prefix"), F.col("current").alias("_base")), "_prefix", "left"
@@ -163,7 +163,7 @@ def assign_names(
     number = F.col("_pos") + F.coalesce(F.col("_base"), F.lit(0))
     digits = number.cast("string")
     return numbered.withColumn(out, F.concat(F.col("_prefix"), F.lpad(digits, F.greatest(F.lit(width), F.length(digits)), "0"))).drop(
-        "_prefix", "_day", "_one", "_pos", "_base"
+        "_prefix", "_hour", "_one", "_pos", "_base"
     )
 
 

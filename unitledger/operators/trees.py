@@ -35,8 +35,3 @@ def subtree(nodes: DataFrame, root: str, include_self: bool = True) -> DataFrame
     if not include_self:
         closure = closure.where(F.col("depth") > 0)
     return closure.select(F.col("node").alias("name"))
-
-
-def node_depth(nodes: DataFrame) -> DataFrame:
-    """Depth of each node below its root (roots are 0)."""
-    return tree_descendants(nodes).groupBy("node").agg(F.max("depth").cast("int").alias("indent"))

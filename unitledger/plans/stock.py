@@ -356,3 +356,27 @@ def stock_year_report(stock_ledger: DataFrame, year_start: dt.date, year_end: dt
     of_period = [f"{m}_{n}" for n in range(1, len(periods) + 1) for m in ("opening_qty", "opening_val", "bal_qty", "bal_val")]
     of_year = [f"{m}_{x}" for m in ("opening", "in", "out", "bal") for x in ("qty", "val")] + ["val_rate"]
     return wide.where(reduce(Column.__or__, [F.col(m) != 0 for m in of_year])).select("item_code", "warehouse", *of_period, *of_year)
+
+
+DEMAND_VOUCHERS = ("Sales Invoice", "Delivery Note")
+
+
+def stock_demand_forecast(stock_ledger: DataFrame, learn_until: dt.date, months: int = 6, half_life: int = 12) -> DataFrame:
+    """Expected monthly demand per (item, warehouse) for the months after ``learn_until``, the end of a month.
+
+    Demand is what sales and deliveries took out of stock. The forecast is the weighted average of all months
+    since the first demand, idle ones included; a month counts half as much as one ``half_life`` months later.
+    Single months say little about the same month of the next year, so none is repeated.
+    """
+    sold = live_entries(stock_ledger).where(
+        (F.col("posting_date") <= _date(learn_until)) & (F.col("actual_qty") < 0) & F.col("voucher_type").isin(*DEMAND_VOUCHERS)
+    )
+    month_of = F.year("posting_date") * 12 + F.month("posting_date")
+    decay = 0.5 ** (1 / half_life)
+    age = F.lit(learn_until.year * 12 + learn_until.month) - month_of
+    history = sold.groupBy("item_code", "warehouse").agg(
+        F.sum(-F.col("actual_qty").cast("double") * F.pow(F.lit(decay), age)).alias("demand"), (F.max(age) + 1).alias("n")
+    )
+    weights = (1 - F.pow(F.lit(decay), F.col("n"))) / (1 - decay)
+    ahead = F.sequence(F.add_months(F.trunc(_date(learn_until), "month"), 1), F.add_months(_date(learn_until), months), F.expr("interval 1 month"))
+    return history.select("item_code", "warehouse", F.explode(ahead).alias("month"), (F.col("demand") / weights).alias("forecast"))

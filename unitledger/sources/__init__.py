@@ -1,15 +1,17 @@
 """Reading the ERP export and writing results."""
 
-from unitledger.sources.sinks import write_snapshot, write_table
+from unitledger.sources.sinks import create_versioned, merge_changes, read_versioned, write_table
 from unitledger.sources.tables import SCHEMAS, TABLE_NAMES, Tables, load_tables, read_table, schema_of
 
 __all__ = [
     "SCHEMAS",
     "TABLE_NAMES",
     "Tables",
+    "create_versioned",
     "load_tables",
+    "merge_changes",
     "read_table",
+    "read_versioned",
     "schema_of",
-    "write_snapshot",
     "write_table",
 ]
