@@ -2,9 +2,10 @@
 
 Content words that follow a common word tell documents apart, while menus and other page
 furniture have few common words. Each common word starts a chain: itself and the next two
-content words. A fingerprint is the set of a text's chains. Two sets are compared by their
-Jaccard similarity; sets in length classes too far apart to be alike are not intersected.
-Everything is built from SQL functions.
+content words. A fingerprint is the set of a text's chains. Texts with few common
+words, in other languages or in tables, get more chains, which start where a hash of the words
+says so. Two sets are compared by their Jaccard similarity; sets of which one is empty are not
+intersected. Everything is built from SQL functions.
 """
 
 from __future__ import annotations
@@ -22,8 +23,12 @@ ANCHORS = {
     "es": "al como con del el es las lo los no para por se son su una y",
 }
 CHAIN = 2
-LEAST = 0.05
+LONGEST_RUN = 8
 START = "^"
+#: Texts with more words per chain than this get chains by hash: all of a short text's, one in eight of a long one's.
+SPARSE = 5
+SHORT = 200
+SAMPLED = 8
 
 _WORDS = sorted({word for words in ANCHORS.values() for word in words.split()})
 # Grouped by first letter, so that most words are ruled out by one look.
@@ -31,42 +36,50 @@ _COMMON = "|".join(f"{first}(?:{'|'.join(word[1:] for word in words)})" for firs
 _COMMON = rf"(?:\^|{_COMMON})"
 
 
+def _hashed_chains(words: Column) -> Column:
+    """Hashes of three words in a row, thinned out in long texts by the hash itself."""
+
+    def chains(split: Column) -> Column:
+        hashes = F.transform(split, lambda word, n: F.hash(word, F.get(split, n + 1), F.get(split, n + 2)))
+        return F.filter(hashes, lambda h: (F.size(split) < SHORT) | (F.pmod(h, F.lit(SAMPLED)) == 0))
+
+    # Inside a transform the words are split once, not again for each of them.
+    return F.flatten(F.transform(F.array(F.split(F.trim(words), " ")), chains))
+
+
 def spot_signatures(text: Column) -> Column:
     """Sorted distinct 32-bit hashes of a text's chains.
 
-    The start of the text counts as a common word, so every text with a word has a chain. At
-    the end of a text chains may be shorter and keep a common word. Null and empty texts have
-    none.
+    The start of the text counts as a common word. At the end of a text chains may be shorter and
+    keep a common word. Every text with a word has a signature; null and empty texts have none.
     """
     words = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")
     marked = F.concat(F.lit(f" {START} "), F.ltrim(words), F.lit(" "))
-    chain = rf"(?<= )(?=({_COMMON} (?:{_COMMON} )*+[^ ]++ (?:(?:{_COMMON} )*+[^ ]++ ){{0,{CHAIN - 1}}}))"
+    # Longer runs of common words count as content, so that no run is read again from each of its words.
+    run = f"(?:{_COMMON} ){{0,{LONGEST_RUN}}}+"
+    chain = rf"(?<= )(?=({_COMMON} {run}[^ ]++ (?:{run}[^ ]++ ){{0,{CHAIN - 1}}}))"
     chains = F.regexp_extract_all(marked, F.lit(chain), F.lit(1))
 
     def content(found: Column) -> Column:
         spaces = F.length(found) - F.length(F.replace(found, F.lit(" "), F.lit("")))
         return F.when(spaces > CHAIN + 1, F.regexp_replace(found, rf"(?<= ){_COMMON} ", "")).otherwise(found)
 
-    hashes = F.transform(chains, lambda c: F.hash(content(c)))
-    return F.coalesce(F.array_sort(F.array_distinct(hashes)), F.array().cast("array<int>"))
+    def completed(spots: Column) -> Column:
+        number = F.length(marked) - F.length(F.replace(marked, F.lit(" "), F.lit(""))) - 2
+        sparse = (F.trim(words) != "") & (F.size(spots) * SPARSE < number + SPARSE)
+        return F.when(sparse, F.concat(spots, _hashed_chains(words))).otherwise(spots)
 
-
-def length_class(signatures: Column) -> Column:
-    """Number of times a set's size can be multiplied by LEAST before it falls below one."""
-    return F.floor(F.log(F.size(signatures) + F.lit(1e-9)) / -F.log(F.lit(LEAST)))
+    hashes = F.transform(F.array(F.transform(chains, lambda c: F.hash(content(c)))), completed)
+    return F.coalesce(F.array_sort(F.array_distinct(F.flatten(hashes))), F.array().cast("array<int>"))
 
 
 def likeness(left: Column, right: Column) -> Column:
-    """Jaccard similarity of two sets of signatures, 0 where their sizes keep it below LEAST.
-
-    Two empty sets are alike.
-    """
-    fewer, more = F.least(F.size(left), F.size(right)), F.greatest(F.size(left), F.size(right))
+    """Jaccard similarity of two sets of signatures; two empty sets are alike."""
+    more = F.greatest(F.size(left), F.size(right))
     shared = F.size(F.array_intersect(left, right))
     return (
         F.when(more == 0, 1.0)
-        .when(F.abs(length_class(left) - length_class(right)) > 1, 0.0)
-        .when(fewer < LEAST * more, 0.0)
+        .when(F.least(F.size(left), F.size(right)) == 0, 0.0)
         .otherwise(shared / (F.size(left) + F.size(right) - shared))
     )
 
