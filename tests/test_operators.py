@@ -154,7 +154,7 @@ def test_costing_keeps_one_row_per_line(spark, data_dir):
 
 def test_batch_plans_have_no_python_udfs_and_prune_columns(spark, data_dir):
     source = str(data_dir / "sf0.001")
-    plan = profit.end_customer_gross_profit(spark, source)._jdf.queryExecution().executedPlan().toString()
+    plan = profit.end_customer_report(spark, source)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     scans = [line for line in plan.splitlines() if "sales_invoice_item.parquet" in line and "ReadSchema" in line]
     assert scans and all("serial_no" not in line.split("ReadSchema")[1] for line in scans)
