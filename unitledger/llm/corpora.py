@@ -69,7 +69,7 @@ def pseudonymized_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Sampling probability of every document for a balanced mix of sources, languages and topics."""
-    return mixing.mix(documents(spark, folder)).drop("document")
+    return mixing.mix(documents(spark, folder), tokenizer_path())
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Mix sources, languages and topics to target shares by iterative proportional fitting.
 
-Token counts are summed per source, language and topic. Their weights are raked, one
+The tokens that training will see are counted and summed per source, language and topic. Their weights are raked, one
 dimension after the other, until all three margins meet their targets. Documents are then
 sampled with probabilities proportional to the fitted weight of their cell.
 """
@@ -12,16 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from unitledger.llm.batches import small, written
+from unitledger.llm.packing import with_token_numbers
 
 DIMENSIONS = ("source", "lang", "topic")
 
 
-def word_count(text: Column) -> Column:
-    """Words of a text, one at least, by its spaces."""
-    text = F.coalesce(text, F.lit(""))
-    return F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit(""))) + 1
-
-
 def topic(text: Column) -> Column:
     """What a text is about, by its marks: a table, terms of use, personal contacts, code or prose."""
     return (
@@ -69,49 +64,58 @@ def calibrated(weights: np.ndarray, tokens: np.ndarray, keep: float) -> np.ndarr
     return np.minimum(1.0, high * wanted)
 
 
-def mix(docs: DataFrame, keep: float = 0.7, exponents: dict[str, float] | None = None, seed: int = 1) -> DataFrame:
-    """Every document with its topic, words, sampling probability and whether it is kept.
+def _counted(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """doc_id, source, lang, topic and n_tokens of every document."""
+    return with_token_numbers(docs.select("doc_id", "source", "lang", topic(F.col("text")).alias("topic"), "text"), tokenizer_path)
 
-    Returns doc_id, source, lang, topic, n_words, probability, kept, and the whole row as a
-    struct named document. Targets are tempered
-    token shares (`exponents` per dimension: 1 keeps a dimension as it is, 0 makes its parts
-    equal), one for every member of a dimension; null counts as an empty name. Equal doc_ids are
-    kept or left together. The sums per cell, a row for each source, language and topic that occur
-    together, are raked on the driver.
+
+def _chances(counted: DataFrame, keep: float, exponents: dict[str, float] | None) -> DataFrame:
+    """Sampling probability of each source, language and topic that occur together.
+
+    Their sums, a row for each such cell, are raked on the driver. Null counts as an empty name.
     """
     exponents = exponents or {"source": 0.7, "lang": 0.8, "topic": 0.9}
-    parts = docs.select(
-        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"),
-        "doc_id",
-        "source",
-        "lang",
-        topic(F.col("text")).alias("topic"),
-        word_count(F.col("text")).cast("long").alias("n_words"),
-    )
     named = [F.coalesce(F.col(d), F.lit("")).alias(d) for d in DIMENSIONS]
-    cells = written(parts.select(*named, "n_words").groupBy(*DIMENSIONS).agg(F.sum("n_words").alias("n_words")))
-    rows = cells.collect()
+    rows = sorted(counted.select(*named, "n_tokens").groupBy(*DIMENSIONS).agg(F.sum("n_tokens").alias("n_tokens")).collect())
     schema = "s_source string, s_lang string, s_topic string, probability double"
     if not rows:
-        table = docs.sparkSession.createDataFrame([], schema)
-    else:
-        rows.sort()
-        tokens, members, targets = np.array([r["n_words"] for r in rows], dtype=float), [], []
-        for d in DIMENSIONS:
-            names, member = np.unique([r[d] for r in rows], return_inverse=True)
-            totals = dict(zip(names.tolist(), np.bincount(member, tokens).tolist()))
-            members.append(member)
-            targets.append(np.array([*tempered(totals, exponents[d]).values()]))
-        chances = calibrated(rake(tokens, members, targets), tokens, keep)
-        table = docs.sparkSession.createDataFrame([(*r[:3], float(p)) for r, p in zip(rows, chances)], schema)
-    keyed = parts.select("*", *[F.coalesce(F.col(d), F.lit("")).alias(f"s_{d}") for d in DIMENSIONS])
+        return counted.sparkSession.createDataFrame([], schema)
+    tokens, members, targets = np.array([r["n_tokens"] for r in rows], dtype=float), [], []
+    for d in DIMENSIONS:
+        names, member = np.unique([r[d] for r in rows], return_inverse=True)
+        totals = dict(zip(names.tolist(), np.bincount(member, tokens).tolist()))
+        members.append(member)
+        targets.append(np.array([*tempered(totals, exponents[d]).values()]))
+    chances = calibrated(rake(tokens, members, targets), tokens, keep)
+    return counted.sparkSession.createDataFrame([(*r[:3], float(p)) for r, p in zip(rows, chances)], schema)
+
+
+def _drawn(rows: DataFrame, chances: DataFrame, seed: int) -> DataFrame:
+    """The rows with their probability and whether the draw of their doc_id keeps them."""
+    keyed = rows.select("*", *[F.coalesce(F.col(d), F.lit("")).alias(f"s_{d}") for d in DIMENSIONS])
     draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)
-    return (
-        keyed.join(small(table), [f"s_{d}" for d in DIMENSIONS])
-        .select(*parts.columns, "probability", (draw < F.col("probability")).alias("kept"))
-    )
+    joined = keyed.join(small(chances), [f"s_{d}" for d in DIMENSIONS])
+    return joined.select(*rows.columns, "probability", (draw < F.col("probability")).alias("kept"))
+
+
+def mix(
+    docs: DataFrame, tokenizer_path: str, keep: float = 0.7, exponents: dict[str, float] | None = None, seed: int = 1
+) -> DataFrame:
+    """Every document with its topic, tokens, sampling probability and whether it is kept.
+
+    Returns doc_id, source, lang, topic, n_tokens, probability and kept. Targets are tempered
+    token shares (`exponents` per dimension: 1 keeps a dimension as it is, 0 makes its parts
+    equal), one for every member of a dimension; null counts as an empty name. Equal doc_ids are
+    kept or left together. Counts are checkpointed, so that texts are tokenised once.
+    """
+    counted = written(_counted(docs, tokenizer_path))
+    return _drawn(counted, _chances(counted, keep, exponents), seed)
 
 
-def sampled(docs: DataFrame, keep: float = 0.7, exponents: dict[str, float] | None = None, seed: int = 1) -> DataFrame:
+def sampled(
+    docs: DataFrame, tokenizer_path: str, keep: float = 0.7, exponents: dict[str, float] | None = None, seed: int = 1
+) -> DataFrame:
     """The documents that the mix keeps, with their own columns."""
-    return mix(docs, keep, exponents, seed).where("kept").select("document.*")
+    whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document")
+    rows = docs.select(whole, "doc_id", "source", "lang", topic(F.col("text")).alias("topic"))
+    return _drawn(rows, _chances(_counted(docs, tokenizer_path), keep, exponents), seed).where("kept").select("document.*")

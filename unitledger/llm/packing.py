@@ -21,6 +21,7 @@ from struct import pack as pack_ids
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import LongType, StructField, StructType
 
 from unitledger.llm.batches import numbered, slices, written
 
@@ -118,6 +119,27 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end
     return docs.select("doc_id", "text").mapInArrow(pieces, PIECES)
 
 
+def with_token_numbers(docs: DataFrame, tokenizer_path: str, name: str = "n_tokens") -> DataFrame:
+    """Replace `text` by the number of its tokens, the end token included, in the long column `name`.
+
+    The tokenizer must suit WordCache. Null and empty texts count one token.
+    """
+    with open(tokenizer_path, encoding="utf-8") as file:
+        tokenizer = docs.sparkSession.sparkContext.broadcast(file.read())
+    kept = [c for c in docs.columns if c != "text"]
+    schema = StructType([*(docs.schema[c] for c in kept), StructField(name, LongType())])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = word_cache(tokenizer.value)
+        for batch in (part for whole in batches for part in slices(whole)):
+            texts = [words.split(t) for t in batch["text"].to_pylist()]
+            words.learn(texts)
+            sizes = [sum(map(len, map(words.ids.__getitem__, text))) // 4 + 1 for text in texts]
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in kept), pa.array(sizes, pa.int64())], names=[*kept, name])
+
+    return docs.mapInArrow(count, schema)
+
+
 def _fill(counts: np.ndarray, capacity: int) -> dict[int, int]:
     """One bin: longest lengths first, then the smallest member swapped for two tighter ones."""
     waiting = counts.copy()
