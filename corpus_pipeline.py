@@ -35,7 +35,7 @@ def with_pseudonyms(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Sample documents to the target shares of sources, languages and topics."""
-    return mixing.sampled(docs)
+    return mixing.sampled(docs, tokenizer_path())
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
