@@ -8,6 +8,7 @@ switching labels spans of one language. The model is learned from labelled docum
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from unitledger.llm.batches import slices
+from unitledger.llm.batches import SALTS, slices
 
 NGRAM_BUCKETS = 1 << 16
 SWITCH_PENALTY = 12.0
@@ -75,22 +76,29 @@ def train(labelled: DataFrame, per_language: int = TRAINING_DOCUMENTS) -> Langua
     `labelled` has doc_id, text and lang; rows without text or lang are left out.
     """
     labelled = labelled.select("doc_id", "text", "lang").where("text is not null and lang is not null")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = labelled.select("doc_id", "lang").withColumn("nth", F.row_number().over(order)).where(f"nth <= {per_language}")
+    chosen = labelled.select("doc_id", "lang", F.xxhash64("doc_id").alias("draw"))
+    # The first of each salted part come first, so that a frequent language never meets in one task.
+    for part in (["lang", F.pmod("draw", F.lit(SALTS))], ["lang"]):
+        order = Window.partitionBy(*part).orderBy("draw", "doc_id")
+        chosen = chosen.withColumn("nth", F.row_number().over(order)).where(f"nth <= {per_language}").drop("nth")
     sample = labelled.join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id", "left_semi")
 
-    def counted(texts: pd.DataFrame) -> pd.DataFrame:
-        counts, scripts = np.zeros(NGRAM_BUCKETS), np.zeros(N_SCRIPTS)
-        for text in texts["text"]:
-            buckets, starts, ends, script, _, _ = _words([text])
-            inside = np.zeros(len(buckets) + 1, dtype=np.int64)
-            np.add.at(inside, starts - 1, 1)
-            np.add.at(inside, np.minimum(ends - 1, len(buckets)), -1)
-            counts += np.bincount(buckets[np.cumsum(inside)[:-1] > 0], minlength=NGRAM_BUCKETS)
-            scripts += np.bincount(script, minlength=N_SCRIPTS)
-        return pd.DataFrame({"lang": [texts["lang"].iloc[0]], "counts": [counts.tobytes()], "scripts": [scripts.tobytes()]})
-
-    rows = sorted(sample.groupBy("lang").applyInPandas(counted, "lang string, counts binary, scripts binary").collect())
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = defaultdict(lambda: (np.zeros(NGRAM_BUCKETS), np.zeros(N_SCRIPTS)))
+        for batch in (part for whole in batches for part in slices(whole)):
+            for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
+                buckets, starts, ends, script, _, _ = _words([text])
+                inside = np.zeros(len(buckets) + 1, dtype=np.int64)
+                np.add.at(inside, starts - 1, 1)
+                np.add.at(inside, np.minimum(ends - 1, len(buckets)), -1)
+                counts, scripts = found[lang]
+                counts += np.bincount(buckets[np.cumsum(inside)[:-1] > 0], minlength=NGRAM_BUCKETS)
+                scripts += np.bincount(script, minlength=N_SCRIPTS)
+        for lang, (counts, scripts) in found.items():
+            yield pa.RecordBatch.from_pydict({"lang": [lang], "counts": [counts.tobytes()], "scripts": [scripts.tobytes()]})
+
+    by_language = sample.select("lang", "text").repartition("lang")
+    rows = sorted(by_language.mapInArrow(counted, "lang string, counts binary, scripts binary").collect())
     if not rows:
         return LanguageModel([], np.zeros((0, NGRAM_BUCKETS), np.float32), np.zeros((0, N_SCRIPTS), bool))
     counts = np.array([np.frombuffer(r["counts"]) for r in rows]) + 0.5
