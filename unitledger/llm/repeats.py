@@ -27,6 +27,12 @@ WIDTH = 50
 PIECE = 16
 LONGEST = WIDTH - PIECE + 1
 SLICE = 1_000_000
+#: Bytes of text whose strings are sent on together, and that share a bucket on average.
+SENT = 8_000_000
+BUCKET = 4_000_000
+#: Bytes or strings that are hashed and sorted, and strings that are compared, at a time.
+HASHED = 1 << 18
+COMPARED = 1 << 16
 FILTER_BITS = 28
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 MIXER = np.uint64(0xFF51AFD7ED558CCD)
@@ -149,41 +155,95 @@ def _shared_pieces(docs: DataFrame) -> bytes:
     return bytes(bitmap)
 
 
+def _string_hashes(data: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Hashes of all strings in texts of `counts` strings each, from prefix sums over some texts at a time."""
+    ends = np.cumsum(counts + WIDTH - 1)
+    longest = HASHED + LONGEST + WIDTH
+    powers, inverse = (np.full(min(longest, len(data)) + 1, factor) for factor in (FACTOR, np.uint64(pow(int(FACTOR), -1, 1 << 64))))
+    powers[0] = inverse[0] = 1
+    powers, inverse = np.multiply.accumulate(powers), np.multiply.accumulate(inverse)
+    hashes, text, begin = [np.empty(0, np.uint64)], 0, 0
+    while text < len(counts):
+        after = max(text + 1, int(np.searchsorted(ends, begin + HASHED, side="right")))
+        part, own = data[begin : ends[after - 1]], counts[text:after]
+        prefix = np.append(np.uint64(0), np.cumsum((part.astype(np.uint64) + np.uint64(1)) * powers[: len(part)]))
+        place = np.arange(own.sum()) + np.repeat(np.arange(len(own)) * (WIDTH - 1), own)
+        hashes.append((prefix[place + WIDTH] - prefix[place]) * inverse[place])
+        text, begin = after, int(ends[after - 1])
+    return np.concatenate(hashes)
+
+
+def _held_earlier(data: np.ndarray, counts: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """Whether each string of the texts in `data` also lies in a text with a smaller owner.
+
+    Equal strings are sorted together, one range of hashes after the other.
+    """
+    hashes = _string_hashes(data, counts)
+    text = np.repeat(np.arange(len(counts), dtype=np.int32), counts)
+    strings = np.lib.stride_tricks.sliding_window_view(data, WIDTH)
+    held = np.zeros(len(hashes), dtype=bool)
+    bits = (len(hashes) // HASHED).bit_length()
+    ranges = (hashes >> np.uint64(48)).astype(np.uint16) >> (16 - bits)
+    for number in range(1 << bits):
+        order = np.flatnonzero(ranges == number)
+        if not len(order):
+            continue
+        order = order[np.argsort(hashes[order], kind="stable")]
+        cuts = np.flatnonzero(np.append(True, np.diff(hashes[order]) != 0))
+        sizes = np.diff(np.append(cuts, len(order)))
+        own = owners[text[order]]
+        later = np.flatnonzero(np.repeat(np.minimum.reduceat(own, cuts), sizes) < own)
+        held[order[later]] = True
+        place = order + text[order].astype(np.int64) * (WIDTH - 1)
+        same = np.repeat(place[cuts], sizes)
+        for some in np.array_split(later, 1 + len(later) // COMPARED):
+            if not np.array_equal(strings[place[some]], strings[same[some]]):
+                raise ArithmeticError("two different strings have the same hash; choose another FACTOR")
+    return held
+
+
 def _earlier(runs: pd.DataFrame) -> pd.DataFrame:
-    """Byte ranges of strings that also start in a document with a smaller id."""
-    places = [_columns_unpacked(p, 3) for p in runs["places"]]
-    ids = np.concatenate([np.cumsum(p[0]) for p in places])
-    starts, counts = (np.concatenate([p[n] for p in places]) for n in (1, 2))
+    """Byte ranges of strings that also start in a document with a smaller id.
+
+    Runs with equal bytes count as one text that belongs to the least id among them. In the other
+    documents all of it is repeated, so only different texts are searched for equal strings.
+    """
     unpack = zstandard.ZstdDecompressor().decompress
-    data = np.frombuffer(b"".join(map(unpack, runs["data"])), dtype=np.uint8)
-    sizes = counts + WIDTH - 1
-    first = np.cumsum(sizes) - sizes
-    powers = np.full(len(data) + 1, FACTOR)
-    powers[0] = 1
-    powers = np.multiply.accumulate(powers)
-    inverse = np.full(len(data) + 1, np.uint64(pow(int(FACTOR), -1, 1 << 64)))
-    inverse[0] = 1
-    inverse = np.multiply.accumulate(inverse)
-    prefix = np.append(np.uint64(0), np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers[:-1]))
-    run = np.repeat(np.arange(len(counts)), counts)
-    at = np.arange(len(run)) - np.repeat(np.cumsum(counts) - counts, counts)
-    place = first[run] + at
-    hashes = (prefix[place + WIDTH] - prefix[place]) * inverse[place]
-    order = np.argsort(hashes, kind="stable")
-    cuts = np.flatnonzero(np.append(True, hashes[order][1:] != hashes[order][:-1]))
-    owners = ids[run]
-    least = np.empty(len(run), dtype=np.int64)
-    least[order] = np.repeat(np.minimum.reduceat(owners[order], cuts), np.diff(np.append(cuts, len(run))))
-    same = np.empty(len(run), dtype=np.int64)
-    same[order] = np.repeat(place[order][cuts], np.diff(np.append(cuts, len(run))))
-    gone = least < owners
-    edges = np.flatnonzero(np.diff(np.concatenate([[False], gone, [False]]).astype(np.int8)) | np.append(True, np.append(run[1:] != run[:-1], True)))
-    begins, ends = edges[:-1][gone[edges[:-1]]], edges[1:][gone[edges[:-1]]]
-    for checked in (begins, ends - 1):
-        for byte in range(WIDTH):
-            if not np.array_equal(data[place[checked] + byte], data[same[checked] + byte]):
-                raise ArithmeticError("two different strings have the same hash; choose another FACTOR")
-    return pd.DataFrame({"doc_id": owners[begins], "start": starts[run[begins]] + at[begins], "end": starts[run[begins]] + at[ends - 1] + WIDTH})
+    numbers: dict[bytes, int] = {}
+    places = []
+    for packed, strings in zip(runs["places"], runs["data"]):
+        steps, starts, counts = _columns_unpacked(packed, 3)
+        joined, ends = unpack(strings), np.cumsum(counts + WIDTH - 1)
+        cuts = [0, *ends.tolist()]
+        texts = [numbers.setdefault(joined[a:b], len(numbers)) for a, b in zip(cuts[:-1], cuts[1:])]
+        places.append(np.stack([np.cumsum(steps), starts, np.array(texts, dtype=np.int64)]))
+    ids, starts, text = np.concatenate(places, axis=1)
+    counts = np.fromiter(map(len, numbers), np.int64, len(numbers)) - (WIDTH - 1)
+    data = np.frombuffer(b"".join(numbers), dtype=np.uint8)
+    del numbers, places
+    owners = np.full(len(counts), np.iinfo(np.int64).max)
+    np.minimum.at(owners, text, ids)
+    held = _held_earlier(data, counts, owners)
+
+    firsts = np.cumsum(counts) - counts
+    edge = np.append(True, held[1:] != held[:-1])
+    edge[firsts] = True
+    begins = np.flatnonzero(edge)
+    ends = np.append(begins[1:], len(held))
+    begins, ends = begins[held[begins]], ends[held[begins]]
+    of_text = np.searchsorted(firsts, begins, side="right") - 1
+
+    copied = ids > owners[text]
+    own = np.flatnonzero(~copied)
+    low, high = (np.searchsorted(of_text, text[own], side=side) for side in ("left", "right"))
+    run, n = np.repeat(own, high - low), high - low
+    span = np.arange(len(run)) + np.repeat(low - np.cumsum(n) + n, n)
+    shift = starts[run] - firsts[text[run]]
+    return pd.DataFrame({
+        "doc_id": np.append(ids[copied], ids[run]),
+        "start": np.append(starts[copied], shift + begins[span]),
+        "end": np.append(starts[copied] + counts[text[copied]], shift + ends[span]) + WIDTH - 1,
+    })
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
@@ -196,34 +256,44 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text")
     shared = spark.sparkContext.broadcast(_shared_pieces(docs))
-    buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = max(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), size // BUCKET)
+
+    def open_runs(batch: pa.RecordBatch, bitmap: np.ndarray) -> Iterator[tuple[int, np.ndarray, bytes]]:
+        """Per bucket the places (id, start, count) and the bytes of a batch's strings that may be repeated."""
+        data, starts, lengths = _joined(batch)
+        runs = string_runs(data, lengths)
+
+        def open_strings(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+            bits = keys >> np.uint32(32 - FILTER_BITS)
+            return counts * ((bitmap[bits >> np.uint32(3)] >> (bits & np.uint32(7)).astype(np.uint8)) & 1)
+
+        n_left, n_right = open_strings(runs.left, runs.n_left), open_strings(runs.right, runs.n_right)
+        counts = n_left + n_right
+        kept = np.flatnonzero(counts)
+        first = np.where(n_left > 0, runs.first, runs.first + runs.n_left)[kept]
+        keys, owner, counts = runs.piece[kept], runs.owner[kept], counts[kept]
+        bucket = (keys * 2_654_435_761 >> 16) % buckets
+        order = np.argsort(bucket, kind="stable")
+        cuts = np.append(np.flatnonzero(np.append(True, np.diff(bucket[order]) != 0)), len(order)) if len(order) else [0]
+        ids, text = batch["doc_id"].to_numpy(), data.tobytes()
+        for a, b in zip(cuts[:-1], cuts[1:]):
+            own = order[a:b]
+            strings = b"".join(text[s : s + n + WIDTH - 1] for s, n in zip(first[own].tolist(), counts[own].tolist()))
+            yield int(bucket[own[0]]), np.stack([ids[owner[own]], first[own] - starts[owner[own]], counts[own]]), strings
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bitmap = np.frombuffer(shared.value, dtype=np.uint8)
         pack = zstandard.ZstdCompressor(level=1).compress
-        for batch in (part for whole in batches for part in slices(whole, most=SLICE)):
-            data, starts, lengths = _joined(batch)
-            runs = string_runs(data, lengths)
-
-            def open_strings(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-                bits = keys >> np.uint32(32 - FILTER_BITS)
-                return counts * ((bitmap[bits >> np.uint32(3)] >> (bits & np.uint32(7)).astype(np.uint8)) & 1)
-
-            n_left, n_right = open_strings(runs.left, runs.n_left), open_strings(runs.right, runs.n_right)
-            counts = n_left + n_right
-            kept = np.flatnonzero(counts)
-            first = np.where(n_left > 0, runs.first, runs.first + runs.n_left)[kept]
-            keys, owner, counts = runs.piece[kept], runs.owner[kept], counts[kept]
-            bucket = (keys * 2_654_435_761 >> 16) % buckets
-            order = np.argsort(bucket, kind="stable")
-            cuts = np.append(np.flatnonzero(np.append(True, np.diff(bucket[order]) != 0)), len(order)) if len(order) else [0]
-            ids, text, rows = batch["doc_id"].to_numpy(), data.tobytes(), []
-            for a, b in zip(cuts[:-1], cuts[1:]):
-                own = order[a:b]
-                strings = b"".join(text[s : s + n + WIDTH - 1] for s, n in zip(first[own].tolist(), counts[own].tolist()))
-                steps = np.diff(ids[owner[own]], prepend=0)
-                places = _columns_packed(steps, first[own] - starts[owner[own]], counts[own])
-                rows.append((int(bucket[own[0]]), places, pack(strings)))
+        for batch in (part for whole in batches for part in slices(whole, most=SENT)):
+            found: dict[int, list[tuple[np.ndarray, bytes]]] = {}
+            for part in slices(batch, most=SLICE):
+                for bucket, places, strings in open_runs(part, bitmap):
+                    found.setdefault(bucket, []).append((places, strings))
+            rows = []
+            for bucket, parts in found.items():
+                ids, starts, counts = np.concatenate([places for places, _ in parts], axis=1)
+                rows.append((bucket, _columns_packed(np.diff(ids, prepend=0), starts, counts), pack(b"".join(s for _, s in parts))))
             names = ["bucket", "places", "data"]
             kinds = [pa.int64(), pa.binary(), pa.binary()]
             yield pa.RecordBatch.from_arrays([pa.array([r[n] for r in rows], kind) for n, kind in enumerate(kinds)], names=names)
