@@ -28,3 +28,20 @@ def test_payment_term_plan_reads_the_lines_once_per_use(spark, data_dir):
 def test_costing_carries_no_descriptions(spark, data_dir):
     plan = profit.end_customer_report(spark, str(data_dir / "sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert "description" not in plan
+
+
+def _big_table_plan(spark, report) -> str:
+    """The plan of a report when no table is small enough to be broadcast unasked."""
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        return report()._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(threshold, before)
+
+
+def test_lines_change_places_seldom_while_they_are_costed(spark, data_dir):
+    plan = _big_table_plan(spark, lambda: profit.gross_profit_line_costing(spark, str(data_dir / "sf0.001")))
+    assert plan.count("SortMergeJoin") <= 12
+    assert plan.count("Exchange hashpartitioning") <= 30
