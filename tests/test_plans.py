@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 from unitledger.jobs import profit
+from unitledger.plans import profit as gp
 
 
 def _scans(df) -> Counter:
@@ -45,3 +46,10 @@ def test_lines_change_places_seldom_while_they_are_costed(spark, data_dir):
     plan = _big_table_plan(spark, lambda: profit.gross_profit_line_costing(spark, str(data_dir / "sf0.001")))
     assert plan.count("SortMergeJoin") <= 12
     assert plan.count("Exchange hashpartitioning") <= 30
+
+
+def test_sums_of_all_groupings_need_no_sort(spark, data_dir, tmp_path):
+    lines = profit.costed_invoice_lines(spark, str(data_dir / "sf0.001"), f"{tmp_path}/lines")
+    plan = gp.profit_groupings(lines)._jdf.queryExecution().executedPlan().toString()
+    sorting = [line for line in plan.splitlines() if "SortAggregate" in line]
+    assert sorting and not any("sum(" in line for line in sorting)
