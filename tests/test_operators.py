@@ -17,6 +17,7 @@ from unitledger.operators.trees import tree_descendants
 from unitledger.operators.windows import (
     asof_last_value,
     day_hour_bucket,
+    month_bucket,
     segmented_lag,
     segmented_running_sum,
 )
@@ -158,3 +159,21 @@ def test_batch_plans_have_no_python_udfs_and_prune_columns(spark, data_dir):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     scans = [line for line in plan.splitlines() if "sales_invoice_item.parquet" in line and "ReadSchema" in line]
     assert scans and all("serial_no" not in line.split("ReadSchema")[1] for line in scans)
+
+
+def test_month_buckets_equal_plain_window(spark):
+    """Made-up rows over several months and two years, some without a date."""
+    rnd = random.Random(5)
+    days = [None, dt.date(2023, 11, 30), dt.date(2023, 12, 1), dt.date(2024, 1, 1), dt.date(2024, 1, 31), dt.date(2024, 11, 2)]
+    rows = [(rnd.choice(["HOT", "HOT", "K1"]), rnd.choice(days), f"E{i:04d}", dec(rnd.randint(-5, 9))) for i in range(200)]
+    df = spark.createDataFrame(rows, "k string, d date, name string, v decimal(18,6)")
+    lag = segmented_lag(df.withColumn("b", month_bucket("d")), ["k"], "b", ["d", "name"], "v", "prev").select("name", "prev")
+    want = df.select("name", F.lag("v").over(Window.partitionBy("k").orderBy("d", "name")).alias("prev"))
+    assert sorted(lag.collect()) == sorted(want.collect())
+
+
+def test_unit_costs_of_some_vouchers_still_follow_the_whole_ledger(spark, data_dir):
+    ledger = tables(spark, str(data_dir / "sf0.001")).stock_ledger_entry
+    every = gp.ledger_unit_cost(ledger, PROFIT_FILTERS.company)
+    some = gp.ledger_unit_cost(ledger, PROFIT_FILTERS.company, ["Delivery Note"])
+    assert sorted(some.collect(), key=str) == sorted(every.where("voucher_type = 'Delivery Note'").collect(), key=str)

@@ -53,3 +53,8 @@ def test_sums_of_all_groupings_need_no_sort(spark, data_dir, tmp_path):
     plan = gp.profit_groupings(lines)._jdf.queryExecution().executedPlan().toString()
     sorting = [line for line in plan.splitlines() if "SortAggregate" in line]
     assert sorting and not any("sum(" in line for line in sorting)
+
+
+def test_valuation_lookup_moves_no_column_that_only_costing_reads(spark, data_dir):
+    plan = _big_table_plan(spark, lambda: profit.gross_profit_by_brand(spark, str(data_dir / "sf0.001")))
+    assert "_extract_base_net_amount" in plan and "_extract_cost_center" not in plan
