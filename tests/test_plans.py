@@ -58,3 +58,8 @@ def test_sums_of_all_groupings_need_no_sort(spark, data_dir, tmp_path):
 def test_valuation_lookup_moves_no_column_that_only_costing_reads(spark, data_dir):
     plan = _big_table_plan(spark, lambda: profit.gross_profit_by_brand(spark, str(data_dir / "sf0.001")))
     assert "_extract_base_net_amount" in plan and "_extract_cost_center" not in plan
+
+
+def test_tree_costs_lines_and_components_in_one_go(spark, data_dir):
+    scans = _scans(profit.profit_invoice_tree(spark, str(data_dir / "sf0.001")))
+    assert scans["sales_invoice"] and not scans["stock_ledger_entry"]
