@@ -43,6 +43,15 @@ def test_segmented_lag_equals_plain_window(spark):
     assert sorted(got.collect()) == sorted(want.collect())
 
 
+def test_segmented_lag_splits_long_keys_only(spark):
+    df = _events(spark)
+    order = ["d", "t", "name"]
+    lag = segmented_lag(df, ["k"], "d", order, "v", "prev", split_above=100)
+    want = df.select("name", F.lag("v").over(Window.partitionBy("k").orderBy(*order)).alias("prev"))
+    assert sorted(lag.select("name", "prev").collect()) == sorted(want.collect())
+    assert lag.columns == [*df.columns, "prev"]
+
+
 def test_segmented_running_sum_equals_plain_window(spark):
     df = _events(spark)
     order = ["d", "t", "name"]
@@ -88,6 +97,8 @@ def test_asof_equals_brute_force(spark):
         before = [e for e in ev if e["k"] == p["k"] and (e["d"], e["t"]) <= (p["d"], p["t"])]
         want = max(before, key=lambda e: (e["d"], e["t"], e["name"]))["v"] if before else None
         assert got[p["probe"]] == want, p
+    cut = asof_last_value(probes, events, ["k"], "d", ["d", "t"], ["name"], "v", "last_v", split_above=20)
+    assert {r["probe"]: r["last_v"] for r in cut.collect()} == got
 
 
 def test_apply_changes_latest_change_wins(spark):

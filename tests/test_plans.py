@@ -48,6 +48,11 @@ def test_lines_change_places_seldom_while_they_are_costed(spark, data_dir):
     assert plan.count("Exchange hashpartitioning") <= 30
 
 
+def test_lines_stay_by_invoice_while_their_bundles_are_found(spark, data_dir):
+    plan = _big_table_plan(spark, lambda: profit.gross_profit_line_costing(spark, str(data_dir / "sf0.001")))
+    assert "pk_type" in plan and not re.search(r"SortMergeJoin \[pk_type[^\n]*LeftOuter", plan)
+
+
 def test_sums_of_all_groupings_need_no_sort(spark, data_dir, tmp_path):
     lines = profit.costed_invoice_lines(spark, str(data_dir / "sf0.001"), f"{tmp_path}/lines")
     plan = gp.profit_groupings(lines)._jdf.queryExecution().executedPlan().toString()
